@@ -1,0 +1,43 @@
+"""Session settings for the command line, and a way to run independent Spark jobs side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+MAX_PARALLEL_JOBS = 8
+
+# Applied only where spark-submit or spark-defaults.conf has not chosen a value.
+DEFAULT_SETTINGS = {
+    # Split a hot join key even when that costs the following step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Per-caller and per-request streaming state outgrows the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def get_session(app_name: str) -> SparkSession:
+    """The active session, or a new one, with ``DEFAULT_SETTINGS`` filled in."""
+    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Submit independent actions at once, so that one's idle cores serve the others.
+
+    Results come back in the order given. If any action fails, its error is raised once the
+    others have ended.
+    """
+    with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [job.result() for job in running]
