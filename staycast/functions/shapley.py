@@ -1,4 +1,4 @@
-"""Exact Shapley values of a tree ensemble, as an Arrow UDF. No other Python runs on executors.
+"""Exact Shapley values of a tree ensemble, as an Arrow UDF.
 
 The game is the path-dependent one of Lundberg, Erion and Lee, "Consistent Individualized Feature
 Attribution for Tree Ensembles" (2018): a row follows its own branch at splits on known features,

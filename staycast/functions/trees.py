@@ -34,14 +34,6 @@ def tree_outputs(trees: Iterable[Node], inputs: Mapping[str, str]) -> str:
     return f"array({_UNFUSED_ZERO} + {', '.join(tree_output(tree, inputs) for tree in trees)})"
 
 
-def running_margins(outputs: str) -> str:
-    """From an array of tree outputs, the array of margins after each tree."""
-    return (
-        f"aggregate({outputs}, CAST(array() AS array<double>), (margins, output) -> "
-        "array_append(margins, coalesce(get(margins, size(margins) - 1), 0D) + output))"
-    )
-
-
 def sigmoid(log_odds: str) -> str:
     """The probability for a margin."""
     return f"1D / (1D + exp(-({log_odds})))"

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from staycast.functions.encoding import FINITE_DURATION, is_finite, is_listed
 from staycast.functions.sql import named
 from staycast.operators.features import FLAG_COLUMNS
-from staycast.operators.joins import lookup
 from staycast.schema import AREA_CODES, CALL_TYPES, COUNTERS, STATES
 from staycast.sources.scratch import materialize
 
@@ -53,7 +52,9 @@ def with_call_outcome(calls: DataFrame, subscribers: DataFrame) -> DataFrame:
     normally short enough for Spark to broadcast, so the calls themselves are not shuffled.
     """
     callers = calls.where("user_id IS NOT NULL").select("user_id").distinct()
-    strangers = callers.join(subscribers.select("user_id").distinct(), "user_id", "left_anti")
+    known = subscribers.groupBy("user_id").count()
+    # Spark would move an anti join below ``distinct`` and shuffle every call of the busiest user.
+    strangers = callers.join(known, "user_id", "left").where("count IS NULL").select("user_id")
     strangers = materialize(strangers).withColumn("_is_stranger", F.lit(True))
     outcome = f"""
         CASE WHEN user_id IS NULL THEN 'no_user'
@@ -61,7 +62,7 @@ def with_call_outcome(calls: DataFrame, subscribers: DataFrame) -> DataFrame:
              WHEN NOT {is_listed("call_type", CALL_TYPES)} THEN 'unlisted_type'
              WHEN {is_finite("duration")} THEN 'used'
              ELSE 'no_duration' END"""
-    matched = lookup(calls, strangers, ["user_id"])
+    matched = calls.join(strangers, "user_id", "left")
     return matched.withColumn("outcome", F.expr(outcome)).drop("_is_stranger")
 
 

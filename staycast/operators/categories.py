@@ -23,7 +23,7 @@ def vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     numeric = [c for c in rows.select(*columns).schema if isinstance(c.dataType, NumericType)]
     is_number = " OR ".join(f"column_name = {literal(c.name)}" for c in numeric) or "false"
-    order = [f"if({is_number}, double(value), 0D)", "value"]
+    order = f"struct(if({is_number}, double(value), 0D), value)"
     ranked = with_position(column_values(rows, columns).distinct(), ["column_name"], order)
     return ranked.selectExpr("column_name", "value", "int(position) AS position")
 

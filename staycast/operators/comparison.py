@@ -4,9 +4,11 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from staycast.functions.sql import literal, literals
+from staycast.functions.trees import sigmoid
 from staycast.model import TreeModel
 from staycast.operators.curves import quality
-from staycast.operators.scoring import scores_by_model, staged_margins, staged_probabilities
+from staycast.operators.scoring import scores_by_model, staged_margins
 from staycast.sources.scratch import materialize
 
 # From predictions (``label`` and ``prob``) and the columns to group by, a table of metrics.
@@ -29,9 +31,22 @@ def staged_metrics(
 
     Each tree is evaluated once per row; the margins of all iterations are running sums.
     """
-    staged = materialize(staged_margins(features, models, ["churn"]))
-    predictions = staged_probabilities(staged.withColumnRenamed("churn", "label"), models)
-    return metric(predictions, ["model_name", "iteration"])
+    # The rows multiply by the number of trees, so they carry one integer in place of both keys.
+    names, iterations = zip(*((name, at) for name, model in models.items() for at in model.trees))
+    firsts = ", ".join(f"{literal(name)}, {names.index(name)}" for name in models)
+    staged = staged_margins(features, models, ["churn"]).selectExpr(
+        "churn AS label", f"map({firsts})[model_name] AS first_stage", "margins"
+    )
+    predictions = (
+        materialize(staged)
+        .selectExpr("label", "first_stage", "posexplode(margins) AS (step, margin)")
+        .selectExpr("label", "first_stage + step AS stage", f"{sigmoid('margin')} AS prob")
+    )
+    return metric(predictions, ["stage"]).selectExpr(
+        f"array({literals(names)})[stage] AS model_name",
+        f"array({literals(iterations)})[stage] AS iteration",
+        "* EXCEPT (stage)",
+    )
 
 
 def learning_curve(validation: DataFrame, model: TreeModel) -> DataFrame:

@@ -14,10 +14,10 @@ from staycast.functions.rates import is_flagged, surprise
 from staycast.functions.sql import literal, named
 from staycast.operators.joins import lookup
 from staycast.operators.metrics import usable, with_rates
-from staycast.operators.ordered import UP_TO_HERE, over, running_sums, with_slices
+from staycast.operators.ordered import UP_TO_HERE, Cuts, over, running_sums
 from staycast.sources.scratch import materialize
 
-_HIGHEST_FIRST = ["-prob"]
+_HIGHEST_FIRST = "-prob"
 _LABEL_COUNTS = {"pos": "count_if(label = 1)", "neg": "count_if(label = 0)"}
 _FPR, _TPR, _PRECISION = "fp / fp_total", "tp / tp_total", "tp / (tp + fp)"
 
@@ -40,7 +40,7 @@ def quality(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     if a class is absent. Pairs within a slice of the score range are counted by a window there.
     Pairs across slices follow from the slices' totals alone, so nothing is joined back.
     """
-    sliced, _ = with_slices(score_counts(predictions, keys), keys, _HIGHEST_FIRST)
+    sliced = Cuts(score_counts(predictions, keys), keys, _HIGHEST_FIRST).slices()
     slice_keys = [*keys, "_slice"]
     per_slice = (
         sliced.selectExpr("*", f"sum(pos) {over(slice_keys, _HIGHEST_FIRST, UP_TO_HERE)} AS ahead")
@@ -57,7 +57,7 @@ def quality(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
     )
     per_group = (
-        per_slice.selectExpr("*", f"sum(pos) {over(keys, ['_slice'], UP_TO_HERE)} - pos AS ahead")
+        per_slice.selectExpr("*", f"sum(pos) {over(keys, '_slice', UP_TO_HERE)} - pos AS ahead")
         .groupBy(*keys)
         .agg(
             *named(
@@ -159,7 +159,7 @@ def approx_roc_auc(
         usable(predictions)
         .groupBy(*keys, F.expr(f"floor(prob * {bins}) AS bin"))
         .agg(*named(**_LABEL_COUNTS, tied="min(prob) = max(prob)"))
-        .selectExpr("*", f"sum(pos) {over(keys, ['-bin'], UP_TO_HERE)} - pos AS ahead")
+        .selectExpr("*", f"sum(pos) {over(keys, '-bin', UP_TO_HERE)} - pos AS ahead")
         .groupBy(*keys)
         .agg(
             *named(

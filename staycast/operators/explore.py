@@ -29,7 +29,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("n_rows"))
     )
-    ranked = with_position(counts, ["column_name"], ["-n_rows", "value"])
+    ranked = with_position(counts, ["column_name"], "struct(-n_rows, value)")
     return ranked.selectExpr(*counts.columns, "int(position) AS position")
 
 

@@ -66,7 +66,8 @@ def quality_trend(runs: DataFrame, predictions: DataFrame) -> DataFrame:
     judged = _judged_runs(runs.where("updated_at IS NOT NULL"), predictions)
     timeline = materialize(judged.select("workflow_id", "updated_at", "run_id", "roc_auc"))
     earlier = {"previous": "struct(updated_at, run_id, roc_auc)", "best_earlier_auc": "roc_auc"}
-    return earlier_maxima(timeline, ["workflow_id"], ["updated_at", "run_id"], earlier).selectExpr(
+    order = "struct(unix_micros(updated_at), run_id)"
+    return earlier_maxima(timeline, ["workflow_id"], order, earlier).selectExpr(
         "run_id",
         "workflow_id",
         "roc_auc",

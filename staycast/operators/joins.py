@@ -21,10 +21,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), F.expr(match), how).drop(*aliases.values())
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores, ahead of costly per-row work.
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal ``rows`` out to all cores ahead of costly per-row work, unless they fill them anyway.
 
-    A large table has splits enough and is not shuffled.
+    That is judged by the splits of the ``scan`` they stem from, by default ``rows`` itself, so a
+    large table is never shuffled for it.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if splits < cores else rows

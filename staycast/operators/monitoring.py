@@ -6,8 +6,10 @@ the baseline, batches of requests and streams.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,8 +148,8 @@ def churn_by_feature_bin(scored: DataFrame) -> DataFrame:
 
 def _binned(rows: DataFrame, edges: Edges, keep: Sequence[str]) -> DataFrame:
     """One row per input row and feature, with the feature's ``slot`` in ``edges`` and its ``bin``."""
-    bins = (
-        " + ".join(f"int(double({quote(name)}) > {literal(edge)})" for edge in found) or "0"
-        for name, found in edges.items()
-    )
-    return rows.selectExpr(*keep, f"posexplode(array({', '.join(bins)})) AS (slot, bin)")
+    # The first edges of all features, then their second edges, and so on.
+    tiers = zip_longest(*edges.values(), fillvalue=math.inf)
+    below = " + ".join(f"int(value > array({literals(tier)})[slot])" for tier in tiers) or "0"
+    values = rows.selectExpr(*keep, f"posexplode({feature_vector(list(edges))}) AS (slot, value)")
+    return values.selectExpr(*keep, "slot", f"{below} AS bin")

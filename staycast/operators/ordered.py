@@ -1,9 +1,8 @@
 """Running totals and ranks within groups of any size.
 
-A window sends each group to one task. Here the sorted rows are first cut into slices at randomly
-drawn rows, so a large group falls into many slices wherever its values crowd, and a small group
-almost always stays whole. Windows run within slices. The few groups that were cut then get the
-totals of their earlier slices from a table with at most two rows per cut.
+A window sends each group to one task. Here a large group is first cut into slices at randomly
+drawn rows, so the slices are even however its values crowd. Windows run within slices. A slice
+then gets the totals of those before it from a table with about one row per cut.
 
 The input is read up to three times and must give the same rows each time. Rows that tie on the
 order stay in one slice, so collapse heavy ties with an aggregate first.
@@ -11,72 +10,82 @@ order stay in one slice, so collapse heavy ties with an aggregate first.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from staycast.functions.sql import named, quote
 from staycast.operators.joins import lookup
 
-# One row in this many becomes a cut. Results do not depend on the cuts; only task sizes do.
-ROWS_PER_SLICE = 20_000
+# One row in this many is drawn as a cut. Results do not depend on the cuts; only task sizes do.
+ROWS_PER_SLICE = 10_000
 
 # Beyond this many cuts the slices grow instead. It bounds all that is collected or broadcast here.
 MAX_CUTS = 2**14 - 1
 
+# A group that draws fewer cuts is small enough to stay whole.
+MIN_CUTS_PER_GROUP = 4
+
 UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 EVERYWHERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def over(keys: Sequence[str], order: Sequence[str], frame: str) -> str:
-    """A window clause for the columns ``keys``, ascending in the expressions ``order``."""
+def over(keys: Sequence[str], order: str, frame: str) -> str:
+    """A window clause for the columns ``keys``, ascending in the expression ``order``."""
     partition = f"PARTITION BY {', '.join(map(quote, keys))} " if keys else ""
-    return f"OVER ({partition}ORDER BY {', '.join(order)} {frame})"
-
-
-def with_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, bool]:
-    """Add ``_slice``, and tell whether any cut was drawn.
-
-    In a group that was cut, ``_slice`` never falls as ``order`` rises. In all others it is null.
-    """
-    parts = [*map(quote, keys), *order]
-    fields = ", ".join(f"{part} AS part{at}" for at, part in enumerate(parts))
-    placed = rows.withColumn("_place", F.expr(f"struct({fields})"))
-    drawn = (
-        placed.where(f"pmod(xxhash64(_place), {ROWS_PER_SLICE}) = 0")
-        .select("_place")
-        .orderBy(F.xxhash64("_place"))
-        .limit(MAX_CUTS)
-        .select(F.to_json("_place"))
-        .collect()
-    )
-    cuts_json = F.lit("[" + ",".join(cut for (cut,) in drawn) + "]")
-    cuts = F.sort_array(F.from_json(cuts_json, ArrayType(placed.schema["_place"].dataType)))
-
-    def advance(passed: Column, stride: Column) -> Column:
-        is_below = F.get(cuts, passed + stride - 1) < F.col("_place")
-        return F.when(is_below, passed + stride).otherwise(passed)
-
-    def in_own_group(cut: Column) -> Column:
-        same = cut.isNotNull()
-        for at, key in enumerate(keys):
-            same &= cut[f"part{at}"].eqNullSafe(F.col(quote(key)))
-        return same
-
-    def only_if_cut(passed: Column) -> Column:
-        ends = F.array(F.get(cuts, passed - 1), F.get(cuts, passed))
-        return F.when(F.exists(ends, in_own_group), passed)
-
-    strides = F.lit([2**power for power in range(len(drawn).bit_length(), -1, -1)])
-    binary_search = F.aggregate(strides, F.lit(0), advance, only_if_cut)
-    return placed.withColumn("_slice", binary_search).drop("_place"), bool(drawn)
+    return f"OVER ({partition}ORDER BY {order} {frame})"
+
+
+class Cuts:
+    """Where the large groups of ``rows`` are cut. Drawing them takes one pass over the rows."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: str) -> None:
+        self._rows, self._keys = rows.selectExpr("*", f"{order} AS _order"), keys
+        draw = f"xxhash64({', '.join([*map(quote, keys), '_order'])})"
+        drawn = (
+            self._rows.where(f"pmod({draw}, {ROWS_PER_SLICE}) = 0")
+            .orderBy(F.expr(draw))
+            .limit(MAX_CUTS)
+            .groupBy(*keys)
+            .agg(F.expr("sort_array(collect_list(_order)) AS _cuts"))
+            .where(f"size(_cuts) >= {MIN_CUTS_PER_GROUP}")
+            .select(*keys, *named(_count="size(_cuts)", _cuts="to_json(_cuts)"))
+            .toArrow()
+        )
+        # All groups' cuts form one list, in which each group owns the range from _slice to _end.
+        self._counts = drawn["_count"].to_numpy()
+        ends = np.cumsum(self._counts, dtype=np.int32)
+        ranges = {"_slice": ends - self._counts, "_end": ends}
+        self._ranges = pa.table({key: drawn[key] for key in keys} | ranges)
+        self._json = "[" + ",".join(cuts[1:-1] for cuts in drawn["_cuts"].to_pylist()) + "]"
+
+    def __bool__(self) -> bool:
+        return len(self._counts) > 0
+
+    def slices(self, cut_groups_only: bool = False) -> DataFrame:
+        """The rows with ``_slice``, which never falls as the order rises; null in an uncut group."""
+        if not self:
+            return self._rows.selectExpr("*", "int(NULL) AS _slice").drop("_order")
+        if self._keys:
+            ranges = F.broadcast(self._rows.sparkSession.createDataFrame(self._ranges))
+            rows = lookup(self._rows, ranges, self._keys, "inner" if cut_groups_only else "left")
+        else:
+            rows = self._rows.selectExpr("*", "0 AS _slice", f"{self._counts[0]} AS _end")
+        cuts = F.from_json(F.lit(self._json), ArrayType(rows.schema["_order"].dataType))
+        # A binary search, unrolled so that it is compiled with the rest of the stage.
+        for power in reversed(range(int(self._counts.max()).bit_length())):
+            stride = 2**power
+            cut = F.get(cuts, F.expr(f"if(_slice + {stride} <= _end, _slice + {stride - 1}, NULL)"))
+            passed = F.when(cut < F.col("_order"), stride).otherwise(0)
+            rows = rows.withColumn("_slice", F.col("_slice") + passed)
+        return rows.drop("_order", "_end")
 
 
 def running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], terms: Mapping[str, str]
+    rows: DataFrame, keys: Sequence[str], order: str, terms: Mapping[str, str]
 ) -> DataFrame:
     """For each named term, add its sum up to and including the row, and ``<name>_total``."""
     totals = {f"{name}_total": (term, EVERYWHERE) for name, term in terms.items()}
@@ -85,14 +94,14 @@ def running_sums(
 
 
 def earlier_maxima(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], terms: Mapping[str, str]
+    rows: DataFrame, keys: Sequence[str], order: str, terms: Mapping[str, str]
 ) -> DataFrame:
     """For each named term, add its maximum over the rows before; null in a group's first row."""
     earlier = {name: (term, BEFORE_HERE) for name, term in terms.items()}
     return _accumulate(rows, keys, order, "max", earlier)
 
 
-def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_position(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Add ``position``, which numbers each group's rows from 1, and ``position_total``."""
     return running_sums(rows, keys, order, {"position": "1"})
 
@@ -104,7 +113,7 @@ def order_statistics(counts: DataFrame, keys: Sequence[str], ranks: Sequence[str
     expressions in the group's size ``n``, counted from 1; ``which`` is the index into them.
     """
     return (
-        running_sums(counts, keys, ["value"], {"reached": "count"})
+        running_sums(counts, keys, "value", {"reached": "count"})
         .withColumnRenamed("reached_total", "n")
         .selectExpr("*", f"posexplode(array({', '.join(ranks)})) AS (which, wanted)")
         .where("wanted > reached - count AND wanted <= reached")
@@ -115,31 +124,30 @@ def order_statistics(counts: DataFrame, keys: Sequence[str], ranks: Sequence[str
 def _accumulate(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: str,
     function: str,
     outputs: Mapping[str, tuple[str, str]],
 ) -> DataFrame:
     """Apply ``sum`` or ``max`` to each output's term over its frame, as if groups were whole."""
-    sliced, any_cut = with_slices(rows, keys, order)
-    slice_keys = [*keys, "_slice"]
+    cuts, slice_keys = Cuts(rows, keys, order), [*keys, "_slice"]
     within, per_slice, across, merged = {}, {}, {}, {}
     for name, (term, frame) in outputs.items():
         carried = f"_carried_{name}"
         within[name] = f"{function}({term}) {over(slice_keys, order, frame)}"
         per_slice[name] = f"{function}({term})"
         if frame == EVERYWHERE:
-            across[carried] = f"{function}({name}) {over(keys, ['_slice'], EVERYWHERE)}"
+            across[carried] = f"{function}({name}) {over(keys, '_slice', EVERYWHERE)}"
             merged[name] = f"coalesce({carried}, {name})"
         else:
-            across[carried] = f"{function}({name}) {over(keys, ['_slice'], BEFORE_HERE)}"
+            across[carried] = f"{function}({name}) {over(keys, '_slice', BEFORE_HERE)}"
             added, greater = f"{name} + coalesce({carried}, 0)", f"greatest({name}, {carried})"
             merged[name] = added if function == "sum" else greater
 
-    local = sliced.select("*", *named(**within))
-    if not any_cut:
+    local = cuts.slices().select("*", *named(**within))
+    if not cuts:
         return local.drop("_slice")
     carry = (
-        sliced.where("_slice IS NOT NULL")
+        cuts.slices(cut_groups_only=True)
         .groupBy(*slice_keys)
         .agg(*named(**per_slice))
         .select(*slice_keys, *named(**across))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.encoding import feature_vector, is_finite, is_listed
@@ -13,8 +13,7 @@ from staycast.operators.features import encode_features
 from staycast.operators.scoring import with_probabilities, with_probability
 from staycast.schema import AREA_CODES, NUMERIC_FEATURES, STATES
 
-NUMBER_KEYS = ("Area_Code", *NUMERIC_FEATURES)
-REQUEST_KEYS = ("State", *NUMBER_KEYS)
+REQUEST_KEYS = ("State", "Area_Code", *NUMERIC_FEATURES)
 VALUE_COLUMNS = tuple(key.lower() for key in REQUEST_KEYS)
 ERRORS = ("bad_json", "missing_key", "bad_value")
 
@@ -34,15 +33,22 @@ def decode(requests: DataFrame) -> DataFrame:
     """
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     kept = [quote(name) for name in requests.columns]
-    # A generator keeps the optimizer from copying the parser into every later filter.
-    parsed = requests.select("*", F.explode(F.array(_parse_object(F.col("body")))).alias("_sent"))
-    # Written back as JSON, a string keeps its quotes, so only true numbers survive the cast.
-    typed = parsed.selectExpr(
+    state, area = "_sent.State", "_sent.Area_Code"
+    texts = _with_sent_values(requests).selectExpr(
         *kept,
         "_sent IS NOT NULL AS _is_object",
-        " AND ".join(f"_sent.{key} IS NOT NULL" for key in REQUEST_KEYS) + " AS _has_keys",
-        "if(to_json(_sent.State) LIKE '\"%', CAST(_sent.State AS string), NULL) AS state",
-        *(f"try_cast(to_json(_sent.{key}) AS double) AS {key.lower()}" for key in NUMBER_KEYS),
+        f"{state} IS NOT NULL AND {area} IS NOT NULL AS _has_codes",
+        f"if(schema_of_variant({state}) = 'STRING', string({state}), NULL) AS state",
+        f"if(schema_of_variant({area}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({area} AS double))"
+        " AS area_code",
+        *(f"to_json(_sent.{name}) AS _{name}" for name in NUMERIC_FEATURES),
+    )
+    has_numbers = " AND ".join(f"_{name} IS NOT NULL" for name in NUMERIC_FEATURES)
+    # Written back as JSON, a string keeps its quotes, so only true numbers survive the cast.
+    typed = texts.selectExpr(
+        "*",
+        f"_has_codes AND {has_numbers} AS _has_keys",
+        *(f"try_cast(_{name} AS double) AS {name.lower()}" for name in NUMERIC_FEATURES),
     )
     all_finite = " AND ".join(is_finite(name.lower()) for name in NUMERIC_FEATURES)
     error = f"""
@@ -143,20 +149,18 @@ def serving_parity(preprocessed: DataFrame, model: TreeModel) -> DataFrame:
     )
 
 
-def _parse_object(body: Column) -> Column:
-    """The request keys of a JSON object as variants; null if ``body`` is anything else.
+def _with_sent_values(requests: DataFrame) -> DataFrame:
+    """Add ``_sent``: the request keys of ``body`` as variants, or null if it is no JSON object.
 
     Variants keep a value's JSON type and tell JSON null from an absent key. ``from_json`` ignores
-    whatever follows the first value, so the body is parsed as the head of an array that must end
-    in a seal. The seal holds the body's own hash, which the body cannot forge.
+    whatever follows the first value, so the body is parsed as the head of an array that must go on
+    with a seal. The seal holds the body's own hash, which the body cannot forge.
     """
-    seal = F.xxhash64(body)
-    text = F.concat(F.lit("["), body, F.lit(',{"State":'), seal.cast("string"), F.lit("}]"))
+    seal = F.xxhash64("body").cast("string")
+    text = F.concat(F.lit("["), "body", F.lit(',{"State":'), seal, F.lit("}]"))
     fields = ", ".join(f"{key}: variant" for key in REQUEST_KEYS)
-
-    def head_if_sealed(items: Column) -> Column:
-        is_sealed = F.to_json(F.get(items, 1)["State"]) == seal.cast("string")
-        return F.when(is_sealed, F.get(items, 0))
-
     items = F.from_json(text, f"array<struct<{fields}>>", _STANDARD_JSON)
-    return F.transform(F.array(items), head_if_sealed)[0]
+    is_sealed = F.expr("to_json(get(_items, 1).State)") == seal
+    # A one-row generator keeps the optimizer from copying the parser into every later filter.
+    parsed = requests.select("*", F.explode(F.array(items)).alias("_items"))
+    return parsed.withColumn("_sent", F.when(is_sealed, F.expr("get(_items, 0)")))

@@ -1,56 +1,47 @@
 """Seeded splits and samples of exact size.
 
-A row's luck is a hash of its content, so the outcome does not depend on how the input is ordered
-or partitioned, and a retried task decides as its first attempt did.
+Every row draws a 64-bit number from a hash of its content, so the outcome does not depend on how
+the input is ordered or partitioned, and a retried task decides as its first attempt did. Equal
+rows are numbered first and draw independently.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.sql import literal, quote
 from staycast.operators.features import preprocess
-from staycast.operators.ordered import with_position
 from staycast.schema import DEFAULT_SEED, USAGE
 from staycast.sources.scratch import materialize
 
 SAMPLE_SIZE = 1_000
 
 # More copies of one row than this are numbered by several tasks.
-COPIES_PER_TASK = 50_000
+COPIES_PER_TASK = 10_000
 
 # The ids of a sample up to this size are broadcast to the scan of the calls.
 MAX_BROADCAST_IDS = 1_000_000
 
+# A pass of the search for a cut settles this many bits of it, and collects 2 ** 12 counts for it.
+_BITS_PER_PASS = 12
+
 # Sums of doubles can differ in their last bit from one run to the next, so they are not hashed.
 # They follow from the user id, which is.
 _UNHASHED = {name.lower() for name in USAGE if name.endswith("_Mins")}
 
 
-def with_draw(rows: DataFrame, seed: int) -> DataFrame:
-    """Add ``_draw``, a uniform random 64-bit integer. Equal rows draw independently."""
-    columns = [quote(name) for name in rows.columns]
-    hashed = [quote(name) for name in rows.columns if name.lower() not in _UNHASHED]
-    # The hash skips nulls; without the mask, (1, null) and (null, 1) would draw alike.
-    null_mask = "array(" + ", ".join(f"{name} IS NULL" for name in hashed) + ")"
-    draw = f"xxhash64({seed}L, {', '.join(hashed)}, {null_mask}, _copy)"
-    return _number_copies(rows, columns).selectExpr(*columns, f"{draw} AS _draw")
-
-
 def holdout_split(rows: DataFrame, percent: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``split``: ``validation`` for ``percent`` of the rows, rounded up, else ``train``."""
-    held_out = f"(position_total * {percent} + 99) DIV 100"
-    return _cut(rows, seed, f"if(position <= {held_out}, 'validation', 'train')")
+    return _split(rows, ["validation", "train"], lambda n: [(n * percent + 99) // 100], seed)
 
 
 def three_way_split(
     rows: DataFrame, cuts: tuple[float, float] = (0.7, 0.9), seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add ``split``: shuffle, then cut at two fractions into train, validation and test rows."""
-    train, validation = (f"position <= floor({literal(cut)} * position_total)" for cut in cuts)
-    side = f"CASE WHEN {train} THEN 'train' WHEN {validation} THEN 'validation' ELSE 'test' END"
-    return _cut(rows, seed, side)
+    sides = ["train", "validation", "test"]
+    return _split(rows, sides, lambda n: [int(cut * n) for cut in cuts], seed)
 
 
 def with_fold(rows: DataFrame, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -60,7 +51,7 @@ def with_fold(rows: DataFrame, folds: int, seed: int = DEFAULT_SEED) -> DataFram
 
 def sample_rows(rows: DataFrame, size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``size`` rows without replacement, or all if there are fewer."""
-    return with_draw(rows, seed).orderBy("_draw").limit(size).drop("_draw")
+    return _draw(_count_copies(rows, seed)).orderBy("_draw").limit(size).drop("_draw")
 
 
 def sample_preprocessed(
@@ -75,19 +66,78 @@ def sample_preprocessed(
     return preprocess(chosen, their_calls)
 
 
-def _cut(rows: DataFrame, seed: int, side: str) -> DataFrame:
-    shuffled = with_position(materialize(with_draw(rows, seed)), [], ["_draw"])
-    return shuffled.selectExpr(*map(quote, rows.columns), f"{side} AS split")
+def _split(
+    rows: DataFrame, sides: Sequence[str], ends: Callable[[int], list[int]], seed: int
+) -> DataFrame:
+    """Deal the rows to ``sides`` by draw. ``ends`` gives, for n rows, where all but the last end.
+
+    Nothing is sorted: the draws at those ranks are searched for, and each row compares its own.
+    The input is computed once, and the result is cheap to read again.
+    """
+    drawn = _draw(materialize(_count_copies(rows, seed)))
+    bounds = _bounds_at_ranks(drawn.select("_draw"), ends)
+    cases = " ".join(f"WHEN _draw <= {b} THEN {literal(side)}" for b, side in zip(bounds, sides))
+    side = f"CASE {cases} ELSE {literal(sides[-1])} END"
+    return drawn.selectExpr("* EXCEPT (_draw)", f"{side} AS split")
+
+
+def _bounds_at_ranks(draws: DataFrame, ranks: Callable[[int], list[int]]) -> list[int]:
+    """For each rank k, a number that exactly k draws do not exceed.
+
+    A pass counts the draws by their leading bits. The next looks only inside the buckets that a
+    rank falls into, until each rank is at the end of a bucket: four passes for a trillion rows.
+    """
+
+    def count(rows: DataFrame, shift: int) -> list[tuple[int, int]]:
+        return sorted(rows.groupBy(F.shiftright("_draw", shift)).count().collect())
+
+    shift = 64 - _BITS_PER_PASS
+    counts = count(draws, shift)
+    # Per rank: how many draws are still to be passed, and the bound that has been reached.
+    searches = [(rank, -(2**63) - 1) for rank in ranks(sum(n for _, n in counts))]
+    while True:
+        open_buckets = set()
+        for at, (left, bound) in enumerate(searches):
+            for bucket, n in counts:
+                if left == 0 or bucket << shift <= bound:
+                    continue
+                if n > left:
+                    open_buckets.add(bucket)
+                    break
+                left, bound = left - n, ((bucket + 1) << shift) - 1
+            searches[at] = left, bound
+        if not open_buckets:
+            return [bound for _, bound in searches]
+        if shift == 0:
+            raise ValueError("two rows at a cut drew the same number; choose another seed")
+        inside = draws.where(F.shiftright("_draw", shift).isin(open_buckets))
+        shift = max(shift - _BITS_PER_PASS, 0)
+        counts = count(inside, shift)
+
+
+def _count_copies(rows: DataFrame, seed: int) -> DataFrame:
+    """The distinct rows, each with its number of ``_copies`` and a seeded ``_hash``."""
+    hashed = [quote(name) for name in rows.columns if name.lower() not in _UNHASHED]
+    # The hash skips nulls; without the mask, (1, null) and (null, 1) would draw alike.
+    null_mask = "array(" + ", ".join(f"{name} IS NULL" for name in hashed) + ")"
+    return (
+        rows.groupBy(*map(quote, rows.columns))
+        .agg(F.count("*").alias("_copies"))
+        .selectExpr("*", f"xxhash64({seed}L, {', '.join(hashed)}, {null_mask}) AS _hash")
+    )
 
 
-def _number_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``_copy``, which numbers equal rows. They are counted, then dealt out again."""
-    counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+def _draw(counted: DataFrame) -> DataFrame:
+    """Restore every copy of the counted rows, each with its own ``_draw``."""
     few = counted.where(f"_copies <= {COPIES_PER_TASK}").selectExpr("*", "1L AS _first")
     many = (
         counted.where(f"_copies > {COPIES_PER_TASK}")
         .selectExpr("*", f"explode(sequence(1L, _copies, {COPIES_PER_TASK}L)) AS _first")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns, "_first")
+        .repartition(counted.sparkSession.sparkContext.defaultParallelism, "_hash", "_first")
+    )
+    copies = f"explode(sequence(_first, least(_first + {COPIES_PER_TASK - 1}, _copies)))"
+    return (
+        few.union(many)
+        .selectExpr("*", f"{copies} AS _copy")
+        .selectExpr("* EXCEPT (_copies, _hash, _first, _copy)", "xxhash64(_hash, _copy) AS _draw")
     )
-    last = f"least(_first + {COPIES_PER_TASK - 1}, _copies)"
-    return few.union(many).selectExpr(*columns, f"explode(sequence(_first, {last})) AS _copy")

@@ -2,10 +2,13 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staycast.functions import trees
-from staycast.functions.sql import literal, literals, quote
+from staycast.functions.sql import literal, quote
 from staycast.model import TreeModel
 
 
@@ -37,23 +40,18 @@ def staged_margins(
     features: DataFrame, models: Mapping[str, TreeModel], keep: Sequence[str]
 ) -> DataFrame:
     """One row per input row and model, with ``margins``: the margin after each added tree."""
-    return _by_model(features, models, keep, trees.tree_outputs, "outputs").selectExpr(
-        *keep, "model_name", f"{trees.running_margins('outputs')} AS margins"
-    )
-
 
-def staged_probabilities(staged: DataFrame, models: Mapping[str, TreeModel]) -> DataFrame:
-    """Unfold ``staged_margins`` into a row per tree, with its index as ``iteration`` and ``prob``."""
-    indexes = ", ".join(f"{literal(name)}, array({literals(m.trees)})" for name, m in models.items())
-    return (
-        staged.selectExpr("*", "posexplode(margins) AS (_step, _margin)")
-        .selectExpr(
-            "*",
-            f"map({indexes})[model_name][_step] AS iteration",
-            f"{trees.sigmoid('_margin')} AS prob",
-        )
-        .drop("margins", "_step", "_margin")
-    )
+    # Spark has no running sum over an array, and emulating one takes quadratic time.
+    @F.arrow_udf("array<double>")
+    def running_sum(arrays: pa.Array) -> pa.Array:
+        sizes = arrays.value_lengths().to_numpy()
+        is_value = np.arange(sizes.max(initial=0)) < sizes[:, None]
+        padded = np.zeros(is_value.shape)
+        padded[is_value] = arrays.flatten().to_numpy()
+        return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), padded.cumsum(axis=1)[is_value])
+
+    outputs = _by_model(features, models, keep, trees.tree_outputs, "margins")
+    return outputs.withColumn("margins", running_sum("margins"))
 
 
 def _by_model(

@@ -30,7 +30,7 @@ IS_TEST = "split = 'test'"
 
 def set_test_rows_aside(features: DataFrame, test_path: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Cut the feature table three ways, store the test rows as CSV and return all rows."""
-    rows = materialize(three_way_split(features, seed=seed))
+    rows = three_way_split(features, seed=seed)
     write_csv(rows.where(IS_TEST).drop("split"), test_path)
     return rows
 

@@ -1,6 +1,6 @@
 """Keep stored usage and scores current by working only on the users whose calls changed."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,12 @@ from staycast.operators.features import (
 )
 from staycast.operators.joins import lookup
 from staycast.operators.scoring import with_probability
-from staycast.schema import FEATURE_FILE, TABLES, USAGE
+from staycast.schema import FEATURE_FILE, TABLES, USAGE, USAGE_INPUTS
+from staycast.sources.files import read_parquet
 from staycast.sources.keyed import KeyedTable
+from staycast.sources.models import load_model
+
+_BEFORE_ANY_DELIVERY = date(1970, 1, 1)
 
 
 def usage_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -52,11 +56,17 @@ class ScoreBook:
     def open(self, usage: DataFrame, version: int) -> None:
         """Store the usage so far, and score every active subscriber, with or without calls."""
         self.usage.upsert(usage, version)
-        self._rescore(version, "left")
+        self.rescore()
 
-    def rescore_changed(self, version: int) -> None:
-        """Replace the scores of the users whose usage was changed by ``version``."""
-        self._rescore(version, "inner")
+    def rescore(self) -> None:
+        """Replace the scores of the users whose stored usage is newer than their scores."""
+        versions = self.usage.versions()
+        n_calls = " + ".join(name for name in USAGE_COLUMNS if name.endswith("_calls"))
+        for version in sorted(set(versions) - set(self.scores.versions())):
+            how = "left" if version == versions[0] else "inner"
+            joined = clean(attach_usage(self._subscribers, self.usage.changes(version), how))
+            scored = with_probability(encode_features(joined, ["user_id", "account"]), self._model)
+            self.scores.upsert(scored.selectExpr("*", f"{n_calls} AS n_calls"), version)
 
     def load_history(self, calls: DataFrame, through: date) -> None:
         """Open the book with the calls delivered up to and including a day."""
@@ -67,16 +77,14 @@ class ScoreBook:
 
         Days are merged in order. One that was merged before changes nothing.
         """
-        if not self.scores.versions():
+        if not self.usage.versions():
             raise ValueError("load the history before merging a delivery")
-        for unfinished in sorted(set(self.usage.versions()) - set(self.scores.versions())):
-            self.rescore_changed(unfinished)
         version = day.toordinal()
         delivered = counted_usage(calls.where(F.col("load_date") == day))
         earlier = self.usage.read(as_of=version - 1).join(delivered, "user_id", "left_semi")
         sums = (F.sum(name).alias(name) for name in USAGE_COLUMNS)
         self.usage.upsert(delivered.unionByName(earlier).groupBy("user_id").agg(*sums), version)
-        self.rescore_changed(version)
+        self.rescore()
 
     def effect_of(self, day: date) -> DataFrame:
         """Each active row's score before and after a merged delivery, and whether it was touched."""
@@ -90,8 +98,26 @@ class ScoreBook:
             "coalesce(rescored, prob) AS prob_after",
         )
 
-    def _rescore(self, version: int, how: str) -> None:
-        n_calls = " + ".join(name for name in USAGE_COLUMNS if name.endswith("_calls"))
-        joined = clean(attach_usage(self._subscribers, self.usage.changes(version), how))
-        scored = with_probability(encode_features(joined, ["user_id", "account"]), self._model)
-        self.scores.upsert(scored.selectExpr("*", f"{n_calls} AS n_calls"), version)
+
+def delivery_job(
+    spark: SparkSession,
+    subscribers_path: str,
+    calls_path: str,
+    model_path: str,
+    output_path: str,
+    model_name: str | None = None,
+    day: date | None = None,
+) -> DataFrame:
+    """Merge one day's calls, by default the newest, into stored usage and rescore their callers.
+
+    The first run begins by storing usage and scores for all earlier deliveries. Returns the
+    delivery's effect on every active subscriber row.
+    """
+    subscribers = read_parquet(spark, subscribers_path, TABLES["subscribers"])
+    calls = read_parquet(spark, calls_path, [*USAGE_INPUTS, "load_date"])
+    book = ScoreBook(output_path, subscribers, load_model(spark, model_path, model_name))
+    day = day or calls.agg(F.max("load_date")).first()[0] or _BEFORE_ANY_DELIVERY
+    if not book.usage.versions():
+        book.load_history(calls, through=day - timedelta(days=1))
+    book.merge_delivery(calls, day)
+    return book.effect_of(day)

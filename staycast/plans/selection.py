@@ -39,7 +39,7 @@ def tune(
     The best has the lowest validation log loss; ties go to fewer leaves, then to the lower rate.
     """
     spark = features.sparkSession
-    rows = materialize(holdout_split(features, seed=params.seed))
+    rows = holdout_split(features, seed=params.seed)
     examples = training_examples(rows.where(IS_TRAIN))
     grid = {
         f"{size} leaves at {rate}": replace(params, lr=rate, num_leaves=size)

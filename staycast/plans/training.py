@@ -43,7 +43,7 @@ class TrainingResult:
 
 def fit_on_holdout(features: DataFrame, params: BoostingParams) -> tuple[DataFrame, TreeModel]:
     """The feature rows with their ``split``, and a model fitted on the training rows alone."""
-    rows = materialize(holdout_split(features, seed=params.seed))
+    rows = holdout_split(features, seed=params.seed)
     return rows, fit(training_examples(rows.where(IS_TRAIN)), params)
 
 
@@ -110,7 +110,7 @@ def warm_start(
         if storage.is_within(spark, previous_path, model_path):
             raise ValueError("the extended model must not replace the previous one")
         previous = load_model(spark, previous_path, previous_name)
-        rows = materialize(holdout_split(features, seed=params.seed))
+        rows = holdout_split(features, seed=params.seed)
         model = extend(rows.where(IS_TRAIN), previous, params)
         scored = with_probabilities(rows, {"prob_before": previous, "prob_after": model})
     else:

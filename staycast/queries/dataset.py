@@ -41,9 +41,10 @@ class Dataset:
 
     def preprocessed(self, active_only: bool = False) -> DataFrame:
         """The subscribers with their usage."""
-        subscribers = spread(self.table("subscribers"))
+        subscribers = self.table("subscribers")
         calls = self.table("calls", USAGE_INPUTS)
-        return preprocess(active(subscribers) if active_only else subscribers, calls)
+        chosen = active(subscribers) if active_only else subscribers
+        return spread(preprocess(chosen, calls), subscribers)
 
     def features(
         self, keep: Sequence[str] = ("Churn", "User_id"), active_only: bool = False

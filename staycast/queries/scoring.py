@@ -1,15 +1,12 @@
 """Score today's subscribers with the saved models, and act on the scores."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staycast.operators import campaign, comparison
 from staycast.operators.scoring import with_probability
 from staycast.plans import chains
 from staycast.plans.batch_scoring import read_scores, scoring_job
-from staycast.plans.incremental import ScoreBook
+from staycast.plans.incremental import delivery_job
 from staycast.queries import definitions as sql
 from staycast.queries.dataset import CURRENT, Dataset
 from staycast.schema import STATES
@@ -72,13 +69,24 @@ UNION ALL SELECT 'score', count(*), count(DISTINCT user_id), avg(prob) FROM acti
 
 def incremental_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's usage and scores, merge in the newest delivery, and show its effect."""
-    data = Dataset(spark, data_dir)
-    calls = data.table("calls")
-    newest = calls.agg(F.max("load_date")).first()[0] or date.today()
-    book = ScoreBook(scratch_folder(spark, "score-book"), data.table("subscribers"), data.model())
-    book.load_history(calls, through=newest - timedelta(days=1))
-    book.merge_delivery(calls, newest)
-    return book.effect_of(newest)
+    data, output = Dataset(spark, data_dir), scratch_folder(spark, "score-book")
+    inputs = data.path("subscribers"), data.path("calls"), data.path("model_nodes")
+    return delivery_job(spark, *inputs, output, CURRENT)
+
+
+_ACCOUNT_SCORES = f"""{sql.SCORED_SUBSCRIBERS}
+SELECT user_id, (state, area_code, intl_plan, vmail_plan, vmail_message, custserv_calls) AS account,
+    day_calls + eve_calls + night_calls + intl_calls AS n_calls, prob
+FROM preprocessed_current WHERE churn = 0"""
+
+INCREMENTAL_RESCORE_SQL = f"""
+WITH history AS (SELECT * FROM calls WHERE load_date < (SELECT max(load_date) FROM calls)),
+earlier AS (WITH RECURSIVE calls AS (FROM history), {_ACCOUNT_SCORES}),
+later AS (SELECT DISTINCT * FROM (WITH RECURSIVE {_ACCOUNT_SCORES}))
+SELECT earlier.user_id, later.n_calls > earlier.n_calls AS touched, earlier.prob AS prob_before,
+    later.prob AS prob_after
+FROM earlier JOIN later
+    ON earlier.user_id = later.user_id AND earlier.account IS NOT DISTINCT FROM later.account"""
 
 
 def top_risk_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def explain_fitted_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a model, and follow its validation log loss and ROC AUC tree by tree."""
-    rows = materialize(three_way_split(Dataset(spark, data_dir).features()))
+    rows = three_way_split(Dataset(spark, data_dir).features())
     model = fit(training_examples(rows.where(training.IS_TRAIN)), DEFAULT_PARAMS)
     return comparison.learning_curve(rows.where(training.IS_VALIDATION), model)
 

@@ -50,11 +50,11 @@ def paced(rows: DataFrame, output_path: str, pace: Pace) -> DataStreamWriter:
 
 
 def upsert_into(
-    table: KeyedTable, totals: DataFrame, pace: Pace, then: Callable[[int], None] | None = None
+    table: KeyedTable, totals: DataFrame, pace: Pace, then: Callable[[], None] | None = None
 ) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate, writing only the keys each batch changed.
 
-    ``then`` is called with each version once it is stored, and again if its batch is replayed.
+    ``then`` is called once a batch is stored, and again if the batch is replayed.
     """
 
     def store(changed: DataFrame, batch_id: int) -> None:
@@ -63,6 +63,6 @@ def upsert_into(
             # Stored before a restart, but Spark commits a batch's state only if it is computed.
             changed.write.format("noop").mode("append").save()
         if then:
-            then(version)
+            then()
 
     return paced(totals, table.path, pace).outputMode("update").foreachBatch(store).start()

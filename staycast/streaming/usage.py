@@ -45,7 +45,7 @@ def start_rescoring(
     book = ScoreBook(output_path, subscribers, load_model(spark, model_path, model_name))
     book.open(small_table(spark, [], book.usage.columns), BEFORE_STREAM)
     totals = usage_by_type(read_stream(spark, calls_path, "calls", pace).where(IS_COUNTED_CALL))
-    return upsert_into(book.usage, totals, pace, then=book.rescore_changed)
+    return upsert_into(book.usage, totals, pace, then=book.rescore)
 
 
 def daily_usage_table(spark: SparkSession, path: str) -> KeyedTable:
