@@ -1,39 +1,63 @@
-"""Tree ensembles as SQL expressions, so that batch and streaming scoring both stay in the JVM."""
-
-from collections.abc import Iterable, Mapping
-
-from staycast.functions.sql import literal
-from staycast.model import Leaf, Node
-
-# Zero, computed by a higher-order function. Whole-stage code generation would put every tree into
-# one Java method, too large to compile. It passes over projections that hold such a function, and
-# Spark then compiles those into many small methods.
-_UNFUSED_ZERO = "aggregate(array(0D), 0D, (total, term) -> total + term)"
-
-# Longer sums are bracketed in blocks, because Catalyst recurses once per term.
-_TERMS_PER_SUM = 128
-
-
-def tree_output(node: Node, inputs: Mapping[str, str]) -> str:
-    """The value of the leaf that a row reaches. ``inputs`` maps features to columns."""
-    if isinstance(node, Leaf):
-        return literal(node.value)
-    left, right = tree_output(node.left, inputs), tree_output(node.right, inputs)
-    return f"if({inputs[node.feature]} <= {literal(node.threshold)}, {left}, {right})"
-
-
-def margin(trees: Iterable[Node], inputs: Mapping[str, str]) -> str:
-    """The sum of the trees' outputs, always added in the same order so that equal rows tie."""
-    terms = [_UNFUSED_ZERO, *(tree_output(tree, inputs) for tree in trees)]
-    blocks = (terms[at : at + _TERMS_PER_SUM] for at in range(0, len(terms), _TERMS_PER_SUM))
-    return " + ".join(f"({' + '.join(block)})" for block in blocks)
-
-
-def tree_outputs(trees: Iterable[Node], inputs: Mapping[str, str]) -> str:
-    """Every tree's output, as an array."""
-    return f"array({_UNFUSED_ZERO} + {', '.join(tree_output(tree, inputs) for tree in trees)})"
+"""The output of a tree ensemble, as an Arrow UDF over the feature columns that it splits on.
+
+A nested SQL conditional gives the same numbers at about the same cost per row. But with thousands
+of nodes it takes seconds to plan and compile in every query and micro-batch, and it overflows the
+one Java method that whole-stage code generation would put it in.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from staycast.functions.sql import quote
+from staycast.model import Leaf, Node, TreeModel, walk
+
+
+def margin(model: TreeModel, staged: bool = False) -> Column:
+    """The model's log-odds of leaving or, if ``staged``, the array of them after each tree.
+
+    Trees are always added in the same order, so equal rows tie. A missing value goes right.
+    """
+    inputs = model.used_features or model.features[:1]
+    trees = [_flatten(tree, inputs) for tree in model.trees.values()]
+    tests = {step for steps, _ in trees for step in steps if isinstance(step, tuple)}
+
+    # The function is local so that it travels with the task: executors need not have this package.
+    @F.arrow_udf("array<double>" if staged else "double")
+    def add_up_trees(*columns: pa.Array) -> pa.Array:
+        values = [column.to_numpy(zero_copy_only=False) for column in columns]
+        goes_left = {(slot, threshold): values[slot] <= threshold for slot, threshold in tests}
+        total, history = np.zeros(len(values[0])), []
+        for steps, leaf_values in trees:
+            reached = []
+            for step in steps:
+                if isinstance(step, tuple):
+                    left, right = reached.pop(), reached.pop()
+                    step = right + goes_left[step] * (left - right)
+                reached.append(step)
+            total = total + leaf_values.take(reached.pop())
+            if staged:
+                history.append(total)
+        if not staged:
+            return pa.array(total)
+        offsets = np.arange(len(total) + 1, dtype=np.int32) * len(trees)
+        return pa.ListArray.from_arrays(offsets, np.column_stack(history).ravel())
+
+    return add_up_trees(*(F.expr(f"double({quote(name)})") for name in inputs))
 
 
 def sigmoid(log_odds: str) -> str:
     """The probability for a margin."""
     return f"1D / (1D + exp(-({log_odds})))"
+
+
+def _flatten(tree: Node, inputs: list[str]) -> tuple[list, np.ndarray]:
+    """A tree with children before parents: a leaf as its number, a split as (input, threshold)."""
+    nodes = list(walk(tree))[::-1]
+    number = np.min_scalar_type(-len(nodes)).type
+    steps = [
+        number(at) if isinstance(node, Leaf) else (inputs.index(node.feature), node.threshold)
+        for at, node in enumerate(nodes)
+    ]
+    return steps, np.array([node.value if isinstance(node, Leaf) else 0.0 for node in nodes])

@@ -8,7 +8,7 @@ from staycast.functions.sql import literal, literals
 from staycast.functions.trees import sigmoid
 from staycast.model import TreeModel
 from staycast.operators.curves import quality
-from staycast.operators.scoring import scores_by_model, staged_margins
+from staycast.operators.scoring import margins_by_model, scores_by_model
 from staycast.sources.scratch import materialize
 
 # From predictions (``label`` and ``prob``) and the columns to group by, a table of metrics.
@@ -34,8 +34,8 @@ def staged_metrics(
     # The rows multiply by the number of trees, so they carry one integer in place of both keys.
     names, iterations = zip(*((name, at) for name, model in models.items() for at in model.trees))
     firsts = ", ".join(f"{literal(name)}, {names.index(name)}" for name in models)
-    staged = staged_margins(features, models, ["churn"]).selectExpr(
-        "churn AS label", f"map({firsts})[model_name] AS first_stage", "margins"
+    staged = margins_by_model(features, models, ["churn"], staged=True).selectExpr(
+        "churn AS label", f"map({firsts})[model_name] AS first_stage", "margin AS margins"
     )
     predictions = (
         materialize(staged)

@@ -20,7 +20,7 @@ from staycast.functions.sql import named, quote
 from staycast.operators.joins import lookup
 
 # One row in this many is drawn as a cut. Results do not depend on the cuts; only task sizes do.
-ROWS_PER_SLICE = 10_000
+ROWS_PER_SLICE = 25_000
 
 # Beyond this many cuts the slices grow instead. It bounds all that is collected or broadcast here.
 MAX_CUTS = 2**14 - 1

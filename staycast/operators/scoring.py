@@ -1,17 +1,20 @@
 """Apply tree models to tables or streams that hold one column per feature."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.functions import trees
 from staycast.functions.sql import literal, quote
+from staycast.functions.trees import margin, sigmoid
 from staycast.model import TreeModel
 
 
+def with_margin(features: DataFrame, model: TreeModel) -> DataFrame:
+    """Add ``margin``, the model's log-odds of leaving."""
+    return features.withColumn("margin", margin(model))
+
+
 def with_probability(features: DataFrame, model: TreeModel, column: str = "prob") -> DataFrame:
     """Add the model's probability of leaving."""
     return with_probabilities(features, {column: model})
@@ -19,67 +22,25 @@ def with_probability(features: DataFrame, model: TreeModel, column: str = "prob"
 
 def with_probabilities(features: DataFrame, models: Mapping[str, TreeModel]) -> DataFrame:
     """Add one probability column per model, named by its key, in a single pass."""
-    return _apply(features, models, lambda *ensemble: trees.sigmoid(trees.margin(*ensemble)))
-
-
-def with_margin(features: DataFrame, model: TreeModel) -> DataFrame:
-    """Add ``margin``, the model's log-odds of leaving."""
-    return _apply(features, {"margin": model}, trees.margin)
+    margins = features.withColumns({column: margin(model) for column, model in models.items()})
+    return margins.withColumns({column: F.expr(sigmoid(quote(column))) for column in models})
 
 
-def scores_by_model(
-    features: DataFrame, models: Mapping[str, TreeModel], keep: Sequence[str]
+def margins_by_model(
+    features: DataFrame, models: Mapping[str, TreeModel], keep: Sequence[str], staged: bool = False
 ) -> DataFrame:
-    """One row per input row and model: ``keep``, ``model_name``, ``margin`` and ``prob``."""
-    return _by_model(features, models, keep, trees.margin, "margin").selectExpr(
-        "*", f"{trees.sigmoid('margin')} AS prob"
-    )
-
+    """One row per input row and model: ``keep``, ``model_name`` and ``margin``.
 
-def staged_margins(
-    features: DataFrame, models: Mapping[str, TreeModel], keep: Sequence[str]
-) -> DataFrame:
-    """One row per input row and model, with ``margins``: the margin after each added tree."""
-
-    # Spark has no running sum over an array, and emulating one takes quadratic time.
-    @F.arrow_udf("array<double>")
-    def running_sum(arrays: pa.Array) -> pa.Array:
-        sizes = arrays.value_lengths().to_numpy()
-        is_value = np.arange(sizes.max(initial=0)) < sizes[:, None]
-        padded = np.zeros(is_value.shape)
-        padded[is_value] = arrays.flatten().to_numpy()
-        return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), padded.cumsum(axis=1)[is_value])
-
-    outputs = _by_model(features, models, keep, trees.tree_outputs, "margins")
-    return outputs.withColumn("margins", running_sum("margins"))
-
-
-def _by_model(
-    features: DataFrame,
-    models: Mapping[str, TreeModel],
-    keep: Sequence[str],
-    expression: Callable[..., str],
-    column: str,
-) -> DataFrame:
-    slots = {f"_model{at}": model for at, model in enumerate(models.values())}
-    pairs = ", ".join(f"{literal(name)}, {slot}" for name, slot in zip(models, slots))
-    return _apply(features, slots, expression).selectExpr(
-        *keep, f"stack({len(models)}, {pairs}) AS (model_name, {column})"
-    )
+    If ``staged``, ``margin`` is the array of the margins after each added tree.
+    """
+    columns = {f"_margin{at}": margin(model, staged) for at, model in enumerate(models.values())}
+    pairs = ", ".join(f"{literal(name)}, {column}" for name, column in zip(models, columns))
+    stacked = f"stack({len(models)}, {pairs}) AS (model_name, margin)"
+    return features.withColumns(columns).selectExpr(*keep, stacked)
 
 
-def _apply(
-    features: DataFrame, models: Mapping[str, TreeModel], expression: Callable[..., str]
+def scores_by_model(
+    features: DataFrame, models: Mapping[str, TreeModel], keep: Sequence[str]
 ) -> DataFrame:
-    """Add ``expression(trees, inputs)`` for each model.
-
-    Each feature is cast once and not at every split. A missing value becomes NaN and goes right.
-    """
-    used = dict.fromkeys(name for model in models.values() for name in model.used_features)
-    inputs = {name: f"_x{at}" for at, name in enumerate(used)}
-    casts = [f"coalesce(double({quote(name)}), double('nan')) AS {x}" for name, x in inputs.items()]
-    outputs = [
-        f"{expression(model.trees.values(), inputs)} AS {quote(column)}"
-        for column, model in models.items()
-    ]
-    return features.selectExpr("*", *casts).selectExpr(*map(quote, features.columns), *outputs)
+    """``margins_by_model`` with each margin's ``prob``."""
+    return margins_by_model(features, models, keep).selectExpr("*", f"{sigmoid('margin')} AS prob")

@@ -104,10 +104,10 @@ SCORED_REQUESTS = f"{DECODED}, {_scoring('served')}"
 BASELINE = f"""{SCORED_SUBSCRIBERS},
 sorted AS (SELECT feature, list(value ORDER BY value) AS xs FROM preprocessed_values GROUP BY 1),
 edges AS MATERIALIZED (
-    SELECT feature, CASE WHEN feature IN {(*AMOUNTS, "score")}
-        THEN list_sort(list_distinct([xs[(k * len(xs) + 9) // 10] FOR k IN range(1, 10)]))
-        ELSE [0] END AS edges
-    FROM sorted),
+    SELECT feature, CASE WHEN feature NOT IN {(*AMOUNTS, "score")} THEN [0] WHEN xs IS NULL THEN []
+        ELSE list_sort(list_distinct([xs[(k * len(xs) + 9) // 10] FOR k IN range(1, 10)]))
+        END AS edges
+    FROM (SELECT unnest({[*FEATURES, "score"]}) AS feature) LEFT JOIN sorted USING (feature)),
 bins AS (SELECT *, unnest(range(len(edges) + 1))::INT AS bin FROM edges),
 preprocessed_bins AS (
     SELECT row_id, feature, len([e FOR e IN edges IF e < value])::INT AS bin

@@ -66,7 +66,7 @@ def test_order_statistics_count_repeated_values(spark, tiny_slices):
 
 
 def test_a_hot_group_of_crowded_values_is_cut_and_small_groups_are_not(spark):
-    rows = spark.range(900_000).selectExpr(
+    rows = spark.range(3_000_000).selectExpr(
         "if(id % 3 = 0, -1, id % 1000) AS team", "0.5D + id * 1e-15D AS score"
     )
     sizes = rows_of(ordered.Cuts(rows, ["team"], "score").slices().groupBy("team", "_slice").count())

@@ -6,7 +6,6 @@ import pytest
 
 from staycast.model import TreeModel
 from staycast.operators import features
-from staycast.operators.joins import spread
 from staycast.operators.scoring import with_margin
 from staycast.queries import evaluation, explanation, preparation, scoring, serving
 from tests.helpers import assert_rows, final_plan
@@ -31,19 +30,23 @@ def test_usage_takes_one_shuffle_after_a_partial_aggregate(small):
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_sum")
 
 
-def test_scoring_reads_only_what_it_needs_and_stays_in_the_jvm(small):
+def test_scoring_reads_only_what_it_needs(small):
     plan = final_plan(scoring.predict_probability(small.spark, small.folder))
     assert "ReadSchema: struct<user_id:bigint,call_type:string,duration:double>" in plan
     assert re.search(r"PushedFilters: .*In\(call_type", plan)
-    assert "Python" not in plan
 
 
-def test_a_model_of_a_thousand_trees_compiles(small, configure):
-    configure({"spark.sql.codegen.fallback": False, "spark.sql.codegen.factoryMode": "CODEGEN_ONLY"})
+@pytest.mark.parametrize("query", [scoring.expected_leavers, serving.shadow_scoring])
+def test_all_models_score_in_one_columnar_pass(awkward, query):
+    plan = final_plan(query(awkward.spark, awkward.folder))
+    assert plan.count("EvalPython") == plan.count("ArrowEvalPython") == 1
+
+
+def test_a_model_of_a_thousand_trees_can_be_applied(small):
     model = small.model()
     tenfold = TreeModel(dict(enumerate(list(model.trees.values()) * 10)))
     assert_rows(
-        with_margin(small.features().coalesce(1), tenfold).select("margin"),
+        with_margin(small.features(), tenfold).select("margin"),
         with_margin(small.features(), model).selectExpr("10 * margin"),
     )
 
