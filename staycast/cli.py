@@ -17,11 +17,11 @@ from staycast.plans import (
     experiment,
     incremental,
     preparation,
+    release,
     selection,
     training,
 )
 from staycast.queries.catalog import all_queries
-from staycast.session import get_session
 from staycast.sources.files import write_parquet
 from staycast.streaming import monitors, serving, usage
 
@@ -48,6 +48,7 @@ COMMANDS: dict[str, Callable] = {
     "warm-start": training.warm_start,
     "tune": selection.tune,
     "cross-validate": selection.cross_validate,
+    "approve-release": release.approve_release,
     "merge-delivery": incremental.delivery_job,
     "answer-requests": serving.start_scoring,
     "log-predictions": serving.start_prediction_log,
@@ -86,7 +87,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("staycast").setLevel(logging.INFO)
-    spark = get_session(f"staycast {options['command']}")
+    spark = (
+        SparkSession.builder.appName(f"staycast {options['command']}")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
     job = COMMANDS[options["command"]]
     parameters = inspect.signature(job).parameters.values()
     result = job(*(_argument(parameter, spark, options) for parameter in parameters))
@@ -94,6 +99,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.awaitTermination()
     elif isinstance(result, DataFrame):
         result.show()
+    elif isinstance(result, str | int):
+        print(result)
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, annotation, default) -> None:

@@ -1,9 +1,9 @@
 """Expressions that turn raw values into model inputs."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from staycast.functions.sql import literal, literals, quote
-from staycast.schema import CALL_TYPES, CATEGORIES, FEATURES, STATES
+from staycast.schema import CALL_TYPES, FEATURES, STATES
 
 
 def yes_flag(column: str) -> str:
@@ -21,17 +21,6 @@ def is_listed(column: str, codes: Iterable[str | int]) -> str:
     return f"coalesce({quote(column)} IN ({literals(codes)}), false)"
 
 
-def indicators(
-    categories: Mapping[str, Sequence[str | int]] = CATEGORIES, separator: str = "="
-) -> list[str]:
-    """One named 0/1 expression per declared code. A null or unlisted value sets none of them."""
-    return [
-        f"int({quote(column)} <=> {literal(code)}) AS {quote(f'{column}{separator}{code}')}"
-        for column, codes in categories.items()
-        for code in codes
-    ]
-
-
 def feature_vector(features: Sequence[str] = FEATURES) -> str:
     """The given columns as one ``array<double>``."""
     return "array(" + ", ".join(f"double({quote(name)})" for name in features) + ")"

@@ -10,13 +10,13 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from staycast.concurrency import in_parallel
 from staycast.functions.encoding import feature_vector
 from staycast.functions.sql import literal
 from staycast.functions.trees import sigmoid
 from staycast.model import Leaf, Node, Split, TreeModel
 from staycast.operators.scoring import with_margin
 from staycast.schema import DEFAULT_SEED, FEATURES
-from staycast.session import in_parallel
 from staycast.sources.scratch import checkpoint_root, scratch_folder
 
 MIN_ROWS_PER_LEAF = 20

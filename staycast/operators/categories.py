@@ -14,6 +14,7 @@ from staycast.functions.sql import literal, quote
 from staycast.operators.explore import column_values
 from staycast.operators.joins import lookup
 from staycast.operators.ordered import with_position
+from staycast.sources.scratch import materialize
 
 
 def vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -24,7 +25,8 @@ def vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     numeric = [c for c in rows.select(*columns).schema if isinstance(c.dataType, NumericType)]
     is_number = " OR ".join(f"column_name = {literal(c.name)}" for c in numeric) or "false"
     order = f"struct(if({is_number}, double(value), 0D), value)"
-    ranked = with_position(column_values(rows, columns).distinct(), ["column_name"], order)
+    values = materialize(column_values(rows, columns).distinct())
+    ranked = with_position(values, ["column_name"], order)
     return ranked.selectExpr("column_name", "value", "int(position) AS position")
 
 
@@ -37,7 +39,7 @@ def vocabulary_sizes(values: DataFrame, columns: Sequence[str]) -> dict[str, int
 def one_hot_arrays(rows: DataFrame, values: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """Replace each column of ``sizes`` by a 0/1 array over its vocabulary. Null gives all zeros."""
     for column, size in sizes.items():
-        hot = f"concat(array_repeat(0, _position - 1), array(1), array_repeat(0, {size} - _position))"
+        hot = f"array_insert(array_repeat(0, {size - 1}), _position, 1)"
         rows = (
             _with_position(rows, values, column)
             .withColumn(column, F.expr(f"coalesce({hot}, array_repeat(0, {size}))"))

@@ -181,8 +181,9 @@ def approx_roc_auc(
 
 def _from_origin(points: DataFrame, keys: Sequence[str], **axes: tuple[str, float]) -> DataFrame:
     """A curve with a point 0 before the first score. Each axis is (expression, value at 0)."""
-    here = f"struct(point, prob, {', '.join(expression for expression, _ in axes.values())})"
-    origin = f"struct(0L, NULL, {', '.join(literal(start) for _, start in axes.values())})"
-    shape = f"struct<point: bigint, threshold: double, {', '.join(f'{a}: double' for a in axes)}>"
-    here, origin = f"CAST({here} AS {shape})", f"CAST({origin} AS {shape})"
-    return points.selectExpr(*keys, f"inline(if(point = 1, array({origin}, {here}), array({here})))")
+    here = ", ".join(f"{expression} AS {axis}" for axis, (expression, _) in axes.items())
+    origin = ", ".join(f"{literal(start)} AS {axis}" for axis, (_, start) in axes.items())
+    here = f"struct(point, prob AS threshold, {here})"
+    origin = f"struct(0L AS point, double(NULL) AS threshold, {origin})"
+    rows = f"if(point = 1, array({origin}, {here}), array({here}))"
+    return points.selectExpr(*keys, f"inline({rows})")

@@ -46,7 +46,8 @@ def duration_histogram(calls: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("n_calls"))
     )
     return (
-        layouts.selectExpr("*", "(high - low) / bins AS width", "explode(sequence(0, bins - 1)) bin")
+        layouts.selectExpr("*", "explode(sequence(0, bins - 1)) AS bin")
+        .withColumn("width", F.expr("(high - low) / bins"))
         .join(filled, ["call_type", "bin"], "left")
         .selectExpr(
             "call_type",
@@ -65,7 +66,6 @@ def duration_density(calls: DataFrame, points: int = GRID_POINTS) -> DataFrame:
     Each distinct duration adds only to the grid points that its kernel reaches. The more calls
     there are, the narrower the kernel and the fewer those points.
     """
-    counts = materialize(duration_counts(calls))
     grids = small_table(
         calls.sparkSession,
         _density_grids(calls, points),
@@ -74,7 +74,8 @@ def duration_density(calls: DataFrame, points: int = GRID_POINTS) -> DataFrame:
     first = f"int(greatest(floor((value - {KERNEL_REACH} * h - start) / step), 0))"
     last = f"int(least(ceil((value + {KERNEL_REACH} * h - start) / step), {points - 1}))"
     mass = (
-        counts.join(F.broadcast(grids), "call_type")
+        duration_counts(calls)
+        .join(F.broadcast(grids), "call_type")
         .selectExpr("*", f"explode(sequence({first}, {last})) AS point")
         .selectExpr("call_type", "point", "count", "(start + point * step - value) / h AS z")
         .groupBy("call_type", "point")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.encoding import feature_name, feature_vector
 from staycast.functions.shapley import shapley_values
-from staycast.functions.sql import literal, named
+from staycast.functions.sql import literals, named
 from staycast.model import TreeModel
 from staycast.operators.features import feature_table
 from staycast.operators.sampling import sample_preprocessed
@@ -69,17 +69,20 @@ def top_feature_points(explained: DataFrame, model: TreeModel, size: int = 10) -
 
     ``explained`` is read twice, so it should be stored.
     """
-    leaders = importance(explained, model).where(F.col("position") <= size).collect()
-    points = []
-    for leader in leaders:
-        slot = model.features.index(leader.feature)
-        points.append(
-            f"{literal(leader.feature)}, {leader.position}, {literal(leader.mean_abs_shap)},"
-            f" features[{slot}], shap[{slot}]"
-        )
-    shape = "struct<feature: string, position: int, mean_abs_shap: double, value: double, shap: double>"
-    structs = ", ".join(f"CAST(struct({point}) AS {shape})" for point in points)
-    return explained.selectExpr("user_id", f"inline(CAST(array({structs}) AS array<{shape}>))")
+    leaders = [
+        (row.feature, row.position, row.mean_abs_shap, model.features.index(row.feature))
+        for row in importance(explained, model).where(F.col("position") <= size).collect()
+    ]
+    table = f"array({', '.join(f'struct({literals(leader)})' for leader in leaders)})"
+    shape = "array<struct<feature: string, position: int, mean_abs_shap: double, slot: int>>"
+    return explained.selectExpr("*", f"inline(CAST({table} AS {shape}))").selectExpr(
+        "user_id",
+        "feature",
+        "position",
+        "mean_abs_shap",
+        "features[slot] AS value",
+        "shap[slot] AS shap",
+    )
 
 
 def reason_codes(explained: DataFrame, model: TreeModel, size: int = 3) -> DataFrame:

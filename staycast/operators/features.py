@@ -5,16 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.functions.encoding import (
-    FINITE_DURATION,
-    IS_ACTIVE,
-    IS_COUNTED_CALL,
-    indicators,
-    yes_flag,
-)
-from staycast.functions.sql import literal, named, quote
+from staycast.functions.encoding import FINITE_DURATION, IS_ACTIVE, IS_COUNTED_CALL, yes_flag
+from staycast.functions.sql import literal, literals, named, quote
 from staycast.operators.joins import lookup
-from staycast.schema import CALL_TYPES, CATEGORIES, COUNTERS, FLAGS, NUMERIC_FEATURES, USAGE
+from staycast.schema import CALL_TYPES, CATEGORIES, COUNTERS, FEATURES, FLAGS, USAGE
 
 FLAG_COLUMNS = (*(name.lower() for name in FLAGS), "churn")
 ACCOUNT_NUMBERS = ("area_code", *(name.lower() for name in COUNTERS))
@@ -80,8 +74,15 @@ def one_hot(
     categories: Mapping[str, Sequence[str | int]] = CATEGORIES,
     separator: str = "=",
 ) -> DataFrame:
-    """Replace each categorical column by one indicator per declared code."""
-    return rows.selectExpr("*", *indicators(categories, separator)).drop(*categories)
+    """Add a 0/1 column per declared code. A null or unlisted value sets none of them."""
+    # One search per column, not one text comparison per code, keeps the generated method small.
+    positions, indicators = {}, []
+    for column, codes in categories.items():
+        found = f"_position{len(positions)}"
+        positions[found] = f"coalesce(array_position(array({literals(codes)}), {quote(column)}), 0)"
+        for position, code in enumerate(codes, 1):
+            indicators.append(f"int({found} = {position}) AS {quote(f'{column}{separator}{code}')}")
+    return rows.select("*", *named(**positions)).selectExpr(*map(quote, rows.columns), *indicators)
 
 
 def encode_features(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -90,11 +91,8 @@ def encode_features(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     Preprocessed subscribers and decoded requests both pass through here, which is what keeps
     training and serving in step.
     """
-
-    def spelled(names: Sequence[str]) -> list[str]:
-        return [f"{quote(name)} AS {quote(name)}" for name in names]
-
-    return rows.selectExpr(*spelled(NUMERIC_FEATURES), *indicators(), *spelled(keep))
+    spelled = (f"{quote(name)} AS {quote(name)}" for name in (*FEATURES, *keep))
+    return one_hot(rows).selectExpr(*spelled)
 
 
 def feature_table(preprocessed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.encoding import feature_name, feature_vector
-from staycast.functions.sql import literal, literals, named, quote
+from staycast.functions.sql import literal, literals, named
 from staycast.operators.ordered import order_statistics
 from staycast.schema import AMOUNTS, FEATURES, NUMERIC_FEATURES
 from staycast.sources.files import small_table
@@ -147,7 +147,7 @@ def churn_by_feature_bin(scored: DataFrame) -> DataFrame:
 
 
 def _binned(rows: DataFrame, edges: Edges, keep: Sequence[str]) -> DataFrame:
-    """One row per input row and feature, with the feature's ``slot`` in ``edges`` and its ``bin``."""
+    """One row per input row and feature, with its ``slot`` in ``edges`` and its ``bin``."""
     # The first edges of all features, then their second edges, and so on.
     tiers = zip_longest(*edges.values(), fillvalue=math.inf)
     below = " + ".join(f"int(value > array({literals(tier)})[slot])" for tier in tiers) or "0"

@@ -66,7 +66,7 @@ class Cuts:
         return len(self._counts) > 0
 
     def slices(self, cut_groups_only: bool = False) -> DataFrame:
-        """The rows with ``_slice``, which never falls as the order rises; null in an uncut group."""
+        """The rows with ``_slice``, which rises with the order and is null in an uncut group."""
         if not self:
             return self._rows.selectExpr("*", "int(NULL) AS _slice").drop("_order")
         if self._keys:

@@ -51,14 +51,15 @@ def with_fold(rows: DataFrame, folds: int, seed: int = DEFAULT_SEED) -> DataFram
 
 def sample_rows(rows: DataFrame, size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``size`` rows without replacement, or all if there are fewer."""
-    return _draw(_count_copies(rows, seed)).orderBy("_draw").limit(size).drop("_draw")
+    split = _split(rows, ["drawn", "left out"], lambda n: [min(size, n)], seed)
+    return split.where("split = 'drawn'").drop("split")
 
 
 def sample_preprocessed(
     subscribers: DataFrame, calls: DataFrame, size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A sample of subscribers with their full usage. Only their calls are aggregated."""
-    chosen = materialize(sample_rows(subscribers, size, seed))
+    chosen = sample_rows(subscribers, size, seed)
     ids = chosen.select("user_id")
     their_calls = calls.join(
         F.broadcast(ids) if size <= MAX_BROADCAST_IDS else ids, "user_id", "left_semi"

@@ -11,15 +11,19 @@ from staycast.functions.sql import literal, literals, named
 # Theta sketches keep 2 ** 14 hashes: exact up to that many callers, then within 0.8% (one sigma).
 _THETA_LOG_SIZE = 14
 
+# One task merges a group's sketches, so a scan is given at most this many tasks that build them.
+MAX_SKETCHES = 10_000
+
 
 def duration_quantiles(
     calls: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 10_000
 ) -> DataFrame:
-    """Duration percentiles per listed type, off in rank by at most ``1 / accuracy`` of its calls."""
+    """Duration percentiles per listed type, off in rank by at most ``1 / accuracy``."""
     shares = literals(percent / 100 for percent in percents)
     estimates = f"percentile_approx(duration, array({shares}), {accuracy})"
     return (
         calls.where(IS_COUNTED_CALL)
+        .coalesce(MAX_SKETCHES)
         .groupBy("call_type")
         .agg(*named(n_calls="count(*)", estimates=estimates))
         .selectExpr("call_type", "n_calls", "posexplode(estimates) AS (at, duration)")
@@ -35,7 +39,8 @@ def distinct_callers(calls: DataFrame, window_days: int = 7) -> DataFrame:
     """
     window_estimate = f"theta_sketch_estimate(theta_union_agg(callers, {_THETA_LOG_SIZE}))"
     return (
-        calls.groupBy("load_date")
+        calls.coalesce(MAX_SKETCHES)
+        .groupBy("load_date")
         .agg(*named(n_calls="count(*)", callers=f"theta_sketch_agg(user_id, {_THETA_LOG_SIZE})"))
         .selectExpr("*", f"explode(sequence(0, {window_days - 1})) AS age")
         .selectExpr("date_add(load_date, age) AS load_date", "age", "n_calls", "callers")
@@ -60,6 +65,7 @@ def heavy_callers(calls: DataFrame, share: float = 0.002) -> DataFrame:
     top = f"approx_top_k(user_id, {math.ceil(2 / share)}, {math.ceil(16 / share)})"
     return (
         calls.where("user_id IS NOT NULL")
+        .coalesce(MAX_SKETCHES)
         .agg(*named(n_total="count(*)", top=top))
         .selectExpr("inline(top) AS (user_id, n_calls)", "n_total")
         .where(f"n_calls > {literal(0.75 * share)} * n_total")

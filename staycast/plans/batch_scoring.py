@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staycast.operators.scoring import with_probability
 from staycast.plans.preparation import read_features
 from staycast.schema import SCORE_FILE
-from staycast.sources.files import read_csv, require_complete, write_csv
+from staycast.sources.files import read_csv, require_apart, require_complete, write_csv
 from staycast.sources.models import load_model
 
 log = logging.getLogger(__name__)
@@ -22,6 +22,7 @@ def scoring_job(
     model_name: str | None = None,
 ) -> int:
     """Write the score CSV for the active rows of the feature CSV, and return how many there are."""
+    require_apart(spark, scores_path, features_path, model_path)
     active = read_features(spark, features_path).where("Churn = 0")
     model = load_model(spark, model_path, model_name)
     n_active = write_scores(with_probability(active, model), scores_path)

@@ -5,6 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staycast.concurrency import in_parallel
 from staycast.operators.boosting import DEFAULT_PARAMS, BoostingParams, fit, training_examples
 from staycast.operators.comparison import learning_curve
 from staycast.operators.curves import headline_metrics, pr_curve, roc_curve
@@ -14,13 +15,12 @@ from staycast.operators.scoring import with_probability
 from staycast.plans.training import (
     IS_TRAIN,
     IS_VALIDATION,
-    ROW_IDENTITY,
+    USER_AND_LABEL,
     TrainingResult,
     labelled,
     write_explanations,
 )
 from staycast.schema import DEFAULT_SEED
-from staycast.session import in_parallel
 from staycast.sources.files import write_csv, write_parquet
 from staycast.sources.models import save_model
 from staycast.sources.scratch import materialize
@@ -69,4 +69,4 @@ def run_experiment(
         ],
     )
     save_model(spark, model, f"{output_path}/model")
-    return TrainingResult(model, scored.selectExpr(*ROW_IDENTITY, "prob"))
+    return TrainingResult(model, scored.selectExpr(*USER_AND_LABEL, "split", "prob"))

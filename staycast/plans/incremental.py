@@ -1,6 +1,6 @@
 """Keep stored usage and scores current by working only on the users whose calls changed."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,40 +54,45 @@ class ScoreBook:
         self._model = model
 
     def open(self, usage: DataFrame, version: int) -> None:
-        """Store the usage so far, and score every active subscriber, with or without calls."""
-        self.usage.upsert(usage, version)
+        """Start a new book from ``usage``, or finish the last update of an existing one."""
+        if not self.usage.versions():
+            self.usage.upsert(usage, version)
         self.rescore()
 
     def rescore(self) -> None:
-        """Replace the scores of the users whose stored usage is newer than their scores."""
-        versions = self.usage.versions()
+        """Replace the scores of the users whose stored usage is newer than their scores.
+
+        The first time, every active subscriber is scored, with or without calls.
+        """
         n_calls = " + ".join(name for name in USAGE_COLUMNS if name.endswith("_calls"))
-        for version in sorted(set(versions) - set(self.scores.versions())):
-            how = "left" if version == versions[0] else "inner"
+        done = max(self.scores.versions(), default=-1)
+        for version in self.usage.versions():
+            if version <= done:
+                continue
+            how = "left" if done < 0 else "inner"
             joined = clean(attach_usage(self._subscribers, self.usage.changes(version), how))
             scored = with_probability(encode_features(joined, ["user_id", "account"]), self._model)
             self.scores.upsert(scored.selectExpr("*", f"{n_calls} AS n_calls"), version)
-
-    def load_history(self, calls: DataFrame, through: date) -> None:
-        """Open the book with the calls delivered up to and including a day."""
-        self.open(counted_usage(calls.where(F.col("load_date") <= through)), through.toordinal())
+            done = version
 
     def merge_delivery(self, calls: DataFrame, day: date) -> None:
-        """Add the calls delivered on ``day`` to their callers' usage, and rescore those callers.
+        """Add the calls delivered up to ``day`` to their callers' usage, and rescore those callers.
 
-        Days are merged in order. One that was merged before changes nothing.
+        A day that was skipped is taken in with the next. One merged before changes nothing.
         """
-        if not self.usage.versions():
-            raise ValueError("load the history before merging a delivery")
         version = day.toordinal()
-        delivered = counted_usage(calls.where(F.col("load_date") == day))
-        earlier = self.usage.read(as_of=version - 1).join(delivered, "user_id", "left_semi")
+        previous = max((v for v in self.usage.versions() if v < version), default=None)
+        if previous is None:
+            raise ValueError(f"the book holds no usage from before {day}")
+        is_new = F.col("load_date").between(date.fromordinal(previous + 1), day)
+        delivered = counted_usage(calls.where(is_new))
+        earlier = self.usage.read(as_of=previous).join(delivered, "user_id", "left_semi")
         sums = (F.sum(name).alias(name) for name in USAGE_COLUMNS)
         self.usage.upsert(delivered.unionByName(earlier).groupBy("user_id").agg(*sums), version)
         self.rescore()
 
     def effect_of(self, day: date) -> DataFrame:
-        """Each active row's score before and after a merged delivery, and whether it was touched."""
+        """Whether a merged delivery touched each active row, and its score before and after."""
         version = day.toordinal()
         rescored = self.scores.changes(version).selectExpr("user_id", "account", "prob AS rescored")
         before = self.scores.read(as_of=version - 1)
@@ -117,7 +122,6 @@ def delivery_job(
     calls = read_parquet(spark, calls_path, [*USAGE_INPUTS, "load_date"])
     book = ScoreBook(output_path, subscribers, load_model(spark, model_path, model_name))
     day = day or calls.agg(F.max("load_date")).first()[0] or _BEFORE_ANY_DELIVERY
-    if not book.usage.versions():
-        book.load_history(calls, through=day - timedelta(days=1))
+    book.open(counted_usage(calls.where(F.col("load_date") < day)), day.toordinal() - 1)
     book.merge_delivery(calls, day)
     return book.effect_of(day)

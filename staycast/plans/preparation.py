@@ -13,6 +13,7 @@ from staycast.schema import FEATURE_FILE, TABLES, USAGE_INPUTS
 from staycast.sources.files import (
     read_csv,
     read_parquet,
+    require_apart,
     require_complete,
     write_csv,
     write_parquet,
@@ -22,7 +23,8 @@ from staycast.sources.files import (
 def preprocess_job(
     spark: SparkSession, subscribers_path: str, calls_path: str, preprocessed_path: str
 ) -> DataFrame:
-    """Store the subscribers with their usage per call type as gzip Parquet, and return that table."""
+    """Store the subscribers with their usage per call type as gzip Parquet, and return them."""
+    require_apart(spark, preprocessed_path, subscribers_path, calls_path)
     subscribers = read_parquet(spark, subscribers_path, TABLES["subscribers"])
     calls = read_parquet(spark, calls_path, USAGE_INPUTS)
     return write_parquet(preprocess(subscribers, calls), preprocessed_path, compression="gzip")
@@ -30,6 +32,7 @@ def preprocess_job(
 
 def features_job(spark: SparkSession, preprocessed_path: str, features_path: str) -> DataFrame:
     """Encode the preprocessed table, store it as the feature CSV, and return that table."""
+    require_apart(spark, features_path, preprocessed_path)
     require_complete(spark, preprocessed_path)
     needed = ("user_id", "state", *FLAG_COLUMNS, *ACCOUNT_NUMBERS, *USAGE_COLUMNS)
     write_csv(feature_table(read_parquet(spark, preprocessed_path, needed)), features_path)

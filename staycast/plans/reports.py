@@ -20,7 +20,7 @@ def account_for_calls(calls: DataFrame, subscribers: DataFrame, set_aside_path:
 
 def find_latest_models(runs: DataFrame, unsuccessful_path: str) -> DataFrame:
     """Find each workflow's newest successful run, and store the workflows that have none."""
-    n_unsuccessful = write_parquet(workflows_without_success(runs), unsuccessful_path).count()
-    if n_unsuccessful:
-        log.warning("%d workflows have no successful run: see %s", n_unsuccessful, unsuccessful_path)
+    count = write_parquet(workflows_without_success(runs), unsuccessful_path).count()
+    if count:
+        log.warning("%d workflows have no successful run: see %s", count, unsuccessful_path)
     return latest_successful(runs)

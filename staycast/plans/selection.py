@@ -6,13 +6,13 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from staycast.concurrency import in_parallel
 from staycast.operators.boosting import DEFAULT_PARAMS, BoostingParams, fit, training_examples
 from staycast.operators.comparison import compare_models
 from staycast.operators.curves import headline_metrics
 from staycast.operators.sampling import holdout_split, with_fold
 from staycast.operators.scoring import with_probability
-from staycast.plans.training import IS_TRAIN, IS_VALIDATION
-from staycast.session import in_parallel
+from staycast.plans.training import IS_TRAIN, IS_VALIDATION, USER_AND_LABEL
 from staycast.sources.files import small_table, write_parquet
 from staycast.sources.models import save_model
 from staycast.sources.scratch import materialize
@@ -72,9 +72,10 @@ def cross_validate(
     def held_out_scores(fold: int) -> DataFrame:
         model = fit(training_examples(rows.where(f"fold != {fold}")), params)
         scored = with_probability(rows.where(f"fold = {fold}"), model)
-        return materialize(scored.selectExpr("user_id AS user_id", "churn AS churn", "fold", "prob"))
+        return materialize(scored.selectExpr(*USER_AND_LABEL, "fold", "prob"))
 
     jobs = (partial(held_out_scores, fold) for fold in range(folds))
     scores = reduce(DataFrame.union, in_parallel(features.sparkSession, jobs))
-    write_parquet(headline_metrics(scores.selectExpr("*", "churn AS label"), ["fold"]), metrics_path)
+    predictions = scores.withColumnRenamed("churn", "label")
+    write_parquet(headline_metrics(predictions, ["fold"]), metrics_path)
     return scores

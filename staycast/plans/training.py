@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.concurrency import in_parallel
 from staycast.model import TreeModel
 from staycast.operators.boosting import (
     DEFAULT_PARAMS,
@@ -21,14 +22,12 @@ from staycast.operators.sampling import holdout_split
 from staycast.operators.scoring import with_probabilities, with_probability
 from staycast.plans.baseline import save_baseline
 from staycast.plans.preparation import read_features
-from staycast.session import in_parallel
-from staycast.sources import storage
-from staycast.sources.files import write_parquet
+from staycast.sources.files import require_apart, write_parquet
 from staycast.sources.models import load_model, save_model
 from staycast.sources.scratch import materialize
 
 IS_TRAIN, IS_VALIDATION = "split = 'train'", "split = 'validation'"
-ROW_IDENTITY = ("user_id AS user_id", "churn AS churn", "split")
+USER_AND_LABEL = ("User_id AS user_id", "Churn AS churn")
 
 WARM_START_PARAMS = BoostingParams(n_estimators=20)
 
@@ -73,12 +72,12 @@ def training_job(
     explanations = partial(write_explanations, validation, model, output_path)
     in_parallel(spark, [evaluate, record_baseline, explanations])
     save_model(spark, model, f"{output_path}/model")
-    return TrainingResult(model, scored.selectExpr(*ROW_IDENTITY, "prob"))
+    return TrainingResult(model, scored.selectExpr(*USER_AND_LABEL, "split", "prob"))
 
 
 def labelled(scored: DataFrame) -> DataFrame:
     """Scored feature rows in the form that the metrics take."""
-    return scored.selectExpr("split", "user_id AS user_id", "churn AS label", "prob")
+    return scored.selectExpr("split", "User_id AS user_id", "Churn AS label", "prob")
 
 
 def explain_rows(scored: DataFrame, model: TreeModel) -> DataFrame:
@@ -107,8 +106,7 @@ def warm_start(
     """
     spark = features.sparkSession
     if previous_path:
-        if storage.is_within(spark, previous_path, model_path):
-            raise ValueError("the extended model must not replace the previous one")
+        require_apart(spark, model_path, previous_path)
         previous = load_model(spark, previous_path, previous_name)
         rows = holdout_split(features, seed=params.seed)
         model = extend(rows.where(IS_TRAIN), previous, params)
@@ -118,4 +116,4 @@ def warm_start(
         scored = with_probability(rows, model, "prob_after")
         scored = scored.withColumn("prob_before", F.lit(None).cast("double"))
     save_model(spark, model, model_path)
-    return scored.selectExpr(*ROW_IDENTITY, "prob_before", "prob_after")
+    return scored.selectExpr(*USER_AND_LABEL, "split", "prob_before", "prob_after")

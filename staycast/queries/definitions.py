@@ -72,7 +72,7 @@ served AS (SELECT * FROM decoded WHERE error IS NULL)"""
 
 
 def _scoring(rows: str) -> str:
-    """``<rows>_scores`` under every model, ``<rows>_current``, and ``<rows>_values`` in long form."""
+    """``<rows>_scores`` under all models, ``<rows>_current``, and the long ``<rows>_values``."""
     return f"""
 {rows}_vectors AS MATERIALIZED (
     SELECT row_number() OVER () AS row_id, *, {VECTOR} AS features FROM {rows}),

@@ -126,7 +126,8 @@ grid AS (
     SELECT *, low + point * ((high - low) / 199) AS x
     FROM (SELECT *, unnest(range(200))::INT AS point FROM kernels)),
 curve AS (
-    SELECT call_type, point, x, avg(exp(-pow((x - duration) / h, 2) / 2)) / (h * sqrt(2 * pi())) AS y
+    SELECT call_type, point, x,
+        avg(exp(-pow((x - duration) / h, 2) / 2)) / (h * sqrt(2 * pi())) AS y
     FROM grid JOIN durations USING (call_type) GROUP BY call_type, point, x, h)
 SELECT call_type, point, x, if(y < 1e-12, 0, y) AS density FROM curve"""
 

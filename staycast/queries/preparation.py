@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staycast.functions.encoding import IS_ACTIVE, feature_vector
 from staycast.operators import features, sampling
+from staycast.operators.joins import spread
 from staycast.plans.experiment import set_test_rows_aside
 from staycast.plans.preparation import features_job, preprocess_job
 from staycast.plans.wide_tables import one_hot_job, wide_usage_job
@@ -117,7 +118,7 @@ PREPROCESS_SUBSCRIBERS_SQL = f"WITH {sql.PREPROCESSED} SELECT * FROM preprocesse
 def one_hot_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's indicators for the listed area codes and states."""
     codes = Dataset(spark, data_dir).table("subscribers", ["user_id", "area_code", "state"])
-    return features.one_hot(codes)
+    return features.one_hot(codes).drop("area_code", "state")
 
 
 ONE_HOT_FIXED_SQL = f"SELECT user_id, {sql.INDICATOR_COLUMNS} FROM subscribers"
@@ -157,8 +158,10 @@ SELECT {_FEATURE_COLUMNS}, churn AS Churn, user_id AS User_id FROM preprocessed"
 def one_hot_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store indicators for every area code and state that occurs, and return them as arrays."""
     subscribers = Dataset(spark, data_dir).table("subscribers")
-    encoded = one_hot_job(subscribers, scratch_folder(spark, "one-hot"))
-    return encoded.selectExpr("user_id", "area_code AS area_indicators", "state AS state_indicators")
+    encoded = one_hot_job(spread(subscribers), scratch_folder(spark, "one-hot"))
+    return encoded.selectExpr(
+        "user_id", "area_code AS area_indicators", "state AS state_indicators"
+    )
 
 
 ONE_HOT_LEARNED_SQL = """
@@ -204,7 +207,7 @@ def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numeric features of exactly 1,000 random subscriber rows, or of all if there are fewer."""
+    """The numeric features of exactly 1,000 random subscriber rows, or all if there are fewer."""
     data = Dataset(spark, data_dir)
-    rows = sampling.sample_preprocessed(data.table("subscribers"), data.table("calls", USAGE_INPUTS))
+    rows = sampling.sample_preprocessed(data.table("subscribers"), data.table("calls"))
     return rows.select("user_id", *(name.lower() for name in NUMERIC_FEATURES))

@@ -64,7 +64,8 @@ answers AS (
         max(prob) FILTER (model_name = 'candidate') AS b
     FROM served_scores GROUP BY ALL)
 SELECT endpoint_id, count(*) AS n_requests, count(*) FILTER (a > 0.5) AS n_current,
-    count(*) FILTER (b > 0.5) AS n_candidate, count(*) FILTER ((a > 0.5) != (b > 0.5)) AS n_disagree,
+    count(*) FILTER (b > 0.5) AS n_candidate,
+    count(*) FILTER ((a > 0.5) != (b > 0.5)) AS n_disagree,
     avg(abs(a - b)) AS mean_gap, max(abs(a - b)) AS max_gap
 FROM answers GROUP BY endpoint_id"""
 

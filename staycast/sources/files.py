@@ -67,6 +67,13 @@ def require_complete(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"{path} is missing or was not written to the end")
 
 
+def require_apart(spark: SparkSession, output_path: str, *input_paths: str) -> None:
+    """Refuse an output that would take the place of one of the job's own inputs."""
+    for path in input_paths:
+        if storage.is_within(spark, path, output_path):
+            raise ValueError(f"the output {output_path} must not replace the input {path}")
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[str, str]
 ) -> DataFrame:

@@ -85,4 +85,4 @@ class KeyedTable:
         markers = storage.glob(self.spark, f"{self.path}/{kind}-*/{storage.SUCCESS_MARKER}")
         folders = (marker.rsplit("/", 1)[0] for marker in markers)
         numbered = ((int(folder.rsplit("-", 2)[1]), folder) for folder in folders)
-        return {version: folder for version, folder in numbered if as_of is None or version <= as_of}
+        return {at: folder for at, folder in numbered if as_of is None or at <= as_of}

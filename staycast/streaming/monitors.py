@@ -4,7 +4,11 @@ No job sets a watermark, so a request counts however late it comes. Each job's t
 while it runs.
 """
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +22,14 @@ from staycast.plans.baseline import load_baseline
 from staycast.schema import NUMERIC_FEATURES
 from staycast.sources.keyed import KeyedTable
 from staycast.sources.models import load_model
-from staycast.streaming.runtime import BEFORE_STREAM, CATCH_UP, Pace, read_stream, upsert_into
+from staycast.streaming.runtime import (
+    BEFORE_STREAM,
+    CATCH_UP,
+    Pace,
+    read_stream,
+    state_on_disk,
+    upsert_into,
+)
 
 
 def distributions_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -39,7 +50,8 @@ def start_distributions(
     """Count the served feature values and scores in the bins of the training baseline."""
     model, baseline = load_model(spark, model_path, model_name), load_baseline(spark, baseline_path)
     table = distributions_table(spark, output_path)
-    table.upsert(baseline.to_table(spark).selectExpr("*", "0L AS n_requests"), BEFORE_STREAM)
+    if not table.versions():
+        table.upsert(baseline.to_table(spark).selectExpr("*", "0L AS n_requests"), BEFORE_STREAM)
     features = valid_features(read_stream(spark, requests_path, "score_requests", pace), [])
     counts = histograms(with_probability(features, model, SCORE), baseline.edges, [])
     return upsert_into(table, counts.selectExpr("*", "posexplode(counts) (bin, n_requests)"), pace)
@@ -92,14 +104,12 @@ def start_hourly_traffic(
 ) -> StreamingQuery:
     """Track each endpoint's requests, rejects and scores per UTC hour, without redeliveries.
 
-    A redelivery may come at any time, so every request id stays in the state store, and nothing
-    else of the request. Use the RocksDB store, as the command line does.
+    A redelivery may come at any time, so every request id stays in the state store, on disk.
     """
     model = load_model(spark, model_path, model_name)
+    answers = answer(read_stream(spark, requests_path, "score_requests", pace), model)
     figures = (
-        answer(read_stream(spark, requests_path, "score_requests", pace), model)
-        .select("request_id", "endpoint_id", "received_at", "churn_prob")
-        .dropDuplicates(["request_id"])
+        _first_deliveries(answers.select("request_id", "endpoint_id", "received_at", "churn_prob"))
         .groupBy("endpoint_id", F.expr(f"{utc_hour('received_at')} AS hour_start"))
         .agg(
             *named(
@@ -110,4 +120,20 @@ def start_hourly_traffic(
             )
         )
     )
-    return upsert_into(hourly_traffic_table(spark, output_path), figures, pace)
+    with state_on_disk(spark):
+        return upsert_into(hourly_traffic_table(spark, output_path), figures, pace)
+
+
+def _first_deliveries(requests: DataFrame) -> DataFrame:
+    """Each ``request_id`` once.
+
+    On a stream, ``dropDuplicates`` shuffles every copy, so a flood of one request would land on one
+    task. Copies that share an Arrow batch are therefore dropped beforehand.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["request_id"]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return requests.mapInArrow(drop_nearby_copies, requests.schema).dropDuplicates(["request_id"])

@@ -1,7 +1,8 @@
 """What the streaming jobs share: file sources, pacing, and the upsert sink."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,29 @@ CATCH_UP = Pace()
 # The version of what a table holds before its stream starts. Batches follow from 1.
 BEFORE_STREAM = 0
 
+_ROCKSDB_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, unless the session has chosen a store.
+
+    State with a row per user or per request would outgrow the executors' heaps.
+    """
+    unset = [key for key in _ROCKSDB_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _ROCKSDB_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
 
 def read_stream(spark: SparkSession, path: str, table: str, pace: Pace) -> DataFrame:
     """The Parquet files at ``path`` as a stream, with the declared schema of ``table``."""
@@ -38,7 +62,8 @@ def read_stream(spark: SparkSession, path: str, table: str, pace: Pace) -> DataF
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
     reader = spark.readStream.schema(ddl(TABLES[table]))
     # By default the source ignores files much older than the newest one it has seen.
-    return reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d").parquet(path)
+    reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=pace.files_per_batch)
+    return reader.parquet(path)
 
 
 def paced(rows: DataFrame, output_path: str, pace: Pace) -> DataStreamWriter:

@@ -17,7 +17,14 @@ from staycast.schema import TABLES
 from staycast.sources.files import read_parquet, small_table
 from staycast.sources.keyed import KeyedTable
 from staycast.sources.models import load_model
-from staycast.streaming.runtime import BEFORE_STREAM, CATCH_UP, Pace, read_stream, upsert_into
+from staycast.streaming.runtime import (
+    BEFORE_STREAM,
+    CATCH_UP,
+    Pace,
+    read_stream,
+    state_on_disk,
+    upsert_into,
+)
 
 
 def start_usage(
@@ -25,7 +32,8 @@ def start_usage(
 ) -> StreamingQuery:
     """Keep each caller's minutes and calls per type, readable through ``usage_table``."""
     totals = usage_by_type(read_stream(spark, calls_path, "calls", pace))
-    return upsert_into(usage_table(spark, output_path), totals, pace)
+    with state_on_disk(spark):
+        return upsert_into(usage_table(spark, output_path), totals, pace)
 
 
 def start_rescoring(
@@ -45,7 +53,8 @@ def start_rescoring(
     book = ScoreBook(output_path, subscribers, load_model(spark, model_path, model_name))
     book.open(small_table(spark, [], book.usage.columns), BEFORE_STREAM)
     totals = usage_by_type(read_stream(spark, calls_path, "calls", pace).where(IS_COUNTED_CALL))
-    return upsert_into(book.usage, totals, pace, then=book.rescore)
+    with state_on_disk(spark):
+        return upsert_into(book.usage, totals, pace, then=book.rescore)
 
 
 def daily_usage_table(spark: SparkSession, path: str) -> KeyedTable:

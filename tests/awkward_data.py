@@ -89,7 +89,8 @@ def _calls(rng: random.Random) -> list[tuple]:
     rows = []
     for _ in range(700):
         kind = rng.choice(CALL_TYPES)
-        usual = {"Night": rng.choice([2.0] * 9 + [3.0]), "Intl": 1.5}.get(kind, rng.randrange(40) / 4)
+        barely_varying = {"Night": rng.choice([2.0] * 9 + [3.0]), "Intl": 1.5}
+        usual = barely_varying.get(kind, rng.randrange(40) / 4)
         odd = rng.choice(ODD_DURATIONS[:4] if kind in ("Night", "Intl") else ODD_DURATIONS)
         started = START + timedelta(minutes=rng.randrange(12 * 24 * 60))
         rows.append(

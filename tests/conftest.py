@@ -3,9 +3,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from staycast.operators import ordered
 from staycast.queries.dataset import Dataset
 from tests import awkward_data
+from tests.helpers import cut_small_groups
 
 
 @pytest.fixture(scope="session")
@@ -44,11 +44,18 @@ def awkward(spark, tmp_path_factory) -> Dataset:
     return Dataset(spark, str(folder))
 
 
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> Dataset:
+    """Saved models, and no other rows at all."""
+    folder, tables = tmp_path_factory.mktemp("empty"), awkward_data.build_tables()
+    models = {"model_nodes": tables["model_nodes"]}
+    awkward_data.write_tables(folder, {name: [] for name in tables} | models)
+    return Dataset(spark, str(folder))
+
+
 @pytest.fixture
 def tiny_slices(monkeypatch):
-    """Cut even small groups into slices, as happens to large ones."""
-    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 2)
-    monkeypatch.setattr(ordered, "MIN_CUTS_PER_GROUP", 2)
+    cut_small_groups(monkeypatch)
 
 
 @pytest.fixture

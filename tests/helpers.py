@@ -6,8 +6,10 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from staycast.operators import ordered
 from staycast.schema import TABLES
 from staycast.sources.files import small_table
 
@@ -62,6 +64,12 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         assert_rows(result, expected.fetchall())
 
 
+def cut_small_groups(patch: pytest.MonkeyPatch) -> None:
+    """Have even small groups cut into slices, as happens to large ones."""
+    patch.setattr(ordered, "ROWS_PER_SLICE", 2)
+    patch.setattr(ordered, "MIN_CUTS_PER_GROUP", 2)
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run the frame, and return the physical plan that adaptive execution settled on."""
     frame.collect()

@@ -102,11 +102,12 @@ def test_top_features(awkward, values, truth):
 def test_reason_codes(awkward, values, truth):
     model, expected = awkward.model(), []
     for row, (_, shap) in zip(values.to_dict("records"), truth.iterrows()):
+        if row["Churn"] == 1:
+            continue
         reasons = shap[shap > 1e-9].sort_values(ascending=False, kind="stable").head(3)
         prob = brute_force.probability(model, row)
         for position, (feature, push) in enumerate(reasons.items(), 1):
-            if row["Churn"] == 0:
-                expected.append((row["User_id"], prob, position, feature, float(row[feature]), push))
+            expected.append((row["User_id"], prob, position, feature, float(row[feature]), push))
     assert_rows(explanation.reason_codes(awkward.spark, awkward.folder), expected)
 
 

@@ -6,6 +6,7 @@ from staycast.schema import FEATURE_FILE, FEATURES
 from tests.helpers import assert_rows, rows_of, table
 
 CALLS = "user_id bigint, call_type string, duration double"
+CODES = "id int, state string, area_code int"
 
 
 def test_feature_layout():
@@ -26,7 +27,9 @@ def test_usage_counts_only_finite_calls_of_listed_types(spark):
         (9, "Day", 1.0),
         (None, "Day", 1.0),
     ]
-    result = features.preprocess(table(spark, "subscribers", subscribers), table(spark, CALLS, calls))
+    result = features.preprocess(
+        table(spark, "subscribers", subscribers), table(spark, CALLS, calls)
+    )
     assert_rows(
         result.select("user_id", "day_mins", "day_calls"),
         [(0, 0.0, 0), (1, 1.5, 1), (1, 1.5, 1), (2, 0.0, 0), (3, -2.0, 1)],
@@ -37,14 +40,14 @@ def test_usage_counts_only_finite_calls_of_listed_types(spark):
 
 def test_one_hot_takes_other_codes_and_separators(spark):
     rows = table(spark, "plan string", [("it's",), ("b",), ("B",), (None,)])
-    encoded = features.one_hot(rows, {"plan": ["it's", "b"]}, separator="_")
+    encoded = features.one_hot(rows, {"plan": ["it's", "b"]}, separator="_").drop("plan")
     assert encoded.columns == ["plan_it's", "plan_b"]
     assert_rows(encoded, [(1, 0), (0, 1), (0, 0), (0, 0)])
 
 
 def test_learned_indicators_are_stored_with_a_legend(spark, tmp_path):
     rows = [(1, "ca", 1000), (2, "CA", 99), (3, None, None)]
-    wide_tables.one_hot_job(table(spark, "id int, state string, area_code int", rows), str(tmp_path))
+    wide_tables.one_hot_job(table(spark, CODES, rows), str(tmp_path))
     stored = spark.read.parquet(f"{tmp_path}/table")
     assert stored.columns == ["id", "state_1", "state_2", "area_code_1", "area_code_2"]
     assert_rows(stored, [(1, 0, 1, 0, 1), (2, 1, 0, 1, 0), (3, 0, 0, 0, 0)])
@@ -55,7 +58,7 @@ def test_learned_indicators_are_stored_with_a_legend(spark, tmp_path):
 
 
 def test_an_empty_vocabulary_gives_empty_arrays(spark, tmp_path):
-    rows = table(spark, "id int, state string, area_code int", [(1, None, 5)])
+    rows = table(spark, CODES, [(1, None, 5)])
     assert_rows(wide_tables.one_hot_job(rows, str(tmp_path)), [(1, [], [1])])
 
 

@@ -5,11 +5,14 @@ from datetime import date
 import pytest
 
 from staycast import cli
-from staycast.plans import batch_scoring, chains, incremental, reports
+from staycast.plans import batch_scoring, chains, incremental, release, reports
 from staycast.plans.chains import Stage, run_stages
+from staycast.plans.preparation import preprocess_job
 from staycast.queries.scoring import SCORE_ACTIVE_SQL
+from staycast.sources.files import write_parquet
 from staycast.sources.keyed import KeyedTable
 from staycast.sources.models import load_model
+from tests.awkward_data import START, write_file
 from tests.helpers import assert_matches_sql, assert_rows, rows_of
 
 
@@ -64,13 +67,20 @@ def test_the_scoring_chain_never_builds_on_half_written_output(spark, awkward, t
     assert {part.suffixes[-2] for part in tmp_path.glob("preprocessed/part-*")} == {".gz"}
 
 
-def test_deliveries_are_applied_once_even_across_a_crash(spark, awkward, tmp_path, monkeypatch):
+def test_a_job_refuses_to_write_over_its_input(spark, awkward, tmp_path):
+    stored = write_parquet(awkward.table("subscribers"), str(tmp_path))
+    with pytest.raises(ValueError, match="must not replace"):
+        preprocess_job(spark, str(tmp_path), awkward.path("calls"), f"{tmp_path}/")
+    assert stored.count() == 168
+
+
+def test_deliveries_count_once_despite_crashes_and_gaps(spark, awkward, tmp_path, monkeypatch):
     paths = awkward.path("subscribers"), awkward.path("calls"), awkward.path("model_nodes")
 
     def merge(day: int):
         return incremental.delivery_job(spark, *paths, str(tmp_path), "current", date(2025, 3, day))
 
-    merge(9)
+    merge(4)
     plain_upsert = KeyedTable.upsert
 
     def crash_before_scores(table, rows, version):
@@ -80,7 +90,7 @@ def test_deliveries_are_applied_once_even_across_a_crash(spark, awkward, tmp_pat
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(KeyedTable, "upsert", crash_before_scores)
-        merge(10)
+        merge(8)
     merge(12)
     effect = rows_of(merge(20))
     assert_rows(merge(20), effect)
@@ -109,12 +119,23 @@ def test_workflows_without_a_success_are_reported(spark, awkward, tmp_path, capl
     assert f"{reported.count()} workflows have no successful run" in caplog.text
 
 
-@pytest.fixture
-def run_command(spark, monkeypatch):
-    monkeypatch.setattr(cli, "get_session", lambda name: spark)
+def test_only_a_newest_model_that_clears_the_bars_is_released(spark, awkward, tmp_path):
+    perfect, weak = "run-34", "run-35"
+    runs = [(perfect, "good"), (perfect, "got worse"), (weak, "got worse")]
+    rows = [(run, workflow, "Succeeded", START, START, f"of {run}", None) for run, workflow in runs]
+    write_file(tmp_path / "runs.parquet", "training_runs", rows)
+    paths = f"{tmp_path}/runs.parquet", awkward.path("run_predictions")
+    assert release.approve_release(spark, *paths, "good") == f"of {perfect}"
+    for workflow, reason in [("got worse", "too weak"), ("unknown", "no successful run")]:
+        with pytest.raises(release.ReleaseRefused, match=reason):
+            release.approve_release(spark, *paths, workflow)
 
+
+@pytest.fixture
+def run_command(spark):
     def run(command: str, **options) -> None:
-        cli.main([command, *(f"--{key.replace('_', '-')}={value}" for key, value in options.items())])
+        flags = [f"--{key.replace('_', '-')}={value}" for key, value in options.items()]
+        cli.main([command, *flags])
 
     return run
 

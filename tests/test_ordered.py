@@ -29,7 +29,8 @@ def teams(rows):
 @pytest.mark.parametrize("max_cuts", [0, 7, 10_000])
 def test_running_sums(spark, rows, tiny_slices, monkeypatch, max_cuts):
     monkeypatch.setattr(ordered, "MAX_CUTS", max_cuts)
-    result = ordered.running_sums(table(spark, COLUMNS, rows), ["team"], "step", {"so_far": "amount"})
+    frame = table(spark, COLUMNS, rows)
+    result = ordered.running_sums(frame, ["team"], "step", {"so_far": "amount"})
     expected = [
         (*row, sum(r[2] for r in team[: at + 1]), sum(r[2] for r in team))
         for team in teams(rows)
@@ -39,7 +40,8 @@ def test_running_sums(spark, rows, tiny_slices, monkeypatch, max_cuts):
 
 
 def test_earlier_maxima(spark, rows, tiny_slices):
-    result = ordered.earlier_maxima(table(spark, COLUMNS, rows), ["team"], "step", {"best": "amount"})
+    frame = table(spark, COLUMNS, rows)
+    result = ordered.earlier_maxima(frame, ["team"], "step", {"best": "amount"})
     expected = [
         (*row, max((r[2] for r in team[:at]), default=None))
         for team in teams(rows)
@@ -50,7 +52,8 @@ def test_earlier_maxima(spark, rows, tiny_slices):
 
 def test_positions_without_groups_in_a_composite_order(spark, tiny_slices):
     words = [(n % 3, f'w"{n}\\é') for n in range(50)]
-    result = ordered.with_position(table(spark, "n int, word string", words), [], "struct(-n, word)")
+    frame = table(spark, "n int, word string", words)
+    result = ordered.with_position(frame, [], "struct(-n, word)")
     ranked = sorted(words, key=lambda row: (-row[0], row[1]))
     assert_rows(result, [(*row, at, 50) for at, row in enumerate(ranked, 1)])
 
@@ -69,6 +72,7 @@ def test_a_hot_group_of_crowded_values_is_cut_and_small_groups_are_not(spark):
     rows = spark.range(3_000_000).selectExpr(
         "if(id % 3 = 0, -1, id % 1000) AS team", "0.5D + id * 1e-15D AS score"
     )
-    sizes = rows_of(ordered.Cuts(rows, ["team"], "score").slices().groupBy("team", "_slice").count())
+    sliced = ordered.Cuts(rows, ["team"], "score").slices()
+    sizes = rows_of(sliced.groupBy("team", "_slice").count())
     assert max(size for _, _, size in sizes) < 8 * ordered.ROWS_PER_SLICE
     assert {team for team, part, _ in sizes if part is not None} == {-1}

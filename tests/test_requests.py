@@ -61,7 +61,7 @@ def test_every_kind_of_value_in_every_kind_of_key(spark):
 
 
 def test_nothing_but_white_space_may_surround_the_object(spark):
-    endings = [" \r\n\t", "x", "]", "}", ",", ",1", VALID, f",{VALID}", ',{"State":0}]', "/**/", "\0"]
+    endings = [" \r\n\t", *"x]},", ",1", VALID, f",{VALID}", ',{"State":0}]', "/**/", "\0"]
     bodies = [VALID + ending for ending in endings] + [start + VALID for start in " [\ufeff\f"]
     assert_decoded_strictly(spark, [*bodies, None, "", " ", "null", "1", '"{}"', f"[{VALID}]"])
 
@@ -70,7 +70,8 @@ def test_every_cut_off_or_damaged_copy_of_a_request(spark):
     cut_off = [VALID[:at] for at in range(len(VALID))]
     damaged = [VALID[:at] + VALID[at + 1 :] for at in range(len(VALID))]
     escaped_key = VALID.replace("State", "\\u0053tate")
-    assert_decoded_strictly(spark, [*cut_off, *damaged, escaped_key, request_body(Note="x" * 10**6)])
+    very_long = request_body(Note="x" * 10**6)
+    assert_decoded_strictly(spark, [*cut_off, *damaged, escaped_key, very_long])
 
 
 JSON_VALUES = st.recursive(
@@ -78,7 +79,8 @@ JSON_VALUES = st.recursive(
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(), inner, max_size=3),
     max_leaves=4,
 )
-CHANGES = st.dictionaries(st.sampled_from([*REQUEST_KEYS, "state", "Note"]), JSON_VALUES, max_size=2)
+KEYS = st.sampled_from([*REQUEST_KEYS, "state", "Note"])
+CHANGES = st.dictionaries(KEYS, JSON_VALUES, max_size=2)
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)

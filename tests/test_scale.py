@@ -22,7 +22,8 @@ def test_a_hot_subscriber_is_split_across_tasks_in_the_usage_join(spark, configu
     )
     subscribers = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) user_id", "hash(id) AS tag")
     calls = spark.range(60_000).selectExpr("id AS user_id", "'Day' AS call_type", "1D AS duration")
-    assert "skew=true" in final_plan(features.attach_usage(subscribers, features.counted_usage(calls)))
+    joined = features.attach_usage(subscribers, features.counted_usage(calls))
+    assert "skew=true" in final_plan(joined)
 
 
 def test_usage_takes_one_shuffle_after_a_partial_aggregate(small):

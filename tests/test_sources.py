@@ -9,7 +9,9 @@ from staycast.sources.keyed import KeyedTable
 from tests.helpers import assert_rows, table
 
 PAIRS = {"key": "string", "amount": "double"}
-STUMP = TreeModel({0: Split("b", 0.1 + 0.2, Leaf(-1 / 3, 3), Leaf(2.0, 1), 4)}, ("a", "b"), {"lr": 1})
+STUMP = TreeModel(
+    {0: Split("b", 0.1 + 0.2, Leaf(-1 / 3, 3), Leaf(2.0, 1), 4)}, ("a", "b"), {"lr": 1}
+)
 
 
 def pairs(spark, *rows):

@@ -1,21 +1,31 @@
 """Every query that has an SQL definition returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from staycast.queries.catalog import all_queries, sql_definition
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, cut_small_groups
+
+DEFINED = {name: query for name, query in all_queries().items() if sql_definition(query)}
+
 
-each_defined_query = pytest.mark.parametrize(
-    "query",
-    [pytest.param(query, id=name) for name, query in all_queries().items() if sql_definition(query)],
-)
+@pytest.fixture(scope="module", params=["small", "awkward", "empty"])
+def comparisons(request):
+    """The outcome of each selected comparison on one set of tables. They run side by side."""
+    data = request.getfixturevalue(request.param)
+    cases = [it.callspec.params for it in request.session.items if it.module is request.module]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
+    def compare(query) -> None:
+        assert_matches_sql(query(data.spark, data.folder), sql_definition(query), data.folder)
 
-@each_defined_query
-def test_on_generated_tables(query, small):
-    assert_matches_sql(query(small.spark, small.folder), sql_definition(query), small.folder)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        if request.param == "awkward":
+            cut_small_groups(patch)
+        return {name: pool.submit(compare, DEFINED[name]) for name in names}
 
 
-@each_defined_query
-def test_on_awkward_tables(query, awkward, tiny_slices):
-    assert_matches_sql(query(awkward.spark, awkward.folder), sql_definition(query), awkward.folder)
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()

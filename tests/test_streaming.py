@@ -89,7 +89,8 @@ def test_a_crash_and_restart_neither_lose_nor_double(spark, awkward, baseline_pa
     deliver(inbox, streamed, 2)
     os.utime(inbox / "2.parquet", (10**9, 10**9))
     catch_up()
-    assert_matches_sql(read(spark, str(output)), sql_definition(all_queries()[name]), awkward.folder)
+    batch_result = sql_definition(all_queries()[name])
+    assert_matches_sql(read(spark, str(output)), batch_result, awkward.folder)
 
 
 def test_rejects_are_kept_with_their_body_and_reason(spark, awkward, tmp_path):

@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
+from staycast.concurrency import in_parallel
 from staycast.operators import boosting
 from staycast.operators.boosting import BoostingParams
 from staycast.plans import experiment, selection, training
 from staycast.plans.preparation import read_features
 from staycast.queries import training as queries
 from staycast.schema import FEATURES
-from staycast.session import in_parallel
 from staycast.sources.files import write_csv
 from staycast.sources.models import load_model, models_from_nodes, save_model
 from tests import brute_force
@@ -180,7 +180,8 @@ def test_the_training_job_stores_what_it_reports(spark, medium, tmp_path):
     assert result.model.trees[0].cover == result.scores.count() - validation.count()
     assert_rows(stored("validation").drop("split"), validation.drop("split"))
     assert_rows(stored("metrics").select(SIX_METRICS), [six_metrics(validation.toPandas())])
-    assert_rows(stored("contributions").select("user_id", "churn", "prob"), validation.drop("split"))
+    explained = stored("contributions").select("user_id", "churn", "prob")
+    assert_rows(explained, validation.drop("split"))
     assert stored("importance").count() == 66
     totals = stored("baseline").groupBy("feature").sum("n_rows").drop("feature")
     assert rows_of(totals) == [(result.scores.count(),)] * 67
@@ -202,7 +203,7 @@ def test_the_experiments_reports_agree_with_its_test_rows(spark, medium, tmp_pat
     for _, actual, predicted, n_rows in rows_of(stored("confusion_matrix")):
         assert n_rows == ((test["churn"] == actual) & ((test["prob"] > 0.5) == predicted)).sum()
     points = test["prob"].nunique() + 1
-    sizes = {"learning_curve": 3, "classification_report": 5, "roc_curve": points, "pr_curve": points}
+    sizes = dict(learning_curve=3, classification_report=5, roc_curve=points, pr_curve=points)
     assert {name: stored(name).count() for name in sizes} == sizes
 
 
