@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from staycast.model import Leaf, Node, Split, TreeModel, walk
 
+# Rows times leaves times features in one step, which bounds the memory that a large tree takes.
+_CELLS_AT_ONCE = 1_000_000
+
 
 def shapley_values(vector: Column, model: TreeModel) -> Column:
     """From an ``array<double>`` in the model's feature order, the contributions in that order."""
@@ -28,13 +31,15 @@ def shapley_values(vector: Column, model: TreeModel) -> Column:
 
     # The functions are local so that they travel with the task: executors need not have this
     # package installed.
-    def explain_tree(agrees: np.ndarray, tree: dict) -> np.ndarray:
+    def explain_tree(values: np.ndarray, tree: dict) -> np.ndarray:
+        agrees = (tree["low"] < values[:, None]) & (values[:, None] <= tree["high"])
         gain = agrees - tree["share"]
         integral = np.zeros_like(gain)
         for t, weight in tree["quadrature"]:
             factors = tree["share"] + t * gain
             integral += weight * factors.prod(axis=2, keepdims=True) / factors
-        return np.add.accumulate(tree["value"] * gain * integral, axis=1)[:, -1]
+        # Leaf by leaf, so that a row's sum does not depend on the shape of its batch.
+        return sum((tree["value"] * gain * integral).swapaxes(0, 1))
 
     @F.arrow_udf("array<double>")
     def explain(vectors: pa.Array) -> pa.Array:
@@ -48,9 +53,10 @@ def shapley_values(vector: Column, model: TreeModel) -> Column:
                 kind = 2 * kind + (columns[slot] <= threshold)
                 if at % 24 == 0 or at == len(tree["splits"]):
                     _, examples, kind = np.unique(kind, return_index=True, return_inverse=True)
-            values = columns[np.ix_(tree["slots"], examples)].T[:, None, :]
-            agrees = (tree["low"] < values) & (values <= tree["high"])
-            for slot, by_kind in zip(tree["slots"], explain_tree(agrees, tree).T):
+            values = columns[np.ix_(tree["slots"], examples)].T
+            chunks = np.array_split(values, 1 + len(values) * tree["share"].size // _CELLS_AT_ONCE)
+            explained = np.concatenate([explain_tree(chunk, tree) for chunk in chunks])
+            for slot, by_kind in zip(tree["slots"], explained.T):
                 result[slot] += by_kind[kind]
         offsets = np.arange(0, result.size + 1, width, dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, result.T.ravel())

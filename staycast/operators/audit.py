@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.encoding import FINITE_DURATION, is_finite, is_listed
 from staycast.functions.sql import named
-from staycast.operators.features import FLAG_COLUMNS
-from staycast.schema import AREA_CODES, CALL_TYPES, COUNTERS, STATES
+from staycast.schema import AREA_CODES, CALL_TYPES, COUNTERS, FLAG_COLUMNS, STATES
 from staycast.sources.scratch import materialize
 
 # What a sound subscriber row looks like, keyed by the name of the check that it would fail.

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from staycast.functions.encoding import FINITE_DURATION, IS_ACTIVE, IS_COUNTED_CALL, yes_flag
 from staycast.functions.sql import literal, literals, named, quote
 from staycast.operators.joins import lookup
-from staycast.schema import CALL_TYPES, CATEGORIES, COUNTERS, FEATURES, FLAGS, USAGE
+from staycast.schema import CALL_TYPES, CATEGORIES, COUNTERS, FEATURES, FLAG_COLUMNS, USAGE_COLUMNS
 
-FLAG_COLUMNS = (*(name.lower() for name in FLAGS), "churn")
 ACCOUNT_NUMBERS = ("area_code", *(name.lower() for name in COUNTERS))
-USAGE_COLUMNS = tuple(name.lower() for name in USAGE)
 
 
 def active(subscribers: DataFrame) -> DataFrame:
@@ -61,7 +59,7 @@ def attach_usage(subscribers: DataFrame, usage: DataFrame, how: str = "left") ->
 
 def clean(joined: DataFrame) -> DataFrame:
     """Encode the flags and zero the missing numbers of subscribers that have usage attached."""
-    return fill_missing(encode_flags(joined), ACCOUNT_NUMBERS + USAGE_COLUMNS)
+    return fill_missing(encode_flags(joined), [*ACCOUNT_NUMBERS, *USAGE_COLUMNS])
 
 
 def preprocess(subscribers: DataFrame, calls: DataFrame) -> DataFrame:

@@ -5,37 +5,32 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.functions.sql import ddl
 from staycast.model import TreeModel
-from staycast.operators.features import (
-    USAGE_COLUMNS,
-    active,
-    attach_usage,
-    clean,
-    counted_usage,
-    encode_features,
-)
+from staycast.operators.features import active, attach_usage, clean, counted_usage, encode_features
 from staycast.operators.joins import lookup
 from staycast.operators.scoring import with_probability
-from staycast.schema import FEATURE_FILE, TABLES, USAGE, USAGE_INPUTS
+from staycast.schema import TABLES, USAGE_COLUMNS, USAGE_INPUTS
 from staycast.sources.files import read_parquet
 from staycast.sources.keyed import KeyedTable
 from staycast.sources.models import load_model
 
+_ACCOUNT = {name: kind for name, kind in TABLES["subscribers"].items() if name != "user_id"}
 _BEFORE_ANY_DELIVERY = date(1970, 1, 1)
 
 
 def usage_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each caller's minutes and calls per type, as stored under ``path``."""
-    columns = {"user_id": "bigint"} | {name.lower(): FEATURE_FILE[name] for name in USAGE}
-    return KeyedTable(spark, f"{path}/usage", columns, ["user_id"])
+    return KeyedTable(spark, f"{path}/usage", {"user_id": "bigint"} | USAGE_COLUMNS, ["user_id"])
 
 
 def score_table(spark: SparkSession, path: str) -> KeyedTable:
     """One score per active subscriber row, as stored under ``path``.
 
-    ``account`` is a digest of the subscriber row. It tells apart the differing rows of one user.
+    ``account`` is the rest of the subscriber row. It tells apart the differing rows of one user.
     """
-    columns = {"user_id": "bigint", "account": "binary", "n_calls": "bigint", "prob": "double"}
+    account = f"struct<{ddl(_ACCOUNT)}>"
+    columns = {"user_id": "bigint", "account": account, "n_calls": "bigint", "prob": "double"}
     return KeyedTable(spark, f"{path}/scores", columns, ["user_id"])
 
 
@@ -49,8 +44,7 @@ class ScoreBook:
     def __init__(self, path: str, subscribers: DataFrame, model: TreeModel) -> None:
         self.usage = usage_table(subscribers.sparkSession, path)
         self.scores = score_table(subscribers.sparkSession, path)
-        digest = f"unhex(md5(to_json(struct({', '.join(TABLES['subscribers'])}))))"
-        self._subscribers = active(subscribers).withColumn("account", F.expr(digest))
+        self._subscribers = active(subscribers).withColumn("account", F.struct(*_ACCOUNT))
         self._model = model
 
     def open(self, usage: DataFrame, version: int) -> None:
@@ -119,7 +113,7 @@ def delivery_job(
     delivery's effect on every active subscriber row.
     """
     subscribers = read_parquet(spark, subscribers_path, TABLES["subscribers"])
-    calls = read_parquet(spark, calls_path, [*USAGE_INPUTS, "load_date"])
+    calls = read_parquet(spark, calls_path, USAGE_INPUTS | {"load_date": "date"})
     book = ScoreBook(output_path, subscribers, load_model(spark, model_path, model_name))
     day = day or calls.agg(F.max("load_date")).first()[0] or _BEFORE_ANY_DELIVERY
     book.open(counted_usage(calls.where(F.col("load_date") < day)), day.toordinal() - 1)

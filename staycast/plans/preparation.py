@@ -2,14 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycast.operators.features import (
-    ACCOUNT_NUMBERS,
-    FLAG_COLUMNS,
-    USAGE_COLUMNS,
-    feature_table,
-    preprocess,
-)
-from staycast.schema import FEATURE_FILE, TABLES, USAGE_INPUTS
+from staycast.operators.features import feature_table, preprocess
+from staycast.schema import FEATURE_FILE, PREPROCESSED, TABLES, USAGE_INPUTS
 from staycast.sources.files import (
     read_csv,
     read_parquet,
@@ -34,8 +28,7 @@ def features_job(spark: SparkSession, preprocessed_path: str, features_path: str
     """Encode the preprocessed table, store it as the feature CSV, and return that table."""
     require_apart(spark, features_path, preprocessed_path)
     require_complete(spark, preprocessed_path)
-    needed = ("user_id", "state", *FLAG_COLUMNS, *ACCOUNT_NUMBERS, *USAGE_COLUMNS)
-    write_csv(feature_table(read_parquet(spark, preprocessed_path, needed)), features_path)
+    write_csv(feature_table(read_parquet(spark, preprocessed_path, PREPROCESSED)), features_path)
     return read_features(spark, features_path)
 
 

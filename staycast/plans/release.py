@@ -26,7 +26,7 @@ def approve_release(
     newest = latest_successful(own).first()
     if newest is None:
         raise ReleaseRefused(f"workflow {workflow_id!r} has no successful run that stored a model")
-    predictions = read_parquet(spark, predictions_path, ["run_id", "label", "prob"])
+    predictions = read_parquet(spark, predictions_path, TABLES["run_predictions"])
     verdict = binary_metrics(predictions.where(F.col("run_id") == newest.run_id), []).first()
     figures = ", ".join(f"{m} {verdict[m]:.3f} (bar {bar})" for m, bar in RELEASE_BARS.items())
     if not verdict.passed:

@@ -51,7 +51,7 @@ def _store_wide(rows: DataFrame, sizes: Mapping[str, int], output_path: str) ->
     for name, kind in rows.dtypes:
         if name in sizes and sizes[name] <= MAX_COLUMNS_PER_MEASURE:
             parts = [quote(f"{name}_{at + 1}") for at in range(sizes[name])]
-            unfolded += [f"{quote(name)}[{at}] AS {part}" for at, part in enumerate(parts)]
+            unfolded += [f"get({quote(name)}, {at}) AS {part}" for at, part in enumerate(parts)]
             folded.append(f"CAST(array({', '.join(parts)}) AS {kind}) AS {quote(name)}")
         else:
             unfolded.append(quote(name))

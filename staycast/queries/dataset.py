@@ -1,6 +1,6 @@
 """A folder that holds the input tables, each as ``<name>.parquet``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +27,10 @@ class Dataset:
         """Where a table lies."""
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
 
-    def table(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    def table(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
         """A table with its declared columns, or just the given ones."""
-        return read_parquet(self.spark, self.path(name), columns or TABLES[name])
+        types = {column: TABLES[name][column] for column in columns or TABLES[name]}
+        return read_parquet(self.spark, self.path(name), types)
 
     def model(self, name: str = CURRENT) -> TreeModel:
         """One saved model."""

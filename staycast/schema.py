@@ -82,7 +82,7 @@ TABLES = {
 }
 
 # The columns of ``calls`` that usage features are built from.
-USAGE_INPUTS = ("user_id", "call_type", "duration")
+USAGE_INPUTS = {name: TABLES["calls"][name] for name in ("user_id", "call_type", "duration")}
 
 
 def _feature_type(name: str) -> str:
@@ -91,6 +91,11 @@ def _feature_type(name: str) -> str:
     return "bigint" if name in AMOUNTS else "int"
 
 
+# A user's usage, and the subscribers once they have it and their flags are numbers.
+USAGE_COLUMNS = {name.lower(): _feature_type(name) for name in USAGE}
+FLAG_COLUMNS = (*(name.lower() for name in FLAGS), "churn")
+PREPROCESSED = TABLES["subscribers"] | dict.fromkeys(FLAG_COLUMNS, "int") | USAGE_COLUMNS
+
 # The two CSV files that jobs exchange with other systems, as header name to Spark type.
 FEATURE_FILE = {name: _feature_type(name) for name in FEATURES} | {
     "Churn": "int",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from staycast.functions.sql import ddl, quote
+from staycast.functions.sql import ddl
 from staycast.sources import storage
 
 # RFC 4180 quoting under a header line. White space inside a field is data.
@@ -19,14 +19,17 @@ CSV_DIALECT = {
 }
 
 
-def read_parquet(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
-    """The given columns of a Parquet file or folder. Fails, naming them, if any are missing."""
+def read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """The given columns of a Parquet file or folder, as the given types.
+
+    Names match in any case. A missing column, or a type that cannot be converted, fails the read.
+    """
     table = spark.read.parquet(path)
-    present = {name.lower(): name for name in table.columns}
+    present = {name.lower() for name in table.columns}
     missing = [name for name in columns if name.lower() not in present]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return table.selectExpr(*(f"{quote(present[c.lower()])} AS {quote(c)}" for c in columns))
+    return table.to(StructType.fromDDL(ddl(columns)))
 
 
 def read_csv(

@@ -26,7 +26,7 @@ from staycast.streaming.runtime import (
     BEFORE_STREAM,
     CATCH_UP,
     Pace,
-    read_stream,
+    read_requests,
     state_on_disk,
     upsert_into,
 )
@@ -52,7 +52,7 @@ def start_distributions(
     table = distributions_table(spark, output_path)
     if not table.versions():
         table.upsert(baseline.to_table(spark).selectExpr("*", "0L AS n_requests"), BEFORE_STREAM)
-    features = valid_features(read_stream(spark, requests_path, "score_requests", pace), [])
+    features = valid_features(read_requests(spark, requests_path, pace), [])
     counts = histograms(with_probability(features, model, SCORE), baseline.edges, [])
     return upsert_into(table, counts.selectExpr("*", "posexplode(counts) (bin, n_requests)"), pace)
 
@@ -74,7 +74,7 @@ def start_daily_drift(
 ) -> StreamingQuery:
     """Track per UTC day how far the numeric features and the score are from the baseline."""
     model, baseline = load_model(spark, model_path, model_name), load_baseline(spark, baseline_path)
-    requests = read_stream(spark, requests_path, "score_requests", pace)
+    requests = read_requests(spark, requests_path, pace)
     dated = requests.withColumn("request_date", F.expr(utc_date("received_at")))
     scored = with_probability(valid_features(dated, ["request_date"]), model, SCORE)
     figures = drift(scored, baseline.only([*NUMERIC_FEATURES, SCORE]), ["request_date"])
@@ -107,7 +107,7 @@ def start_hourly_traffic(
     A redelivery may come at any time, so every request id stays in the state store, on disk.
     """
     model = load_model(spark, model_path, model_name)
-    answers = answer(read_stream(spark, requests_path, "score_requests", pace), model)
+    answers = answer(read_requests(spark, requests_path, pace), model)
     figures = (
         _first_deliveries(answers.select("request_id", "endpoint_id", "received_at", "churn_prob"))
         .groupBy("endpoint_id", F.expr(f"{utc_hour('received_at')} AS hour_start"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from staycast.functions.sql import ddl
+from staycast.operators.joins import spread
 from staycast.schema import TABLES
 from staycast.sources import storage
 from staycast.sources.keyed import KeyedTable
@@ -66,6 +67,12 @@ def read_stream(spark: SparkSession, path: str, table: str, pace: Pace) -> DataF
     return reader.parquet(path)
 
 
+def read_requests(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
+    """The scoring requests at ``path`` as a stream. Decoding is costly, so few files are spread."""
+    backlog = spark.read.schema(ddl(TABLES["score_requests"])).parquet(path)
+    return spread(read_stream(spark, path, "score_requests", pace), backlog)
+
+
 def paced(rows: DataFrame, output_path: str, pace: Pace) -> DataStreamWriter:
     """A writer with its trigger set and its checkpoint inside ``output_path``."""
     writer = rows.writeStream.option("checkpointLocation", f"{output_path}/_checkpoint")

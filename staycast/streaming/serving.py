@@ -11,7 +11,7 @@ from staycast.functions.sql import ddl
 from staycast.operators.requests import answer, log_entries
 from staycast.schema import TABLES
 from staycast.sources.models import load_model
-from staycast.streaming.runtime import CATCH_UP, Pace, paced, read_stream
+from staycast.streaming.runtime import CATCH_UP, Pace, paced, read_requests
 
 ANSWERS = TABLES["score_requests"] | {
     "error": "string",
@@ -40,7 +40,7 @@ def start_scoring(
     Replies and rejects are two partitions of one sink, so they are committed together.
     """
     model = load_model(spark, model_path, model_name)
-    answers = answer(read_stream(spark, requests_path, "score_requests", pace), model).selectExpr(
+    answers = answer(read_requests(spark, requests_path, pace), model).selectExpr(
         "* EXCEPT (body)",
         "if(error IS NULL, NULL, body) AS body",
         "if(error IS NULL, 'reply', 'reject') AS outcome",
@@ -70,7 +70,7 @@ def start_prediction_log(
 ) -> StreamingQuery:
     """Append every valid request to a log, with its feature vector and the model's output."""
     model = load_model(spark, model_path, model_name)
-    entries = log_entries(read_stream(spark, requests_path, "score_requests", pace), model)
+    entries = log_entries(read_requests(spark, requests_path, pace), model)
     return paced(entries, output_path, pace).start(output_path, "parquet")
 
 

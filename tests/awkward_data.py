@@ -54,6 +54,26 @@ def build_tables(seed: int = 5) -> dict[str, list[tuple]]:
     }
 
 
+def plant_a_rule(tables: dict[str, list[tuple]], users: int = 2000) -> dict[str, list[tuple]]:
+    """Add subscribers who leave by a known rule, and make that rule the model in service."""
+    rng = random.Random(11)
+    subscribers, calls = list(tables["subscribers"]), list(tables["calls"])
+    for user in range(1000, 1000 + users):
+        complaints, day_calls = rng.randrange(8), rng.randrange(6)
+        leaves = rng.random() < (0.9 if complaints > 4 and day_calls > 2 else 0.03)
+        account = (rng.choice(STATES), 415, rng.choice(FLAGS), "no", 0, complaints)
+        subscribers.append((user, *account, "yes" if leaves else "no"))
+        calls += [(user, "Day", 4.0, START, START.date())] * day_calls
+    rule = [
+        ("root", "current", 0, 0, False, "CustServ_Calls", 4.5, "calm", "upset", 0.0, 16),
+        ("calm", "current", 0, 1, True, "", 0.0, "calm", "calm", -3.5, 10),
+        ("upset", "current", 0, 1, False, "Day_Calls", 2.5, "quiet", "busy", 0.0, 6),
+        ("quiet", "current", 0, 2, True, "", 0.0, "quiet", "quiet", -3.5, 3),
+        ("busy", "current", 0, 2, True, "", 0.0, "busy", "busy", 2.2, 3),
+    ]
+    return tables | {"subscribers": subscribers, "calls": calls, "model_nodes": rule}
+
+
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> None:
     """Write each table as ``<name>.parquet``."""
     for name, rows in tables.items():

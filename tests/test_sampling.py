@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 
 import pytest
@@ -98,3 +99,15 @@ def test_sampled_deciles_are_close_to_the_true_ones(medium):
         assert (values[feature] == edge).any()
         assert (values[feature] < edge).mean() <= decile / 10 + 0.07
         assert (values[feature] <= edge).mean() >= decile / 10 - 0.07
+
+
+def test_sampled_deciles_of_a_small_table_are_exact(awkward):
+    values = awkward.features().toPandas()
+    values["score"] = scoring.predict_probability(awkward.spark, awkward.folder).toPandas()["prob"]
+    n = len(values)
+    expected = [
+        (feature, decile, n, float(sorted(values[feature])[math.ceil(decile * n / 10) - 1]))
+        for feature in (*AMOUNTS, "score")
+        for decile in range(1, 10)
+    ]
+    assert_rows(monitoring.sampled_baseline(awkward.spark, awkward.folder), expected)

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from staycast.model import Leaf, Split, TreeModel
+from staycast.schema import USAGE_INPUTS
 from staycast.sources import files, models, scratch
 from staycast.sources.keyed import KeyedTable
 from tests.helpers import assert_rows, table
@@ -20,9 +21,10 @@ def pairs(spark, *rows):
 
 def test_parquet_columns_match_in_any_case_and_missing_ones_are_named(spark, tmp_path):
     files.write_parquet(table(spark, "User_id int, Extra int", [(1, 2)]), str(tmp_path))
-    assert files.read_parquet(spark, str(tmp_path), ["user_id"]).columns == ["user_id"]
+    ids = files.read_parquet(spark, str(tmp_path), {"user_id": "bigint"})
+    assert ids.dtypes == [("user_id", "bigint")]
     with pytest.raises(ValueError, match="lacks the columns call_type, duration"):
-        files.read_parquet(spark, str(tmp_path), ["user_id", "call_type", "duration"])
+        files.read_parquet(spark, str(tmp_path), USAGE_INPUTS)
 
 
 def test_csv_keeps_odd_text_and_every_bit_of_a_double(spark, tmp_path):

@@ -12,10 +12,11 @@ from staycast.operators.boosting import BoostingParams
 from staycast.plans import experiment, selection, training
 from staycast.plans.preparation import read_features
 from staycast.queries import training as queries
+from staycast.queries.dataset import Dataset
 from staycast.schema import FEATURES
 from staycast.sources.files import write_csv
 from staycast.sources.models import load_model, models_from_nodes, save_model
-from tests import brute_force
+from tests import awkward_data, brute_force
 from tests.helpers import assert_rows, rows_of
 
 QUICK = BoostingParams(n_estimators=3)
@@ -39,14 +40,27 @@ def six_metrics(rows) -> list[float]:
 
 
 @pytest.fixture(scope="module")
-def yardstick(medium):
+def planted(spark, tmp_path_factory) -> Dataset:
+    """The awkward tables, and enough further subscribers to learn a planted rule from."""
+    folder = tmp_path_factory.mktemp("planted")
+    awkward_data.write_tables(folder, awkward_data.plant_a_rule(awkward_data.build_tables()))
+    return Dataset(spark, str(folder))
+
+
+@pytest.fixture(scope="module", params=["planted", "medium"])
+def data(request) -> Dataset:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def yardstick(data):
     """Every subscriber's features, label and probability under the model in service."""
-    rows, model = medium.features(["churn", "user_id"]).toPandas(), medium.model()
+    rows, model = data.features(["churn", "user_id"]).toPandas(), data.model()
     return rows.assign(prob=[brute_force.probability(model, r) for r in rows.to_dict("records")])
 
 
 @pytest.fixture(scope="module")
-def full_size(medium):
+def full_size(data):
     """The results of all training queries, with 100 trees each. They run side by side."""
     names = [
         "tune_parameters",
@@ -60,8 +74,8 @@ def full_size(medium):
         "learning_curve",
         "warm_start_training",
     ]
-    jobs = (lambda name=name: getattr(queries, name)(medium.spark, medium.folder) for name in names)
-    return dict(zip(names, in_parallel(medium.spark, jobs)))
+    jobs = (lambda name=name: getattr(queries, name)(data.spark, data.folder) for name in names)
+    return dict(zip(names, in_parallel(data.spark, jobs)))
 
 
 def test_a_classifier_has_its_trees_within_their_limits(full_size, yardstick):
