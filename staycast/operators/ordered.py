@@ -9,10 +9,10 @@ order stay in one slice, so collapse heavy ties with an aggregate first.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -45,25 +45,25 @@ class Cuts:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: str) -> None:
         self._rows, self._keys = rows.selectExpr("*", f"{order} AS _order"), keys
         draw = f"xxhash64({', '.join([*map(quote, keys), '_order'])})"
-        drawn = (
+        as_json = "transform(sort_array(collect_list(_order)), cut -> to_json(array(cut)))"
+        groups = (
             self._rows.where(f"pmod({draw}, {ROWS_PER_SLICE}) = 0")
             .orderBy(F.expr(draw))
             .limit(MAX_CUTS)
             .groupBy(*keys)
-            .agg(F.expr("sort_array(collect_list(_order)) AS _cuts"))
+            .agg(F.expr(f"{as_json} AS _cuts"))
             .where(f"size(_cuts) >= {MIN_CUTS_PER_GROUP}")
-            .select(*keys, *named(_count="size(_cuts)", _cuts="to_json(_cuts)"))
             .toArrow()
         )
-        # All groups' cuts form one list, in which each group owns the range from _slice to _end.
-        self._counts = drawn["_count"].to_numpy()
-        ends = np.cumsum(self._counts, dtype=np.int32)
-        ranges = {"_slice": ends - self._counts, "_end": ends}
-        self._ranges = pa.table({key: drawn[key] for key in keys} | ranges)
-        self._json = "[" + ",".join(cuts[1:-1] for cuts in drawn["_cuts"].to_pylist()) + "]"
+        # All groups' cuts form one list, in which each group owns the range from _first to _end.
+        lists = groups["_cuts"].to_pylist()
+        self._cuts = [cut for cuts in lists for cut in cuts]
+        borders = pa.array(accumulate(map(len, lists), initial=0), pa.int32())
+        ranges = {"_first": borders[:-1], "_end": borders[1:]}
+        self._ranges = pa.table({key: groups[key] for key in keys} | ranges)
 
     def __bool__(self) -> bool:
-        return len(self._counts) > 0
+        return bool(self._cuts)
 
     def slices(self, cut_groups_only: bool = False) -> DataFrame:
         """The rows with ``_slice``, which rises with the order and is null in an uncut group."""
@@ -73,15 +73,28 @@ class Cuts:
             ranges = F.broadcast(self._rows.sparkSession.createDataFrame(self._ranges))
             rows = lookup(self._rows, ranges, self._keys, "inner" if cut_groups_only else "left")
         else:
-            rows = self._rows.selectExpr("*", "0 AS _slice", f"{self._counts[0]} AS _end")
-        cuts = F.from_json(F.lit(self._json), ArrayType(rows.schema["_order"].dataType))
-        # A binary search, unrolled so that it is compiled with the rest of the stage.
-        for power in reversed(range(int(self._counts.max()).bit_length())):
-            stride = 2**power
-            cut = F.get(cuts, F.expr(f"if(_slice + {stride} <= _end, _slice + {stride - 1}, NULL)"))
-            passed = F.when(cut < F.col("_order"), stride).otherwise(0)
-            rows = rows.withColumn("_slice", F.col("_slice") + passed)
-        return rows.drop("_order", "_end")
+            rows = self._rows.selectExpr("*", "0 AS _first", f"{len(self._cuts)} AS _end")
+        rows = rows.selectExpr("*", "nvl2(_first, 0, NULL) AS _slice")
+        for power in reversed(range(len(self._cuts).bit_length())):
+            rows = rows.withColumn("_slice", self._search_step(2**power))
+        # The optimizer traces a join key back through projections, which would multiply the steps
+        # into each other. A one-row generator ends the trace.
+        rows = rows.withColumn("_slice", F.explode(F.array("_slice")))
+        return rows.drop("_order", "_first", "_end")
+
+    def _search_step(self, stride: int) -> Column:
+        """One step of a binary search for the number of cuts before the row.
+
+        The search is unrolled so that it is compiled with the rest of the stage. Each step holds
+        just the cuts that it can land on, as a constant.
+        """
+        reachable = F.lit("[" + ",".join(self._cuts[stride - 1 :: 2 * stride]) + "]")
+        shape = ArrayType(ArrayType(self._rows.schema["_order"].dataType))
+        cut = F.get(F.flatten(F.from_json(reachable, shape)), F.expr(f"_slice DIV {2 * stride}"))
+        further = F.col("_slice") + stride
+        is_own_and_below = (further <= F.col("_end")) & (cut < F.col("_order"))
+        passes = (further <= F.col("_first")) | is_own_and_below
+        return F.when(passes, further).otherwise(F.col("_slice"))
 
 
 def running_sums(

@@ -152,15 +152,19 @@ def serving_parity(preprocessed: DataFrame, model: TreeModel) -> DataFrame:
 def _with_sent_values(requests: DataFrame) -> DataFrame:
     """Add ``_sent``: the request keys of ``body`` as variants, or null if it is no JSON object.
 
-    Variants keep a value's JSON type and tell JSON null from an absent key. ``from_json`` ignores
-    whatever follows the first value, so the body is parsed as the head of an array that must go on
-    with a seal. The seal holds the body's own hash, which the body cannot forge.
+    Variants keep a value's JSON type and tell JSON null from an absent key. ``from_json`` is too
+    lenient in two ways. It reads on after an error inside a value, which only its corrupt-record
+    field gives away. And it ignores whatever follows the first value, so the body must turn up as
+    the one item between two seals. A seal holds the body's own hash, which the body cannot.
     """
-    seal = F.xxhash64("body").cast("string")
-    text = F.concat(F.lit("["), "body", F.lit(',{"State":'), seal, F.lit("}]"))
+    digest = F.xxhash64("body").cast("string")
+    seal = F.concat(F.lit('{"State":'), digest, F.lit("}"))
+    text = F.concat(F.lit('{"items":['), seal, F.lit(","), "body", F.lit(","), seal, F.lit("]}"))
     fields = ", ".join(f"{key}: variant" for key in REQUEST_KEYS)
-    items = F.from_json(text, f"array<struct<{fields}>>", _STANDARD_JSON)
-    is_sealed = F.expr("to_json(get(_items, 1).State)") == seal
+    schema = f"items array<struct<{fields}>>, damaged string"
+    document = F.from_json(text, schema, _STANDARD_JSON | {"columnNameOfCorruptRecord": "damaged"})
     # A one-row generator keeps the optimizer from copying the parser into every later filter.
-    parsed = requests.select("*", F.explode(F.array(items)).alias("_items"))
-    return parsed.withColumn("_sent", F.when(is_sealed, F.expr("get(_items, 0)")))
+    parsed = requests.select("*", F.explode(F.array(document)).alias("_parsed"))
+    before, after = (F.expr(f"to_json(get(_parsed.items, {at}).State)") for at in (0, 2))
+    is_sound = (before == digest) & (after == digest) & F.col("_parsed.damaged").isNull()
+    return parsed.withColumn("_sent", F.when(is_sound, F.expr("get(_parsed.items, 1)")))

@@ -68,6 +68,12 @@ def test_order_statistics_count_repeated_values(spark, tiny_slices):
     assert_rows(result, [(which, value, len(values)) for which, value in enumerate(expected)])
 
 
+def test_the_greatest_number_of_cuts_can_be_planned(spark, tiny_slices):
+    rows = spark.range(4 * ordered.MAX_CUTS).selectExpr("id % 2 AS team", "id")
+    ranked = ordered.with_position(rows, ["team"], "id")
+    assert ranked.where("position = id DIV 2 + 1").count() == 4 * ordered.MAX_CUTS
+
+
 def test_a_hot_group_of_crowded_values_is_cut_and_small_groups_are_not(spark):
     rows = spark.range(3_000_000).selectExpr(
         "if(id % 3 = 0, -1, id % 1000) AS team", "0.5D + id * 1e-15D AS score"

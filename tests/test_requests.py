@@ -5,6 +5,7 @@ All bodies are made up for these tests, and many are corrupted on purpose.
 
 import json
 import math
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -74,6 +75,21 @@ def test_every_cut_off_or_damaged_copy_of_a_request(spark):
     assert_decoded_strictly(spark, [*cut_off, *damaged, escaped_key, very_long])
 
 
+def test_random_damage_near_nested_and_repeated_values(spark):
+    rng = random.Random(1)
+    sound = [
+        request_body(State=["CA", {"a": [1, 2]}], Area_Code={"k": "v"}, Extra={"x": [1, "a"]}),
+        '{"State":"x","Day_Mins":[1,{"b":"c"}],' + VALID[1:],
+        VALID[:-1] + ',"State":"NY","Area_Code":[4]}',
+    ]
+    scraps = [*'{}[]",:\\ \n\t0.-eu', "", "\\u", "null", "NaN"]
+    bodies = [f'{{}}],"items":[{VALID}', f'{{}}],"items":[{{}},{VALID}', f'{VALID}],"other":[{{}}']
+    for body in rng.choices(sound, k=5000):
+        at = rng.randrange(-40, 60) % len(body)
+        bodies.append(body[:at] + rng.choice(scraps) + body[at + rng.randrange(3) :])
+    assert_decoded_strictly(spark, bodies)
+
+
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats() | st.text(),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(), inner, max_size=3),
