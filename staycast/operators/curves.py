@@ -1,4 +1,4 @@
-"""Metrics and curves that depend on how scores rank. They are exact unless named otherwise.
+"""Exact metrics and curves that depend on how scores rank.
 
 Every function takes predictions with ``label`` and ``prob`` columns and the columns to group by.
 Tied scores are folded before the shuffle, and no group is sorted by a single task. The input is
@@ -15,16 +15,15 @@ from staycast.functions.sql import literal, named
 from staycast.operators.joins import lookup
 from staycast.operators.metrics import usable, with_rates
 from staycast.operators.ordered import UP_TO_HERE, Cuts, over, running_sums
-from staycast.sources.scratch import materialize
 
 _HIGHEST_FIRST = "-prob"
-_LABEL_COUNTS = {"pos": "count_if(label = 1)", "neg": "count_if(label = 0)"}
 _FPR, _TPR, _PRECISION = "fp / fp_total", "tp / tp_total", "tp / (tp + fp)"
 
 
 def score_counts(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per group and distinct score, with its leavers ``pos`` and stayers ``neg``."""
-    return usable(predictions).groupBy(*keys, "prob").agg(*named(**_LABEL_COUNTS))
+    labels = named(pos="count_if(label = 1)", neg="count_if(label = 0)")
+    return usable(predictions).groupBy(*keys, "prob").agg(*labels)
 
 
 def operating_points(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -143,42 +142,6 @@ def lift_by_decile(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_roc_auc(
-    predictions: DataFrame, keys: Sequence[str], tolerance: float = 0.01, bins: int = 1024
-) -> DataFrame:
-    """The AUC between certain bounds at most ``tolerance`` apart, for groups with both classes.
-
-    One pass counts the classes in equal-width score bins, so at most ``bins`` rows per group and
-    task are shuffled. Only pairs that share a bin of unequal scores remain in doubt. The groups
-    whose scores are too crowded for that are then ranked exactly. ``keys`` must not be empty.
-    """
-    pairs = "nullif(double(sum(pos)) * sum(neg), 0D)"
-    certain = "sum(neg * (ahead + if(tied, pos / 2, 0D)))"
-    doubtful = "sum(if(tied, 0D, double(pos) * neg))"
-    bounds = materialize(
-        usable(predictions)
-        .groupBy(*keys, F.expr(f"floor(prob * {bins}) AS bin"))
-        .agg(*named(**_LABEL_COUNTS, tied="min(prob) = max(prob)"))
-        .selectExpr("*", f"sum(pos) {over(keys, '-bin', UP_TO_HERE)} - pos AS ahead")
-        .groupBy(*keys)
-        .agg(
-            *named(
-                n_rows="sum(pos + neg)",
-                roc_auc=f"({certain} + {doubtful} / 2) / {pairs}",
-                auc_low=f"{certain} / {pairs}",
-                auc_high=f"({certain} + {doubtful}) / {pairs}",
-            )
-        )
-    )
-    settled = bounds.where(f"auc_high - auc_low <= {literal(tolerance)}")
-    crowded = bounds.where(f"auc_high - auc_low > {literal(tolerance)}").select(*keys)
-    if crowded.isEmpty():
-        return settled
-    ranked = quality(lookup(predictions, materialize(crowded), keys, "left_semi"), keys)
-    exact = ranked.select(*keys, "n_rows", "roc_auc", *named(auc_low="roc_auc", auc_high="roc_auc"))
-    return settled.unionByName(exact)
-
-
 def _from_origin(points: DataFrame, keys: Sequence[str], **axes: tuple[str, float]) -> DataFrame:
     """A curve with a point 0 before the first score. Each axis is (expression, value at 0)."""
     here = ", ".join(f"{expression} AS {axis}" for axis, (expression, _) in axes.items())

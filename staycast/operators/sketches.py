@@ -1,12 +1,15 @@
-"""Single-pass estimates over the calls. Tasks shuffle fixed-size sketches instead of rows."""
+"""Single-pass estimates. Tasks shuffle fixed-size sketches instead of rows."""
 
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staycast.functions.encoding import IS_COUNTED_CALL
 from staycast.functions.sql import literal, literals, named
+from staycast.operators.metrics import usable
 
 # Theta sketches keep 2 ** 14 hashes: exact up to that many callers, then within 0.8% (one sigma).
 _THETA_LOG_SIZE = 14
@@ -70,3 +73,37 @@ def heavy_callers(calls: DataFrame, share: float = 0.002) -> DataFrame:
         .selectExpr("inline(top) AS (user_id, n_calls)", "n_total")
         .where(f"n_calls > {literal(0.75 * share)} * n_total")
     )
+
+
+def roc_auc_bounds(
+    predictions: DataFrame, keys: Sequence[str], tolerance: float = 0.01
+) -> DataFrame:
+    """The AUC between certain bounds at most ``tolerance`` apart, for groups with both classes.
+
+    Each class is replaced by k evenly spaced quantiles of its scores. However the scores crowd or
+    tie, that moves the class's distribution function, and with it the AUC, by no more than
+    ``1 / 2k`` plus the rank error of the quantile sketch.
+    """
+    k, accuracy = math.ceil(2.5 / tolerance), math.ceil(25 / tolerance)
+    error = literal(2 * (1 / (2 * k) + 1 / accuracy))
+    shares = f"array({literals((step + 0.5) / k for step in range(k))})"
+
+    def quantiles(label: int) -> str:
+        return f"percentile_approx(if(label = {label}, prob, NULL), {shares}, {accuracy})"
+
+    @F.arrow_udf("double")
+    def area(leavers: pa.Array, stayers: pa.Array) -> pa.Array:
+        groups = zip(*(side.flatten().to_numpy().reshape(-1, k) for side in (leavers, stayers)))
+        half_wins = (neg.searchsorted(pos) + neg.searchsorted(pos, "right") for pos, neg in groups)
+        return pa.array((wins.sum() / (2 * k * k) for wins in half_wins), pa.float64())
+
+    return (
+        usable(predictions)
+        .coalesce(MAX_SKETCHES)
+        .groupBy(*keys)
+        .agg(*named(n_rows="count(*)", leavers=quantiles(1), stayers=quantiles(0)))
+        .where("leavers IS NOT NULL AND stayers IS NOT NULL")
+        .select(*keys, "n_rows", area("leavers", "stayers").alias("roc_auc"))
+        .withColumn("auc_low", F.expr(f"greatest(roc_auc - {error}, 0D)"))
+        .withColumn("auc_high", F.expr(f"least(roc_auc + {error}, 1D)"))
+    )

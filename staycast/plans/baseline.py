@@ -24,7 +24,7 @@ def baseline_job(features: DataFrame, model: TreeModel, baseline_path: str) -> D
 
 def save_baseline(spark: SparkSession, baseline: Baseline, path: str) -> DataFrame:
     """Store a baseline's few hundred bins as one file, and return the stored table."""
-    return write_parquet(baseline.to_table(spark).coalesce(1), path)
+    return write_parquet(baseline.to_table(spark).coalesce(1), path, replace=True)
 
 
 def load_baseline(spark: SparkSession, path: str) -> Baseline:

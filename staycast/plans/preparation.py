@@ -21,14 +21,16 @@ def preprocess_job(
     require_apart(spark, preprocessed_path, subscribers_path, calls_path)
     subscribers = read_parquet(spark, subscribers_path, TABLES["subscribers"])
     calls = read_parquet(spark, calls_path, USAGE_INPUTS)
-    return write_parquet(preprocess(subscribers, calls), preprocessed_path, compression="gzip")
+    rows = preprocess(subscribers, calls)
+    return write_parquet(rows, preprocessed_path, replace=True, compression="gzip")
 
 
 def features_job(spark: SparkSession, preprocessed_path: str, features_path: str) -> DataFrame:
     """Encode the preprocessed table, store it as the feature CSV, and return that table."""
     require_apart(spark, features_path, preprocessed_path)
     require_complete(spark, preprocessed_path)
-    write_csv(feature_table(read_parquet(spark, preprocessed_path, PREPROCESSED)), features_path)
+    preprocessed = read_parquet(spark, preprocessed_path, PREPROCESSED)
+    write_csv(feature_table(preprocessed), features_path, replace=True)
     return read_features(spark, features_path)
 
 

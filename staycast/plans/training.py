@@ -62,8 +62,9 @@ def training_job(
     validation = scored.where(IS_VALIDATION)
 
     def evaluate() -> None:
-        predictions = write_parquet(labelled(validation), f"{output_path}/validation")
-        write_parquet(headline_metrics(predictions, ["split"]), f"{output_path}/metrics")
+        predictions = write_parquet(labelled(validation), f"{output_path}/validation", replace=True)
+        metrics = headline_metrics(predictions, ["split"])
+        write_parquet(metrics, f"{output_path}/metrics", replace=True)
 
     def record_baseline() -> None:
         baseline = build_baseline(scored.withColumnRenamed("prob", SCORE))
@@ -88,8 +89,9 @@ def explain_rows(scored: DataFrame, model: TreeModel) -> DataFrame:
 
 def write_explanations(scored: DataFrame, model: TreeModel, output_path: str) -> None:
     """Store the ``contributions`` of the scored rows, and the ``importance`` that sums them up."""
-    explained = write_parquet(explain_rows(scored, model), f"{output_path}/contributions")
-    write_parquet(importance(explained, model), f"{output_path}/importance")
+    explained = explain_rows(scored, model)
+    stored = write_parquet(explained, f"{output_path}/contributions", replace=True)
+    write_parquet(importance(stored, model), f"{output_path}/importance", replace=True)
 
 
 def warm_start(

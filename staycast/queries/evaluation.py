@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycast.operators import curves, metrics
+from staycast.operators import curves, metrics, sketches
 from staycast.queries import definitions as sql
 from staycast.queries.dataset import Dataset
 
@@ -189,8 +189,8 @@ FROM usable GROUP BY ALL"""
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's ROC AUC between certain bounds at most 0.01 apart, mostly without ranking."""
-    return curves.approx_roc_auc(_predictions(spark, data_dir), PER_RUN)
+    """Each run's ROC AUC between certain bounds at most 0.01 apart, from a single pass."""
+    return sketches.roc_auc_bounds(_predictions(spark, data_dir), PER_RUN)
 
 
 def thinned_curves(spark: SparkSession, data_dir: str) -> DataFrame:

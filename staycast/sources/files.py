@@ -1,4 +1,8 @@
-"""Parquet and CSV sources and sinks. Outputs are folders of parts that executors write."""
+"""Parquet and CSV sources and sinks. Outputs are folders of parts that executors write.
+
+A sink needs a new or empty folder. Only with ``replace`` does it take the place of an earlier
+table, and never of a folder that holds anything else.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -52,16 +56,20 @@ def read_csv(
 
 
 def write_parquet(
-    rows: DataFrame, path: str, compression: str | None = None, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    replace: bool = False,
+    compression: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Store ``rows`` as the table at ``path`` and return the stored table."""
-    _writer(rows, path).partitionBy(*partition_by).parquet(path, compression=compression)
+    _writer(rows, path, replace).partitionBy(*partition_by).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, replace: bool = False) -> None:
     """Store ``rows`` as the table at ``path``, in CSV parts that each start with the header."""
-    _writer(rows, path).options(**CSV_DIALECT).csv(path)
+    _writer(rows, path, replace).options(**CSV_DIALECT).csv(path)
 
 
 def require_complete(spark: SparkSession, path: str) -> None:
@@ -86,17 +94,16 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def _writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier table at ``path`` but nothing else that may lie there."""
+def _writer(rows: DataFrame, path: str, replace: bool) -> DataFrameWriter:
     spark = rows.sparkSession
-    if storage.exists(spark, path) and not _holds_only_a_table(spark, path):
-        raise FileExistsError(f"{path} holds files that are not the parts of a table")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    return writer.mode("overwrite")
-
-
-def _holds_only_a_table(spark: SparkSession, path: str) -> bool:
     if storage.is_file(spark, path):
-        return False
-    names = (entry.rsplit("/", 1)[1] for entry in storage.glob(spark, f"{path}/*"))
-    return all(name.startswith(("part-", "_")) or "=" in name for name in names)
+        raise FileExistsError(f"{path} is a file")
+    names = storage.children(spark, path)
+    if not names:
+        return writer.mode("append")
+    if not replace:
+        raise FileExistsError(f"{path} is not empty")
+    if not all(name.startswith(("part-", "_")) or "=" in name for name in names):
+        raise FileExistsError(f"{path} holds files that are not the parts of a table")
+    return writer.mode("overwrite")

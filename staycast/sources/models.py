@@ -39,7 +39,7 @@ def load_model(spark: SparkSession, path: str, name: str | None = None) -> TreeM
 
 def save_model(spark: SparkSession, model: TreeModel, path: str, name: str = "model") -> None:
     """Store ``model`` at ``path``, in place of any model saved there before."""
-    write_parquet(node_table(spark, model, name).coalesce(1), path)
+    write_parquet(node_table(spark, model, name).coalesce(1), path, replace=True)
     manifest = {"features": list(model.features), "params": dict(model.params)}
     storage.write_text(spark, f"{path}/{MANIFEST}", json.dumps(manifest, indent=2))
 

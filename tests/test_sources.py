@@ -47,16 +47,19 @@ def test_csv_with_another_header_or_a_bad_value_fails(spark, tmp_path, text):
         files.read_csv(spark, f"{tmp_path}/bad.csv", PAIRS).collect()
 
 
-def test_a_write_replaces_an_earlier_table(spark, tmp_path):
+def test_a_write_replaces_an_earlier_table_only_when_asked(spark, tmp_path):
     files.write_parquet(pairs(spark, ("old", 1.0)), str(tmp_path))
-    assert_rows(files.write_parquet(pairs(spark, ("new", 2.0)), str(tmp_path)), [("new", 2.0)])
+    newer = pairs(spark, ("new", 2.0))
+    with pytest.raises(FileExistsError, match="not empty"):
+        files.write_parquet(newer, str(tmp_path))
+    assert_rows(files.write_parquet(newer, str(tmp_path), replace=True), [("new", 2.0)])
 
 
 def test_a_write_leaves_anything_else_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     for target in (tmp_path, tmp_path / "notes.txt"):
         with pytest.raises(FileExistsError):
-            files.write_parquet(pairs(spark, ("a", 1.0)), str(target))
+            files.write_parquet(pairs(spark, ("a", 1.0)), str(target), replace=True)
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
