@@ -1,6 +1,5 @@
 """Row-level expressions.
 
-They are returned as Spark SQL text for ``selectExpr``, ``where`` and ``F.expr``. The tables here
-are wide and a model has thousands of nodes; text crosses into the JVM once per expression,
-whereas ``Column`` objects cross once per node.
+Most are Spark SQL text for ``selectExpr``, ``where`` and ``F.expr``. The tables here are wide, and
+text crosses into the JVM once per expression where ``Column`` objects cross once per operation.
 """

@@ -1,6 +1,6 @@
 """Jobs that fit a model on four fifths of the subscribers and validate it on the rest."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +29,6 @@ from staycast.sources.scratch import materialize
 IS_TRAIN, IS_VALIDATION = "split = 'train'", "split = 'validation'"
 USER_AND_LABEL = ("User_id AS user_id", "Churn AS churn")
 
-WARM_START_PARAMS = BoostingParams(n_estimators=20)
-
 
 @dataclass(frozen=True)
 class TrainingResult:
@@ -99,9 +97,10 @@ def warm_start(
     model_path: str,
     previous_path: str | None = None,
     previous_name: str | None = None,
-    params: BoostingParams = WARM_START_PARAMS,
+    added_trees: int = 20,
+    params: BoostingParams = DEFAULT_PARAMS,
 ) -> DataFrame:
-    """Add trees to the model at ``previous_path``, or start from scratch if there is none.
+    """Add trees to the model at ``previous_path``, or fit a whole new model if none is named.
 
     The result is saved at ``model_path``. Returns every row's split and its probability before
     and after; ``prob_before`` is null for a start from scratch.
@@ -111,7 +110,7 @@ def warm_start(
         require_apart(spark, model_path, previous_path)
         previous = load_model(spark, previous_path, previous_name)
         rows = holdout_split(features, seed=params.seed)
-        model = extend(rows.where(IS_TRAIN), previous, params)
+        model = extend(rows.where(IS_TRAIN), previous, replace(params, n_estimators=added_trees))
         scored = with_probabilities(rows, {"prob_before": previous, "prob_after": model})
     else:
         rows, model = fit_on_holdout(features, params)

@@ -101,6 +101,18 @@ def test_rejects_are_kept_with_their_body_and_reason(spark, awkward, tmp_path):
     assert_rows(serving.read_rejects(spark, str(tmp_path)), expected)
 
 
+def test_a_flood_of_one_request_is_thinned_before_it_reaches_the_state(spark, awkward, tmp_path):
+    flood = [(1, "web", awkward_data.START, awkward_data.request_body())] * 5000
+    awkward_data.write_file(tmp_path / "flood.parquet", "score_requests", flood)
+    paths = f"{tmp_path}/flood.parquet", awkward.path("model_nodes"), f"{tmp_path}/output"
+    stream = monitors.start_hourly_traffic(spark, *paths, "current")
+    stream.awaitTermination()
+    assert_rows(monitors.hourly_traffic_table(spark, paths[2]).read().select("n_requests"), [(1,)])
+    (state,) = (op for op in stream.lastProgress.stateOperators if op.operatorName == "dedupe")
+    assert state.customMetrics["numDroppedDuplicateRows"] < spark.sparkContext.defaultParallelism
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+
+
 def test_distributions_can_be_read_while_the_stream_runs(spark, awkward, baseline_path, tmp_path):
     inbox, output = tmp_path / "inbox", f"{tmp_path}/output"
     inbox.mkdir()

@@ -226,7 +226,7 @@ def test_a_warm_start_keeps_the_previous_model_and_its_trees(spark, awkward, tmp
     save_model(spark, previous, old)
     with pytest.raises(ValueError, match="must not replace"):
         training.warm_start(awkward.features(), f"file:{old}/", old)
-    training.warm_start(awkward.features(), new, old, params=QUICK)
+    training.warm_start(awkward.features(), new, old, added_trees=3)
     extended = load_model(spark, new)
     assert load_model(spark, old) == previous
     assert list(extended.trees) == [0, 1, 4, 5, 6, 7]
