@@ -4,6 +4,7 @@ A sink needs a new or empty folder. Only with ``replace`` does it take the place
 table, and never of a folder that holds anything else.
 """
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -48,8 +49,9 @@ def read_csv(
     ``columns`` the types are inferred, at the cost of another pass. ``multiline`` allows line
     breaks inside fields, but then no file can be split between tasks.
     """
-    # A bare empty field is always null. Naming another null marker keeps "" an empty string.
-    reader = spark.read.options(**CSV_DIALECT, mode="FAILFAST", multiLine=multiline, nullValue="\0")
+    reader = spark.read.options(**CSV_DIALECT, mode="FAILFAST", multiLine=multiline)
+    # A bare empty field is always null. A null marker that no field holds keeps "" an empty string.
+    reader = reader.option("nullValue", uuid.uuid4().hex)
     if columns is None:
         return reader.csv(path, inferSchema=True)
     return reader.csv(path, schema=ddl(columns), enforceSchema=False)

@@ -29,6 +29,7 @@ def test_parquet_columns_match_in_any_case_and_missing_ones_are_named(spark, tmp
 
 def test_csv_keeps_odd_text_and_every_bit_of_a_double(spark, tmp_path):
     rows = [(None, 0.1 + 0.2), ("", 5e-324), (" padded\t", None), ('a,"b"\nc\\', -1e300)]
+    rows += [("\0", 0.0), ("null", 1.0)]
     files.write_csv(pairs(spark, *rows), str(tmp_path))
     stored = files.read_csv(spark, str(tmp_path), PAIRS, multiline=True)
     assert set(map(tuple, stored.collect())) == set(rows)
