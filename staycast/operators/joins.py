@@ -1,11 +1,15 @@
 """Ways of placing rows that hold up when one key has a large share of them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.functions.sql import quote
+from staycast.functions.sql import named, quote
+
+# A salted key is dealt to this many tasks, one per bit of a long. Adaptive execution can split
+# each of those further.
+SALTS = 64
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -21,6 +25,42 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), F.expr(match), how).drop(*aliases.values())
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], member: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to ``table``, which has few rows per key.
+
+    A key's rows are dealt out by ``member``, an expression that tells them apart. A row of
+    ``table`` is copied only to the salts that ask for it, so a rare key costs nothing extra.
+    """
+    salted = _with_salt(rows, member)
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_group_aggregates(
+    rows: DataFrame,
+    keys: Sequence[str],
+    member: str,
+    aggregates: Mapping[str, str],
+    having: str = "true",
+) -> DataFrame:
+    """Give each row the named aggregates of its group, keeping the groups that pass ``having``.
+
+    Unlike a window, this never brings a group together: it is folded where its rows lie, and the
+    result returns to them by a join that is salted with ``member``. Null keys are left out.
+    """
+    salted = _with_salt(rows, member)
+    used_salts = f"filter(sequence(0, {SALTS - 1}), salt -> bit_get(_salts, salt) = 1)"
+    groups = (
+        salted.groupBy(*keys)
+        .agg(*named(_salts="bit_or(shiftleft(1L, _salt))", **aggregates))
+        .where(having)
+        .select(*keys, *aggregates, F.explode(F.expr(used_salts)).alias("_salt"))
+    )
+    return salted.join(groups, [*keys, "_salt"]).drop("_salt")
+
+
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Deal ``rows`` out to all cores ahead of costly per-row work, unless they fill them anyway.
 
@@ -30,3 +70,7 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if scan is None else scan).rdd.getNumPartitions()
     return rows.repartition(cores) if splits < cores else rows
+
+
+def _with_salt(rows: DataFrame, member: str) -> DataFrame:
+    return rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({member}), {SALTS}))"))

@@ -27,14 +27,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
-def is_within(spark: SparkSession, path: str, folder: str) -> bool:
-    """Whether ``path`` is ``folder`` or lies inside it, however the two are spelled."""
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, so that it means the same in every process."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString().rstrip("/")
 
-    def qualified(name: str) -> str:
-        system, location = _locate(spark, name)
-        return system.makeQualified(location).toString().rstrip("/") + "/"
 
-    return qualified(path).startswith(qualified(folder))
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies inside it, however the two are spelled."""
+    return f"{full_uri(spark, path)}/".startswith(f"{full_uri(spark, folder)}/")
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
