@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staycast.llm.documents import WORD, pack, unpack, whole_text
+from staycast.llm.documents import WORD, pack, row_key, unpack, whole_text
 from staycast.sources.scratch import materialize
 
 BLOCKS_PER_SOURCE = 1024
@@ -52,14 +52,14 @@ def mix(
     by at most half a document, and its documents' numbers of draws are at most one apart.
 
     ``tokens`` is a document's size, by default its words; the result has it as ``n_tokens``.
-    Documents without tokens are never drawn. A null source is a source like any other. Rows with
-    the same source and id are drawn together, and all count against the quota.
+    Documents without tokens are never drawn. A null source is a source like any other. Repeated
+    rows are drawn together, and all count against the quota.
     """
     size = (F.regexp_count(whole_text(), F.lit(WORD)) if tokens is None else tokens).cast("long")
-    rows = pack(docs, source=F.struct("source"), id=F.struct("doc_id"), size=size)
+    rows = pack(docs, source=F.struct("source"), id=row_key(), size=F.greatest(size, F.lit(0)))
     units = materialize(
         rows.groupBy("source", "id")
-        .agg(F.sum(F.greatest("size", F.lit(0))).alias("n_tokens"))
+        .agg(F.sum("size").alias("n_tokens"), F.max("size").alias("own_tokens"))
         .where("n_tokens > 0")
         .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "id"), BLOCKS_PER_SOURCE))
     )
@@ -73,9 +73,8 @@ def mix(
         .where(middle < F.col("quota"))
         .withColumn("progress", middle / F.col("quota"))
     )
-    added = ("n_tokens", "weight", "epoch", "progress")
-    drawn = rows.join(draws.select("source", "id", *added), ["source", "id"])
-    return unpack(drawn, **{name: F.col(name) for name in added})
+    added = {name: F.col(name) for name in ("weight", "epoch", "progress")}
+    return unpack(rows.join(draws, ["source", "id"]), n_tokens=F.col("own_tokens"), **added)
 
 
 def source_weights(counts: DataFrame, target: MixTarget = MixTarget()) -> DataFrame:
