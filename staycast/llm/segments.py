@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 
 class Segment(NamedTuple):
@@ -48,26 +48,29 @@ def maximal_segments(steps: Iterable[tuple[int, float]]) -> list[Segment]:
 
 @dataclass(frozen=True)
 class ExtremeValueLaw:
-    """Chance gives n items ``rate * n * exp(-decay * s)`` segments that score s or more.
+    """Chance gives n items ``rate * n * exp(-decay * (s - least))`` segments of score s or more.
 
-    Their best score then follows a Gumbel law (Karlin and Altschul, 1990).
+    ``least`` is the lowest score that a segment can have. The best score then follows a Gumbel law
+    (Karlin and Altschul, 1990).
     """
 
     rate: float
     decay: float
+    least: float = 0.0
 
     @classmethod
-    def fit(cls, n_items: int, n_segments: int, total_score: float) -> "ExtremeValueLaw":
+    def fit(cls, n_items: int, n_segments: int, total_score: float, least: float = 0.0) -> Self:
         """The likeliest law for the segments found in chance data.
 
-        One imagined segment is added, so that data without any gives a law too. It scores 1,
-        because the decay is 1 in theory when scores are log-odds.
+        One imagined segment is added, so that data without any gives a law too. It scores 1 above
+        ``least``, because the decay is 1 in theory when scores are log-odds.
         """
-        return cls((n_segments + 1) / (n_items + 1), (n_segments + 1) / (total_score + 1))
+        excess = total_score - n_segments * least
+        return cls((n_segments + 1) / (n_items + 1), (n_segments + 1) / (excess + 1), least)
 
     def surprise(self, score: float, n_items: int) -> float:
         """Minus the logarithm of the chance that the best segment of ``n_items`` scores so high."""
-        log_expected = math.log(self.rate * n_items) - self.decay * score
+        log_expected = math.log(self.rate * n_items) - self.decay * (score - self.least)
         if log_expected < -30:
             return -log_expected
         return -math.log(-math.expm1(-math.exp(log_expected)))

@@ -75,16 +75,21 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word scores, the law of segments in clean text, and the curve from evidence to score."""
+    """Word scores, the law of segments in clean text, and the line from evidence to log-odds.
+
+    A text without any segment has the log-odds ``floor``, and no text has less.
+    """
 
     lexicon: Lexicon
     law: ExtremeValueLaw
-    intercept: float
-    slope: float
+    floor: float = -math.inf
+    intercept: float = 0.0
+    slope: float = 0.0
 
     def probability(self, evidence: float) -> float:
         """The chance that a document is toxic, given the summed surprise of its segments."""
-        return (1 + math.tanh((self.intercept + self.slope * math.log1p(evidence)) / 2)) / 2
+        on_line = self.intercept + self.slope * math.log1p(evidence) if evidence else self.floor
+        return (1 + math.tanh(max(on_line, self.floor) / 2)) / 2
 
 
 def fit_toxicity(
@@ -103,18 +108,18 @@ def fit_toxicity(
     examples = materialize(labelled_sample(docs, labels, examples_per_class))
     lexicon = _fit_lexicon(examples, prior_strength, max_terms)
     if lexicon is None:
-        return ToxicityModel(Lexicon({}, {}, 0.0), ExtremeValueLaw(1.0, 1.0), -math.inf, 0.0)
+        return ToxicityModel(Lexicon({}, {}, 0.0), ExtremeValueLaw(1.0, 1.0))
 
     def measure(text: str, n_words: int, segments: list[Segment]) -> tuple:
         return n_words, len(segments), sum(segment.score for segment in segments)
 
     measured = _scanned(lexicon, "n_words long, n_segments long, total double", measure)
     chance = examples.where("label = 0").select(measured.alias("found")).select("found.*")
-    law = ExtremeValueLaw.fit(*chance.groupBy().sum().first())
+    law = ExtremeValueLaw.fit(*chance.groupBy().sum().first(), least=math.log(MIN_ODDS_RATIO))
 
-    uncalibrated = with_toxicity(examples, ToxicityModel(lexicon, law, 0.0, 0.0))
-    points = np.array(sorted(uncalibrated.select(F.log1p("evidence"), "label", "weight").collect()))
-    return ToxicityModel(lexicon, law, *_fit_logistic(*points.T))
+    uncalibrated = with_toxicity(examples, ToxicityModel(lexicon, law))
+    points = np.array(sorted(uncalibrated.select("evidence", "label", "weight").collect()))
+    return ToxicityModel(lexicon, law, *_calibrate(*points.T))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, significance: float = 0.01) -> DataFrame:
@@ -226,14 +231,15 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     )
 
 
-def _fit_logistic(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope by Newton's method. A light penalty keeps separable data finite."""
-    inputs, penalty = np.column_stack([np.ones(len(x)), x]), np.diag([0.01, 0.1])
-    coefficients = np.zeros(2)
+def _calibrate(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list[float]:
+    """Floor, intercept and slope by Newton's method. A penalty keeps separable data finite."""
+    inputs = np.column_stack([np.ones(len(evidence)), evidence > 0, np.log1p(evidence)])
+    coefficients, penalty = np.zeros(3), np.diag([0.01, 0.1, 0.1])
     for _ in range(100):
         fitted = (1 + np.tanh(inputs @ coefficients / 2)) / 2
         gradient = inputs.T @ (weights * (labels - fitted)) - penalty @ coefficients
         curvature = (inputs.T * (weights * fitted * (1 - fitted))) @ inputs + penalty
         step = np.linalg.solve(curvature, gradient)
         coefficients += step / max(1.0, np.abs(step).max())
-    return float(coefficients[0]), max(float(coefficients[1]), 0.0)
+    floor, shift, slope = coefficients.tolist()
+    return [floor, floor + shift, max(slope, 0.0)]
