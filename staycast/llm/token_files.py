@@ -30,6 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from staycast.llm import ragged
 from staycast.llm.bpe import ID_TYPE, Encoder
 from staycast.llm.documents import whole_text
+from staycast.llm.id_ranges import range_cuts, range_number
 from staycast.llm.vocabulary import Vocabulary
 from staycast.sources import storage
 from staycast.sources.files import require_complete, write_parquet
@@ -66,7 +67,7 @@ def write_token_files(
     if plane_bits not in (1, 8):
         raise ValueError("a plane is 1 or 8 bits deep")
     spark = docs.sparkSession
-    if storage.children(spark, path):
+    if storage.count_children(spark, path):
         raise FileExistsError(f"{path} is not empty")
     folder = storage.full_uri(spark, path)
 
@@ -77,11 +78,11 @@ def write_token_files(
             yield _write_file(chain([first], chunks), folder, plane_bits)
 
     n_files = max(math.ceil(docs.count() / docs_per_file), spark.sparkContext.defaultParallelism)
-    by_id = F.col("doc_id").asc_nulls_last()
+    cuts = range_cuts(docs, n_files)
     index = (
         docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        .repartitionByRange(n_files, by_id)
-        .sortWithinPartitions(by_id, "text")
+        .repartitionById(len(cuts) + 1, range_number(cuts))
+        .sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
         .mapInArrow(write_part, from_arrow_schema(INDEX_SCHEMA))
     )
     return write_parquet(index, f"{path}/index")
