@@ -95,14 +95,19 @@ class Encoder:
         return ragged.binaries(ids, np.searchsorted(ragged.borders_of(self._n_bytes[ids]), borders))
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, offsets: bool = False, round_trip: bool = False
+) -> DataFrame:
     """Add each text's ``ids`` and ``n_tokens``. A null or empty text has no ids.
 
-    With ``offsets``, the arrays ``starts`` and ``ends`` give each token's span in characters.
+    With ``offsets``, the arrays ``starts`` and ``ends`` give each token's span in characters. With
+    ``round_trip``, ``decoded`` is ``decode_bytes`` of the ids, without a second Python worker.
     """
     fields = {"ids": "binary", "n_tokens": "long"}
     if offsets:
         fields |= {"starts": "array<int>", "ends": "array<int>"}
+    if round_trip:
+        fields["decoded"] = "binary"
 
     @F.arrow_udf(ddl(fields))
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -116,6 +121,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = False) -> Da
                 origins = starts[np.repeat(borders[:-1], n_tokens)]
                 result["starts"] = ragged.lists(starts - origins, borders)
                 result["ends"] = ragged.lists(ends - origins, borders)
+            if round_trip:
+                result["decoded"] = _spell(result["ids"], vocabulary.token_bytes)
             yield ragged.structs(**result)
 
     return with_fields(docs, encoded(whole_text()), list(fields))
@@ -127,10 +134,8 @@ def decode_bytes(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for packed in (batch[rows] for batch in batches for rows in ragged.slices(batch)):
-            numbers, borders = ragged.flatten(packed, ID_TYPE)
-            content, token_borders = ragged.flatten(token_bytes.take(numbers))
-            yield ragged.binaries(content, token_borders[borders]).cast(pa.binary())
+        for batch in batches:
+            yield from (_spell(batch[rows], token_bytes) for rows in ragged.slices(batch))
 
     return decoded(F.coalesce(ids, F.lit(b"")))
 
@@ -154,6 +159,12 @@ def id_array(ids: Column) -> Column:
     return unpacked(F.coalesce(ids, F.lit(b"")))
 
 
+def _spell(packed: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    ids, borders = ragged.flatten(packed, ID_TYPE)
+    content, token_borders = ragged.flatten(token_bytes.take(ids))
+    return ragged.binaries(content, token_borders[borders]).cast(pa.binary())
+
+
 def _free_cuts(content: np.ndarray) -> np.ndarray:
     """At which positions of UTF-8 bytes a space or line break follows a visible character."""
     is_cut = np.zeros(len(content) + 1, bool)

@@ -88,12 +88,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's ids and of their decoding, and how far their spans reach."""
     vocabulary = load_vocabulary(MULTILINGUAL_VOCABULARY)
-    encoded = bpe.encode(read_documents(spark, data_dir), vocabulary, offsets=True)
+    docs = read_documents(spark, data_dir)
+    encoded = bpe.encode(docs, vocabulary, offsets=True, round_trip=True)
     return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_bytes(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).alias("n_chars_spanned"),
     )
 
