@@ -42,9 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's packed token ids, and whether they decode to its text again."""
-    vocabulary = load_vocabulary(queries.MULTILINGUAL_VOCABULARY)
-    is_lossless = bpe.decode_bytes(F.col("ids"), vocabulary) == whole_text().cast("binary")
-    encoded = bpe.encode(docs, vocabulary)
+    encoded = bpe.encode(docs, load_vocabulary(queries.MULTILINGUAL_VOCABULARY), round_trip=True)
+    is_lossless = F.col("decoded") == whole_text().cast("binary")
     return encoded.select("doc_id", "source", "n_tokens", "ids", is_lossless.alias("is_lossless"))
 
 
