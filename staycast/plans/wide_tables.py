@@ -13,26 +13,24 @@ from staycast.functions.sql import literal, literals, quote
 from staycast.operators.categories import one_hot_arrays, usage_arrays, vocabulary, vocabulary_sizes
 from staycast.operators.explore import usage_long
 from staycast.sources.files import write_parquet
-
-# A larger vocabulary is stored whole as one array column: planners choke on so many columns.
-MAX_COLUMNS_PER_MEASURE = 1_000
+from staycast.sources.scratch import materialize
 
 
 def one_hot_job(
-    rows: DataFrame, output_path: str, columns: Sequence[str] = ("area_code", "state")
+    subscribers: DataFrame, output_path: str, columns: Sequence[str] = ("area_code", "state")
 ) -> DataFrame:
-    """Store ``rows`` with each of ``columns`` replaced by one indicator per value found."""
-    legend = _store_legend(rows, {column: [column] for column in columns}, output_path)
+    """Store the subscribers with each of ``columns`` replaced by one indicator per value found."""
+    legend = _store_legend(subscribers, {column: [column] for column in columns}, output_path)
     sizes = vocabulary_sizes(legend, columns)
-    return _store_wide(one_hot_arrays(rows, legend, sizes), sizes, output_path)
+    return _store_wide(one_hot_arrays(subscribers, legend, sizes), sizes, output_path)
 
 
 def wide_usage_job(calls: DataFrame, output_path: str) -> DataFrame:
     """Store each caller's minutes and calls for every call type found."""
-    calls, measures = calls.where("user_id IS NOT NULL"), ["mins", "n_calls"]
-    legend = _store_legend(calls, {"call_type": measures}, output_path)
+    usage, measures = materialize(usage_long(calls)), ["mins", "n_calls"]
+    legend = _store_legend(usage, {"call_type": measures}, output_path)
     (size,) = vocabulary_sizes(legend, ["call_type"]).values()
-    wide = usage_arrays(usage_long(calls), legend, size)
+    wide = usage_arrays(usage, legend, size)
     return _store_wide(wide, dict.fromkeys(measures, size), output_path)
 
 
@@ -49,7 +47,7 @@ def _store_legend(
 def _store_wide(rows: DataFrame, sizes: Mapping[str, int], output_path: str) -> DataFrame:
     unfolded, folded = [], []
     for name, kind in rows.dtypes:
-        if name in sizes and sizes[name] <= MAX_COLUMNS_PER_MEASURE:
+        if name in sizes:
             parts = [quote(f"{name}_{at + 1}") for at in range(sizes[name])]
             unfolded += [f"get({quote(name)}, {at}) AS {part}" for at, part in enumerate(parts)]
             folded.append(f"CAST(array({', '.join(parts)}) AS {kind}) AS {quote(name)}")

@@ -1,5 +1,9 @@
 import math
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import pytest
+
 from staycast.operators import features
 from staycast.plans import wide_tables
 from staycast.schema import FEATURE_FILE, FEATURES
@@ -62,11 +66,20 @@ def test_an_empty_vocabulary_gives_empty_arrays(spark, tmp_path):
     assert_rows(wide_tables.one_hot_job(rows, str(tmp_path)), [(1, [], [1])])
 
 
-def test_a_vocabulary_too_wide_for_columns_is_stored_whole(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(wide_tables, "MAX_COLUMNS_PER_MEASURE", 2)
-    calls = table(spark, CALLS, [(1, "a", 1.0), (1, "c", 2.0), (2, "b", None)])
-    wide_tables.wide_usage_job(calls, str(tmp_path))
-    assert_rows(
-        spark.read.parquet(f"{tmp_path}/table"),
-        [(1, [1.0, 0.0, 2.0], [1, 0, 1]), (2, [0.0, 0.0, 0.0], [0, 0, 0])],
-    )
+@pytest.mark.parametrize("n_values", [1_001, 3_000])
+def test_every_value_gets_its_own_stored_column(spark, tmp_path, n_values):
+    def assert_stored(path: str, n_columns: int, last_value: str, where: str, expected: tuple):
+        stored = pq.read_table(f"{path}/table")
+        legend = dict(rows_of(spark.read.parquet(f"{path}/legend").select("value", "wide_columns")))
+        names = [name for own in legend.values() for name in own]
+        assert len(names) == n_columns and sorted(names) == sorted(stored.column_names[1:])
+        (row,) = stored.filter(pc.field(where) == n_values - 1).to_pylist()
+        assert tuple(row[name] for name in legend[last_value]) == expected
+
+    values = spark.range(n_values, numPartitions=1)
+    wide_tables.one_hot_job(values.selectExpr("id", "id AS code"), f"{tmp_path}/codes", ["code"])
+    assert_stored(f"{tmp_path}/codes", n_values, str(n_values - 1), "id", (1,))
+    calls = values.selectExpr(f"{n_values - 1}L user_id", "string(id) call_type", "id / 1 duration")
+    (row,) = wide_tables.wide_usage_job(calls, f"{tmp_path}/usage").collect()
+    assert_stored(f"{tmp_path}/usage", 2 * n_values, "999", "user_id", (999.0, 1))
+    assert sorted(row.mins) == list(range(n_values))
