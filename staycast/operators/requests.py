@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.encoding import feature_vector, is_finite, is_listed
 from staycast.functions.rates import is_flagged
 from staycast.functions.sql import named, quote
+from staycast.functions.strict_json import read_members
 from staycast.model import TreeModel
 from staycast.operators.features import encode_features
 from staycast.operators.scoring import with_probabilities, with_probability
@@ -26,38 +27,37 @@ def decode(requests: DataFrame) -> DataFrame:
     ``error`` is the first that applies: ``bad_json`` unless the body is one standard JSON object,
     ``missing_key`` if it lacks one of ``REQUEST_KEYS``, ``bad_value`` if a numeric feature is not
     a finite JSON number. With an error all values are null. Otherwise ``state`` is null unless it
-    was sent as a string, and ``area_code`` unless it was sent as a number.
+    was sent as a string, and ``area_code`` unless it was sent as a number. Of a repeated key the
+    last counts.
 
-    Of a repeated key the last counts. Spark offers that for nested objects only as a session
-    setting, which this turns on.
+    Bodies are read in the JVM. Only those that it rejects go to Python, for a second opinion.
     """
-    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     kept = [quote(name) for name in requests.columns]
     state, area = "_sent.State", "_sent.Area_Code"
-    texts = _with_sent_values(requests).selectExpr(
-        *kept,
-        "_sent IS NOT NULL AS _is_object",
-        f"{state} IS NOT NULL AND {area} IS NOT NULL AS _has_codes",
-        f"if(schema_of_variant({state}) = 'STRING', string({state}), NULL) AS state",
-        f"if(schema_of_variant({area}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({area} AS double))"
-        " AS area_code",
-        *(f"to_json(_sent.{name}) AS _{name}" for name in NUMERIC_FEATURES),
+    members = {
+        "has_keys": " AND ".join(f"_sent.{key} IS NOT NULL" for key in REQUEST_KEYS),
+        "state": f"if(schema_of_variant({state}) = 'STRING', string({state}), NULL)",
+        "area_code": f"if(schema_of_variant({area}) IN ('STRING', 'BOOLEAN'), NULL,"
+        f" try_cast({area} AS double))",
+        # Written back as JSON, a string keeps its quotes, so only true numbers survive the cast.
+        **{key.lower(): f"try_cast(to_json(_sent.{key}) AS double)" for key in NUMERIC_FEATURES},
+    }
+    first_reading = F.when(F.col("_sent").isNotNull(), F.struct(*named(**members)))
+    rejected_body = F.when(F.col("_first").isNull(), F.col("body"))
+    second_reading = read_members(rejected_body, REQUEST_KEYS[:1], REQUEST_KEYS[1:])
+    read = (
+        _with_sent_values(requests)
+        .select(*kept, _computed_once(first_reading).alias("_first"))
+        .select(*kept, _computed_once(F.coalesce("_first", second_reading)).alias("_read"))
     )
-    has_numbers = " AND ".join(f"_{name} IS NOT NULL" for name in NUMERIC_FEATURES)
-    # Written back as JSON, a string keeps its quotes, so only true numbers survive the cast.
-    typed = texts.selectExpr(
-        "*",
-        f"_has_codes AND {has_numbers} AS _has_keys",
-        *(f"try_cast(_{name} AS double) AS {name.lower()}" for name in NUMERIC_FEATURES),
-    )
-    all_finite = " AND ".join(is_finite(name.lower()) for name in NUMERIC_FEATURES)
+    all_finite = " AND ".join(is_finite(f"_read.{key}") for key in NUMERIC_FEATURES)
     error = f"""
-        CASE WHEN NOT _is_object THEN 'bad_json'
-             WHEN NOT _has_keys THEN 'missing_key'
+        CASE WHEN _read IS NULL THEN 'bad_json'
+             WHEN NOT _read.has_keys THEN 'missing_key'
              WHEN ({all_finite}) IS NOT TRUE THEN 'bad_value' END"""
-    return typed.selectExpr("*", f"explode(array({error})) AS error").selectExpr(
-        *kept, "error", *(f"if(error IS NULL, {name}, NULL) AS {name}" for name in VALUE_COLUMNS)
-    )
+    values = (f"if(error IS NULL, _read.{name}, NULL) AS {name}" for name in VALUE_COLUMNS)
+    judged = read.withColumn("error", _computed_once(F.expr(error)))
+    return judged.selectExpr(*kept, "error", *values)
 
 
 def valid_features(requests: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -163,8 +163,12 @@ def _with_sent_values(requests: DataFrame) -> DataFrame:
     fields = ", ".join(f"{key}: variant" for key in REQUEST_KEYS)
     schema = f"items array<struct<{fields}>>, damaged string"
     document = F.from_json(text, schema, _STANDARD_JSON | {"columnNameOfCorruptRecord": "damaged"})
-    # A one-row generator keeps the optimizer from copying the parser into every later filter.
-    parsed = requests.select("*", F.explode(F.array(document)).alias("_parsed"))
+    parsed = requests.withColumn("_parsed", _computed_once(document))
     before, after = (F.expr(f"to_json(get(_parsed.items, {at}).State)") for at in (0, 2))
     is_sound = (before == digest) & (after == digest) & F.col("_parsed.damaged").isNull()
     return parsed.withColumn("_sent", F.when(is_sound, F.expr("get(_parsed.items, 1)")))
+
+
+def _computed_once(value: Column) -> Column:
+    """A one-row generator, which keeps the optimizer from copying ``value`` into later filters."""
+    return F.explode_outer(F.array(value))

@@ -41,6 +41,18 @@ def request_body(**changes) -> str:
     return json.dumps({"State": "CA", "Area_Code": 408} | numbers | changes)
 
 
+# Valid requests, made up to exceed what Spark's own JSON parser accepts.
+BEYOND_PARSER_LIMITS = [
+    f"{request_body()[:-1]}, {member}}}"
+    for member in (
+        f'"Extra": {"1" * 1_001}',
+        f'"Extra": {"[" * 998}{"]" * 998}',
+        f'"{"k" * 50_001}": 1',
+        f'"Day_Mins": 1.{"0" * 1_100}',
+    )
+]
+
+
 def build_tables(seed: int = 5) -> dict[str, list[tuple]]:
     """The rows of all six tables."""
     rng = random.Random(seed)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from staycast.operators.requests import REQUEST_KEYS, VALUE_COLUMNS, decode
 from staycast.schema import NUMERIC_FEATURES
-from tests.awkward_data import request_body
+from tests.awkward_data import BEYOND_PARSER_LIMITS, request_body
 from tests.helpers import rows_of, table
 
 VALID = request_body()
@@ -75,6 +75,22 @@ def test_every_cut_off_or_damaged_copy_of_a_request(spark):
     assert_decoded_strictly(spark, [*cut_off, *damaged, escaped_key, very_long])
 
 
+def test_valid_requests_beyond_the_limits_of_the_fast_parser(spark):
+    bodies = BEYOND_PARSER_LIMITS
+    cut_off = [body[:-2] for body in bodies]
+    damaged = [body.replace("[]", "[,]").replace("0000", "00 0", 1) for body in bodies]
+    incomplete = [body.replace('"State"', '"state"') for body in bodies]
+    assert {read_strictly(body)[0] for body in bodies} == {None}
+    assert_decoded_strictly(spark, [*bodies, *cut_off, *damaged, *incomplete])
+
+
+def test_nesting_has_no_limit_and_the_session_is_left_alone(spark):
+    body = f'{VALID[:-1]}, "Extra": {"[" * 100_000}{"]" * 100_000}}}'
+    (row,) = rows_of(decode(table(spark, "body string", [(body,)])).drop("body"))
+    assert row == read_strictly(VALID)
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_random_damage_near_nested_and_repeated_values(spark):
     rng = random.Random(1)
     sound = [
