@@ -1,6 +1,6 @@
 """Checks on the raw tables, for what preprocessing would accept or skip without a word."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from staycast.functions.encoding import FINITE_DURATION, is_finite, is_listed
@@ -16,6 +16,16 @@ _ROW_RULES = {
     "bad_counter": " AND ".join(f"{counter} >= 0" for counter in COUNTERS),
 }
 
+# This many callers are collected. Each of the others has under a thousandth of the calls.
+BUSIEST_CALLERS = 1_000
+
+# A call's outcome, unless its caller is not a subscriber.
+_OWN_OUTCOME = f"""
+    CASE WHEN user_id IS NULL THEN 'no_user'
+         WHEN NOT {is_listed("call_type", CALL_TYPES)} THEN 'unlisted_type'
+         WHEN {is_finite("duration")} THEN 'used'
+         ELSE 'no_duration' END"""
+
 
 def subscriber_audit(subscribers: DataFrame, calls: DataFrame) -> DataFrame:
     """One row per check, with the number of subscriber rows or ids that it finds.
@@ -44,28 +54,59 @@ def subscriber_audit(subscribers: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def with_call_outcome(calls: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """Add ``outcome``: ``used``, or the first reason why the features leave the call out.
+def outcomes_by_caller(calls: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Calls and finite minutes per caller, delivery day and ``outcome``.
+
+    The outcome is ``used``, or the first reason why the features leave a call out. Calls are folded
+    before they meet the subscribers, so the busiest caller is a few rows like any other.
+    """
+    folded = calls.groupBy("user_id", "load_date", *named(own_outcome=_OWN_OUTCOME)).agg(
+        *named(n_calls="count(*)", mins=f"coalesce(sum({FINITE_DURATION}), 0D)")
+    )
+    known = subscribers.select("user_id").distinct().withColumn("is_known", F.lit(True))
+    outcome = "if(is_known OR user_id IS NULL, own_outcome, 'unknown_user') AS outcome"
+    matched = folded.join(known, "user_id", "left")
+    return matched.selectExpr("user_id", "load_date", outcome, "n_calls", "mins")
+
+
+def outcome_totals(by_caller: DataFrame) -> DataFrame:
+    """``outcomes_by_caller`` summed per delivery day and outcome."""
+    totals = named(n_calls="sum(n_calls)", mins="sum(mins)")
+    return by_caller.groupBy("load_date", "outcome").agg(*totals)
+
+
+def calls_set_aside(calls: DataFrame, by_caller: DataFrame) -> DataFrame:
+    """The calls that are not ``used``, with their ``outcome``, given ``outcomes_by_caller``.
 
-    Calls are matched against the unknown callers and not against all subscribers. That list is
-    normally short enough for Spark to broadcast, so the calls themselves are not shuffled.
+    Calls are matched against the unknown callers, who are normally few enough to be broadcast. If
+    they are not, the busiest callers still cause no skew. They are judged from a short list, which
+    drops their used calls ahead of the join, and the rest pass through it under scattered keys.
     """
-    callers = calls.where("user_id IS NOT NULL").select("user_id").distinct()
-    known = subscribers.groupBy("user_id").count()
-    # Spark would move an anti join below ``distinct`` and shuffle every call of the busiest user.
-    strangers = callers.join(known, "user_id", "left").where("count IS NULL").select("user_id")
-    strangers = materialize(strangers).withColumn("_is_stranger", F.lit(True))
-    outcome = f"""
-        CASE WHEN user_id IS NULL THEN 'no_user'
-             WHEN _is_stranger THEN 'unknown_user'
-             WHEN NOT {is_listed("call_type", CALL_TYPES)} THEN 'unlisted_type'
-             WHEN {is_finite("duration")} THEN 'used'
-             ELSE 'no_duration' END"""
-    matched = calls.join(strangers, "user_id", "left")
-    return matched.withColumn("outcome", F.expr(outcome)).drop("_is_stranger")
-
-
-def outcome_totals(judged_calls: DataFrame) -> DataFrame:
-    """Calls and finite minutes per delivery day and outcome."""
-    totals = named(n_calls="count(*)", mins=f"coalesce(sum({FINITE_DURATION}), 0D)")
-    return judged_calls.groupBy("load_date", "outcome").agg(*totals)
+    callers = (
+        by_caller.where("user_id IS NOT NULL")
+        .groupBy("user_id")
+        .agg(*named(is_stranger="any(outcome = 'unknown_user')", n_calls="sum(n_calls)"))
+    )
+    busiest = callers.orderBy(F.desc("n_calls"), "user_id").limit(BUSIEST_CALLERS).collect()
+
+    def is_among(rows: list[Row]) -> str:
+        return is_listed("user_id", [row.user_id for row in rows]) if rows else "false"
+
+    is_settled = f"(user_id IS NULL OR {is_among(busiest)})"
+    is_busy_stranger = is_among([row for row in busiest if row.is_stranger])
+    working = {
+        "outcome": f"if({is_busy_stranger}, 'unknown_user', {_OWN_OUTCOME})",
+        "_caller": f"if({is_settled}, NULL, user_id)",
+        "_scatter": f"if({is_settled}, xxhash64(*), 0)",
+    }
+    strangers = callers.where("is_stranger").selectExpr(
+        "user_id AS _caller", "0L AS _scatter", "is_stranger AS _is_stranger"
+    )
+    return (
+        calls.select("*", *named(**working))
+        .where("_caller IS NOT NULL OR outcome != 'used'")
+        .join(materialize(strangers), ["_caller", "_scatter"], "left")
+        .withColumn("outcome", F.expr("if(_is_stranger, 'unknown_user', outcome)"))
+        .where("outcome != 'used'")
+        .select(*calls.columns, "outcome")
+    )

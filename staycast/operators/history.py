@@ -1,5 +1,7 @@
 """Questions about past training runs: which model is newest, good enough, or worse than before."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from staycast.functions.encoding import OTHER_STATE, is_finite, is_listed
 from staycast.functions.sql import named
 from staycast.operators.curves import quality
 from staycast.operators.joins import lookup
-from staycast.operators.metrics import binary_metrics, outcome_counts, usable, with_rates
+from staycast.operators.metrics import outcome_counts, usable, with_rates
 from staycast.operators.ordered import earlier_maxima
 from staycast.schema import STATES
 from staycast.sources.scratch import materialize
@@ -51,14 +53,28 @@ def gate_by_state(predictions: DataFrame, subscribers: DataFrame) -> DataFrame:
     """The release verdict on every run within each state.
 
     A user's state is the first listed one among their rows, so no prediction counts twice.
+    Predictions are counted per run and user first, so a busy or null user cannot skew the join.
     """
     homes = (
         subscribers.where(is_listed("state", STATES))
         .groupBy("user_id")
         .agg(F.min("state").alias("state"))
     )
-    placed = lookup(usable(predictions), homes, ["user_id"]).fillna(OTHER_STATE, ["state"])
-    return binary_metrics(placed, ["run_id", "state"]).select("run_id", "state", *VERDICT_COLUMNS)
+    by_user = outcome_counts(usable(predictions), ["run_id", "user_id"])
+    by_state = (
+        lookup(by_user, homes, ["user_id"])
+        .fillna(OTHER_STATE, ["state"])
+        .groupBy("run_id", "state")
+        .agg(*(F.sum(name).alias(name) for name in ("tp", "fp", "fn", "tn", "n_rows")))
+    )
+    return with_rates(by_state).select("run_id", "state", *VERDICT_COLUMNS)
+
+
+def with_auc(runs: DataFrame, predictions: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    """Add ``roc_auc`` and ``further`` measures of quality to rows with distinct ``run_id``."""
+    own = predictions.join(runs.select("run_id"), "run_id", "left_semi")
+    measured = quality(own, ["run_id"]).select("run_id", "roc_auc", *further)
+    return runs.join(measured, "run_id", "left")
 
 
 def quality_trend(runs: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -98,6 +114,6 @@ def parameter_leaderboard(runs: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def _judged_runs(runs: DataFrame, predictions: DataFrame) -> DataFrame:
-    """The successful runs that have an AUC. Both sides of the join have one row per run."""
+    """The successful runs that have an AUC. The predictions of other runs are never ranked."""
     successes = runs.where(SUCCEEDED).withColumnRenamed("entity_id", "run_id")
-    return successes.join(quality(predictions, ["run_id"]).where("roc_auc IS NOT NULL"), "run_id")
+    return with_auc(successes, predictions, ["passed"]).where("roc_auc IS NOT NULL")

@@ -4,18 +4,19 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from staycast.operators.audit import outcome_totals, with_call_outcome
+from staycast.operators.audit import calls_set_aside, outcome_totals, outcomes_by_caller
 from staycast.operators.history import latest_successful, workflows_without_success
 from staycast.sources.files import write_parquet
+from staycast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
 def account_for_calls(calls: DataFrame, subscribers: DataFrame, set_aside_path: str) -> DataFrame:
     """Total all calls by delivery day and outcome, and store those that the features leave out."""
-    judged = with_call_outcome(calls, subscribers)
-    write_parquet(judged.where("outcome != 'used'"), set_aside_path)
-    return outcome_totals(judged)
+    by_caller = materialize(outcomes_by_caller(calls, subscribers))
+    write_parquet(calls_set_aside(calls, by_caller), set_aside_path)
+    return outcome_totals(by_caller)
 
 
 def find_latest_models(runs: DataFrame, unsuccessful_path: str) -> DataFrame:

@@ -70,12 +70,29 @@ def cut_small_groups(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(ordered, "MIN_CUTS_PER_GROUP", 2)
 
 
+def outage(*arguments, **options):
+    """Stands in for any step that is to fail."""
+    raise OSError("made-up outage")
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run the frame, and return the physical plan that adaptive execution settled on."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run the frame without adaptive execution, and return how many rows its shuffles moved."""
+
+    def moved(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(moved(children.apply(at)) for at in range(children.size()))
+        return below + (written.get().value() if written.isDefined() else 0)
+
+    frame.collect()
+    return moved(frame._jdf.queryExecution().executedPlan())
+
+
 def _sort_key(value):
     if value is None:
         return (0,)

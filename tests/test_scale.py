@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from staycast.model import TreeModel
-from staycast.operators import features
+from staycast.operators import audit, features, history, joins
 from staycast.operators.scoring import with_margin
 from staycast.queries import evaluation, explanation, preparation, scoring, serving
-from tests.helpers import assert_rows, final_plan
+from staycast.sources.scratch import materialize
+from tests.helpers import assert_rows, final_plan, shuffled_rows
 
 
 def test_a_hot_subscriber_is_split_across_tasks_in_the_usage_join(spark, configure):
@@ -26,6 +28,55 @@ def test_a_hot_subscriber_is_split_across_tasks_in_the_usage_join(spark, configu
     assert "skew=true" in final_plan(joined)
 
 
+@pytest.fixture
+def shuffle_joins(configure):
+    """Joins and aggregates as on a large table, without Spark's own remedies for skew."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.enabled": False,
+            "spark.sql.shuffle.partitions": 16,
+        }
+    )
+
+
+def largest_share(rows) -> float:
+    """The share of the rows that the fullest task ends up with."""
+    sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_salted_joins_deal_a_hot_key_to_many_tasks(spark, shuffle_joins):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    table = spark.range(0, 30_000, 3).selectExpr("id AS key", "-id AS value")
+    joined = joins.salted_join(rows, table, ["key"], "id", "left")
+    assert_rows(joined, rows.join(table, "key", "left"))
+    counted = joins.with_group_aggregates(rows, ["key"], "id", {"n": "count(*)"}, "n > 1")
+    assert_rows(counted.groupBy("key", "n").count(), [(0, 15_000, 15_000)])
+    assert max(largest_share(joined), largest_share(counted)) < 0.2
+
+
+@pytest.mark.parametrize(("busiest", "n_set_aside"), [("0", 0), ("-1", 40_000), ("NULL", 40_000)])
+def test_the_busiest_caller_does_not_skew_accounting(spark, shuffle_joins, busiest, n_set_aside):
+    caller = f"if(id < 40000, {busiest}, id % 2000 + 1) AS user_id"
+    columns = "id", caller, "'Day' AS call_type", "1D AS duration", "DATE'2025-03-01' AS load_date"
+    calls = materialize(spark.range(44_000).selectExpr(*columns))
+    by_caller = audit.outcomes_by_caller(calls, spark.range(1_901).toDF("user_id"))
+    assert shuffled_rows(by_caller) < 10_000
+    set_aside = audit.calls_set_aside(calls, materialize(by_caller))
+    assert shuffled_rows(set_aside) < n_set_aside + 3_000
+    assert set_aside.count() == n_set_aside + 200 and largest_share(set_aside) < 0.2
+    assert (final_plan(by_caller) + final_plan(set_aside)).count("call_type:string") == 2
+
+
+@pytest.mark.parametrize("busiest", ["0", "NULL"])
+def test_a_busy_user_is_folded_before_the_gate_finds_states(spark, shuffle_joins, busiest):
+    user = f"if(id < 50000, {busiest}, id) AS user_id"
+    predictions = spark.range(51_000).selectExpr("'run' run_id", user, "1 label", "id / 1e5 prob")
+    subscribers = spark.range(100).selectExpr("id AS user_id", "'CA' AS state")
+    assert shuffled_rows(history.gate_by_state(predictions, subscribers)) < 3_000
+
+
 def test_usage_takes_one_shuffle_after_a_partial_aggregate(small):
     plan = final_plan(preparation.usage_pivot(small.spark, small.folder))
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_sum")
@@ -40,7 +91,8 @@ def test_scoring_reads_only_what_it_needs(small):
 @pytest.mark.parametrize("query", [scoring.expected_leavers, serving.shadow_scoring])
 def test_all_models_score_in_one_columnar_pass(awkward, query):
     plan = final_plan(query(awkward.spark, awkward.folder))
-    assert plan.count("EvalPython") == plan.count("ArrowEvalPython") == 1
+    assert plan.count("EvalPython") == plan.count("ArrowEvalPython")
+    assert plan.count("ArrowEvalPython [add_up_trees") == 1
 
 
 def test_a_model_of_a_thousand_trees_can_be_applied(small):
