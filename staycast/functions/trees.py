@@ -21,20 +21,18 @@ def margin(model: TreeModel, staged: bool = False) -> Column:
     """
     inputs = model.used_features or model.features[:1]
     trees = [_flatten(tree, inputs) for tree in model.trees.values()]
-    tests = {step for steps, _ in trees for step in steps if isinstance(step, tuple)}
 
     # The function is local so that it travels with the task: executors need not have this package.
     @F.arrow_udf("array<double>" if staged else "double")
     def add_up_trees(*columns: pa.Array) -> pa.Array:
         values = [column.to_numpy(zero_copy_only=False) for column in columns]
-        goes_left = {(slot, threshold): values[slot] <= threshold for slot, threshold in tests}
         total, history = np.zeros(len(values[0])), []
         for steps, leaf_values in trees:
             reached = []
             for step in steps:
                 if isinstance(step, tuple):
-                    left, right = reached.pop(), reached.pop()
-                    step = right + goes_left[step] * (left - right)
+                    (slot, threshold), left, right = step, reached.pop(), reached.pop()
+                    step = right + (values[slot] <= threshold) * (left - right)
                 reached.append(step)
             total = total + leaf_values.take(reached.pop())
             if staged:

@@ -42,13 +42,17 @@ def importance(explained: DataFrame, model: TreeModel) -> DataFrame:
     """Features ranked by mean absolute contribution, with the direction in which each one pushes.
 
     ``correlation`` is between a feature's value and its contribution; null if either is constant.
+    Without any explained row, every feature has the importance 0.
     """
     both_vary = "min(value) < max(value) AND min(shap) < max(shap)"
     pearson = "try_divide(covar_pop(value, shap), stddev_pop(value) * stddev_pop(shap))"
+    slots = explained.sparkSession.range(len(model.features), numPartitions=1)
+    mean = "coalesce(avg(abs(shap)), 0D)"
     summary = (
         _by_slot(explained, model, [])
+        .unionByName(slots.selectExpr("int(id) AS slot"), allowMissingColumns=True)
         .groupBy("slot")
-        .agg(*named(mean_abs_shap="avg(abs(shap))", r=f"if({both_vary}, {pearson}, NULL)"))
+        .agg(*named(mean_abs_shap=mean, r=f"if({both_vary}, {pearson}, NULL)"))
     )
     # One row per feature is left, so a sorted list can do the ranking.
     ranking = "sort_array(collect_list(struct(-mean_abs_shap, slot, mean_abs_shap, r)))"

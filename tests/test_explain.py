@@ -1,4 +1,5 @@
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -6,6 +7,7 @@ import pytest
 
 from staycast.model import Leaf, Split, TreeModel
 from staycast.operators import explain
+from staycast.operators.sampling import sample_preprocessed
 from staycast.operators.scoring import with_margin
 from staycast.queries import explanation
 from staycast.schema import FEATURES
@@ -124,3 +126,21 @@ def test_a_sample_that_is_too_small_grows_until_it_is_accurate(medium):
     )
     errors = [abs(estimate - means[feature]) for feature, _, estimate in rows_of(estimates)]
     assert 1e-6 < max(errors) <= 0.25 * max(means.values())
+
+
+def test_a_real_sample_is_within_five_percent(medium, monkeypatch):
+    exact = explanation.global_importance(medium.spark, medium.folder)
+    means = dict(rows_of(exact.select("feature", "mean_abs_shap")))
+    copies = medium.table("subscribers").selectExpr("*", "explode(sequence(1, 40)) AS n").drop("n")
+    monkeypatch.setattr(explain, "sample_preprocessed", draw := Mock(wraps=sample_preprocessed))
+    estimates = explain.estimate_importance(
+        copies, medium.table("calls"), medium.model(), first_sample=1_000
+    )
+    errors = [abs(estimate - means[feature]) for feature, _, estimate in rows_of(estimates)]
+    assert draw.call_args.args[2] < copies.count() / 5
+    assert 1e-6 < max(errors) <= 0.05 * max(means.values())
+
+
+def test_every_feature_is_ranked_even_without_subscribers(empty):
+    expected = [(feature, 0.0, None, at) for at, feature in enumerate(FEATURES, 1)]
+    assert_rows(explanation.global_importance(empty.spark, empty.folder), expected)
