@@ -40,6 +40,9 @@ IS_COUNTED_CALL = f"call_type IN ({literals(CALL_TYPES)}) AND {is_finite('durati
 # A call's duration where it is finite, otherwise null, so that aggregates skip it.
 FINITE_DURATION = f"if({is_finite('duration')}, duration, NULL)"
 
+# All of a subscriber's counted calls, from the usage or feature columns.
+N_CALLS = " + ".join(f"{kind.lower()}_calls" for kind in CALL_TYPES)
+
 # The state for reports: null and unlisted values are pooled.
 OTHER_STATE = "other"
 REPORTED_STATE = f"if({is_listed('state', STATES)}, state, {literal(OTHER_STATE)})"

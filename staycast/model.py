@@ -7,6 +7,9 @@ from dataclasses import dataclass, field
 
 from staycast.schema import FEATURES
 
+# Models travel inside query plans to every task, so none is fitted or loaded beyond this size.
+MAX_NODES = 250_000
+
 
 @dataclass(frozen=True)
 class Leaf:
@@ -55,6 +58,11 @@ class TreeModel:
         nodes = (node for tree in self.trees.values() for node in walk(tree))
         return {node.feature for node in nodes if isinstance(node, Split)}
 
+    @property
+    def n_nodes(self) -> int:
+        """The number of splits and leaves in all trees."""
+        return sum(1 for tree in self.trees.values() for _ in walk(tree))
+
     @property
     def used_features(self) -> list[str]:
         """The features that some tree splits on, in feature order."""

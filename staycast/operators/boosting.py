@@ -14,10 +14,10 @@ from staycast.concurrency import in_parallel
 from staycast.functions.encoding import feature_vector
 from staycast.functions.sql import literal
 from staycast.functions.trees import sigmoid
-from staycast.model import Leaf, Node, Split, TreeModel
+from staycast.model import MAX_NODES, Leaf, Node, Split, TreeModel
 from staycast.operators.scoring import with_margin
 from staycast.schema import DEFAULT_SEED, FEATURES
-from staycast.sources.scratch import checkpoint_root, scratch_folder
+from staycast.sources.scratch import checkpoint, scratch_folder
 
 MIN_ROWS_PER_LEAF = 20
 
@@ -41,6 +41,12 @@ class BoostingParams:
     def __post_init__(self) -> None:
         if not (0 < self.lr <= 1 and self.num_leaves >= 2 and self.n_estimators >= 1):
             raise ValueError(f"need 0 < lr <= 1, two leaves and one tree at least: {self}")
+        self.require_room()
+
+    def require_room(self, n_earlier_nodes: int = 0) -> None:
+        """Refuse settings whose trees could make a model too large to load."""
+        if n_earlier_nodes + self.n_estimators * (2 ** (self.max_depth + 1) - 1) > MAX_NODES:
+            raise ValueError(f"{self} could give a model of more than {MAX_NODES} tree nodes")
 
     @property
     def max_depth(self) -> int:
@@ -51,24 +57,24 @@ class BoostingParams:
 DEFAULT_PARAMS = BoostingParams()
 
 
-def training_examples(features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Feature rows as MLlib's ``features`` and ``label``, evenly partitioned and checkpointed.
+def training_examples(
+    features: DataFrame, keep: Sequence[str] = (), n_rows: int | None = None
+) -> DataFrame:
+    """Feature rows as MLlib's ``features`` and ``label``, checkpointed in tasks of a good size.
 
     A fit reads them hundreds of times. The checkpoint keeps the upstream plan out of all those
-    tasks, and a lost executor's share is read again instead of being computed again.
+    tasks, and a lost executor's share is read again instead of being computed again. The rows are
+    counted only without ``n_rows``, and shuffled only if they lie in too few partitions.
     """
-    spark, n_rows = features.sparkSession, features.count()
+    n_rows = features.count() if n_rows is None else n_rows
     if n_rows == 0:
         raise ValueError("there are no training rows")
     most, fewest = (-(-n_rows // size) for size in _ROWS_PER_TASK)
-    tasks = max(fewest, min(most, spark.sparkContext.defaultParallelism))
-    checkpoint_root(spark)
-    vector = array_to_vector(F.expr(feature_vector()))
-    return (
-        features.repartition(tasks)
-        .select(vector.alias("features"), F.expr("double(churn) AS label"), *keep)
-        .checkpoint()
-    )
+    tasks = max(fewest, min(most, features.sparkSession.sparkContext.defaultParallelism))
+    has_enough = features.rdd.getNumPartitions() >= tasks
+    rows = features.coalesce(tasks) if has_enough else features.repartition(tasks)
+    vector = array_to_vector(F.expr(feature_vector())).alias("features")
+    return checkpoint(rows.select(vector, F.expr("double(churn) AS label"), *keep))
 
 
 def fit(examples: DataFrame, params: BoostingParams) -> TreeModel:
@@ -93,13 +99,16 @@ def fit(examples: DataFrame, params: BoostingParams) -> TreeModel:
     return TreeModel(trees, FEATURES, asdict(params))
 
 
-def extend(features: DataFrame, previous: TreeModel, params: BoostingParams) -> TreeModel:
+def extend(
+    features: DataFrame, previous: TreeModel, params: BoostingParams, n_rows: int | None = None
+) -> TreeModel:
     """Keep the trees of ``previous`` and add ``params.n_estimators`` more, from its margins on.
 
     MLlib's boosting cannot start from given margins, so each tree is one Newton step on the log
     loss (LogitBoost; Friedman, Hastie and Tibshirani, 2000): a regression tree on gradient over
     curvature, weighted by the curvature. The floor on the curvature keeps a step from overshooting.
     """
+    params.require_room(previous.n_nodes)
     spark = features.sparkSession
     learner = DecisionTreeRegressor(
         labelCol="target",
@@ -113,11 +122,11 @@ def extend(features: DataFrame, previous: TreeModel, params: BoostingParams) ->
     step = [f"(label - {prob}) / {curvature} AS target", f"{curvature} AS curvature"]
     next_margin = f"margin + {literal(float(params.lr))} * prediction AS margin"
 
-    examples = training_examples(with_margin(features, previous), ["margin"])
+    examples = training_examples(with_margin(features, previous), ["margin"], n_rows)
     fitted = []
     for count in range(params.n_estimators):
         if count and count % _TREES_PER_CHECKPOINT == 0:
-            examples = examples.checkpoint()
+            examples = checkpoint(examples)
         fitted.append(learner.fit(examples.selectExpr("features", *step)))
         examples = fitted[-1].transform(examples).selectExpr("features", "label", next_margin)
 

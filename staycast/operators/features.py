@@ -28,7 +28,7 @@ def fill_missing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.fillna(0, list(columns))
 
 
-def usage_by_type(calls: DataFrame) -> DataFrame:
+def usage_by_type(calls: DataFrame, *further_keys: str) -> DataFrame:
     """One row per caller with the sum and count of finite durations for each listed call type.
 
     Conditional aggregates need one shuffle where ``pivot`` needs two, fold a busy account before
@@ -41,15 +41,15 @@ def usage_by_type(calls: DataFrame) -> DataFrame:
         measures[f"{kind.lower()}_calls"] = f"count({duration})"
     return (
         calls.where("user_id IS NOT NULL")
-        .selectExpr("user_id", "call_type", f"{FINITE_DURATION} AS minutes")
-        .groupBy("user_id")
+        .selectExpr("user_id", *further_keys, "call_type", f"{FINITE_DURATION} AS minutes")
+        .groupBy("user_id", *further_keys)
         .agg(*named(**measures))
     )
 
 
-def counted_usage(calls: DataFrame) -> DataFrame:
+def counted_usage(calls: DataFrame, *further_keys: str) -> DataFrame:
     """Like ``usage_by_type``, without all-zero callers. The scan skips what does not count."""
-    return usage_by_type(calls.where(IS_COUNTED_CALL))
+    return usage_by_type(calls.where(IS_COUNTED_CALL), *further_keys)
 
 
 def attach_usage(subscribers: DataFrame, usage: DataFrame, how: str = "left") -> DataFrame:

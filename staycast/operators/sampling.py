@@ -6,6 +6,8 @@ rows are numbered first and draw independently.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,17 +33,29 @@ _BITS_PER_PASS = 12
 _UNHASHED = {name.lower() for name in USAGE if name.endswith("_Mins")}
 
 
-def holdout_split(rows: DataFrame, percent: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
+class SplitRows(NamedTuple):
+    """Rows with their ``split``, and how many there are on each side."""
+
+    rows: DataFrame
+    sizes: dict[str, int]
+
+
+def holdout(rows: DataFrame, percent: int = 20, seed: int = DEFAULT_SEED) -> SplitRows:
     """Add ``split``: ``validation`` for ``percent`` of the rows, rounded up, else ``train``."""
     return _split(rows, ["validation", "train"], lambda n: [(n * percent + 99) // 100], seed)
 
 
+def holdout_split(rows: DataFrame, percent: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The rows of ``holdout``."""
+    return holdout(rows, percent, seed).rows
+
+
 def three_way_split(
     rows: DataFrame, cuts: tuple[float, float] = (0.7, 0.9), seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add ``split``: shuffle, then cut at two fractions into train, validation and test rows."""
     sides = ["train", "validation", "test"]
-    return _split(rows, sides, lambda n: [int(cut * n) for cut in cuts], seed)
+    return _split(rows, sides, lambda n: [int(cut * n) for cut in cuts], seed).rows
 
 
 def with_fold(rows: DataFrame, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -52,7 +66,7 @@ def with_fold(rows: DataFrame, folds: int, seed: int = DEFAULT_SEED) -> DataFram
 def sample_rows(rows: DataFrame, size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``size`` rows without replacement, or all if there are fewer."""
     split = _split(rows, ["drawn", "left out"], lambda n: [min(size, n)], seed)
-    return split.where("split = 'drawn'").drop("split")
+    return split.rows.where("split = 'drawn'").drop("split")
 
 
 def sample_preprocessed(
@@ -69,20 +83,24 @@ def sample_preprocessed(
 
 def _split(
     rows: DataFrame, sides: Sequence[str], ends: Callable[[int], list[int]], seed: int
-) -> DataFrame:
+) -> SplitRows:
     """Deal the rows to ``sides`` by draw. ``ends`` gives, for n rows, where all but the last end.
 
     Nothing is sorted: the draws at those ranks are searched for, and each row compares its own.
     The input is computed once, and the result is cheap to read again.
     """
-    drawn = _draw(materialize(_count_copies(rows, seed)))
-    bounds = _bounds_at_ranks(drawn.select("_draw"), ends)
+    counted = materialize(_count_copies(rows, seed))
+    n_rows, most_copies = counted.agg(F.sum("_copies"), F.max("_copies")).fillna(0).first()
+    drawn, ranks = _draw(counted, most_copies), ends(n_rows)
+    bounds = _bounds_at_ranks(drawn.select("_draw"), ranks)
     cases = " ".join(f"WHEN _draw <= {b} THEN {literal(side)}" for b, side in zip(bounds, sides))
     side = f"CASE {cases} ELSE {literal(sides[-1])} END"
-    return drawn.selectExpr("* EXCEPT (_draw)", f"{side} AS split")
+    sizes = (end - start for start, end in pairwise([0, *ranks, n_rows]))
+    dealt = drawn.selectExpr("* EXCEPT (_draw)", f"{side} AS split")
+    return SplitRows(dealt, dict(zip(sides, sizes, strict=True)))
 
 
-def _bounds_at_ranks(draws: DataFrame, ranks: Callable[[int], list[int]]) -> list[int]:
+def _bounds_at_ranks(draws: DataFrame, ranks: Sequence[int]) -> list[int]:
     """For each rank k, a number that exactly k draws do not exceed.
 
     A pass counts the draws by their leading bits. The next looks only inside the buckets that a
@@ -95,7 +113,7 @@ def _bounds_at_ranks(draws: DataFrame, ranks: Callable[[int], list[int]]) -> lis
     shift = 64 - _BITS_PER_PASS
     counts = count(draws, shift)
     # Per rank: how many draws are still to be passed, and the bound that has been reached.
-    searches = [(rank, -(2**63) - 1) for rank in ranks(sum(n for _, n in counts))]
+    searches = [(rank, -(2**63) - 1) for rank in ranks]
     while True:
         open_buckets = set()
         for at, (left, bound) in enumerate(searches):
@@ -128,17 +146,16 @@ def _count_copies(rows: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _draw(counted: DataFrame) -> DataFrame:
+def _draw(counted: DataFrame, most_copies: int) -> DataFrame:
     """Restore every copy of the counted rows, each with its own ``_draw``."""
-    few = counted.where(f"_copies <= {COPIES_PER_TASK}").selectExpr("*", "1L AS _first")
-    many = (
-        counted.where(f"_copies > {COPIES_PER_TASK}")
-        .selectExpr("*", f"explode(sequence(1L, _copies, {COPIES_PER_TASK}L)) AS _first")
-        .repartition(counted.sparkSession.sparkContext.defaultParallelism, "_hash", "_first")
-    )
+    runs = counted.where(f"_copies <= {COPIES_PER_TASK}").selectExpr("*", "1L AS _first")
+    if most_copies > COPIES_PER_TASK:
+        runs = runs.union(
+            counted.where(f"_copies > {COPIES_PER_TASK}")
+            .selectExpr("*", f"explode(sequence(1L, _copies, {COPIES_PER_TASK}L)) AS _first")
+            .repartition(counted.sparkSession.sparkContext.defaultParallelism, "_hash", "_first")
+        )
     copies = f"explode(sequence(_first, least(_first + {COPIES_PER_TASK - 1}, _copies)))"
-    return (
-        few.union(many)
-        .selectExpr("*", f"{copies} AS _copy")
-        .selectExpr("* EXCEPT (_copies, _hash, _first, _copy)", "xxhash64(_hash, _copy) AS _draw")
+    return runs.selectExpr("*", f"{copies} AS _copy").selectExpr(
+        "* EXCEPT (_copies, _hash, _first, _copy)", "xxhash64(_hash, _copy) AS _draw"
     )

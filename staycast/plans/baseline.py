@@ -12,6 +12,7 @@ from staycast.operators.monitoring import (
     build_baseline,
 )
 from staycast.operators.scoring import with_probability
+from staycast.sources import editions
 from staycast.sources.files import read_parquet, require_complete, write_parquet
 from staycast.sources.scratch import materialize
 
@@ -23,11 +24,18 @@ def baseline_job(features: DataFrame, model: TreeModel, baseline_path: str) -> D
 
 
 def save_baseline(spark: SparkSession, baseline: Baseline, path: str) -> DataFrame:
-    """Store a baseline's few hundred bins as one file, and return the stored table."""
-    return write_parquet(baseline.to_table(spark).coalesce(1), path, replace=True)
+    """Store and return a baseline. An earlier one at ``path`` stays until this one is whole."""
+    with editions.publishing(spark, path, "baseline") as folder:
+        return write_baseline(spark, baseline, folder)
+
+
+def write_baseline(spark: SparkSession, baseline: Baseline, path: str) -> DataFrame:
+    """Store a baseline's few hundred bins as one file in a new folder, and return that table."""
+    return write_parquet(baseline.to_table(spark).coalesce(1), path)
 
 
 def load_baseline(spark: SparkSession, path: str) -> Baseline:
-    """The baseline that ``save_baseline`` stored."""
+    """The baseline stored at ``path``."""
+    path = editions.resolve(spark, path)
     require_complete(spark, path)
     return Baseline.from_table(read_parquet(spark, path, BASELINE_COLUMNS))

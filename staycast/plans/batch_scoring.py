@@ -34,7 +34,7 @@ def write_scores(scored: DataFrame, scores_path: str) -> int:
     """Store ``user_id`` and ``prob`` as the score CSV. The rows are counted as they are written."""
     written = Observation()
     scores = scored.selectExpr("user_id AS User_id", "prob AS Prob")
-    write_csv(scores.observe(written, F.count("*").alias("rows")), scores_path, replace=True)
+    write_csv(scores.observe(written, F.count("*").alias("rows")), scores_path, "scores")
     return written.get["rows"]
 
 

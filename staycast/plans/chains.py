@@ -14,6 +14,7 @@ from staycast.plans.batch_scoring import read_scores, scoring_job
 from staycast.plans.preparation import features_job, preprocess_job, read_features
 from staycast.plans.training import training_job
 from staycast.sources import storage
+from staycast.sources.editions import resolve
 from staycast.sources.models import load_model
 
 log = logging.getLogger(__name__)
@@ -38,16 +39,19 @@ def run_stages(spark: SparkSession, stages: Sequence[Stage], run_id: str | None
     """
     if run_id is not None and not re.fullmatch(r"[\w.-]+", run_id):
         raise ValueError(f"a run id holds only letters, digits, dots and dashes: {run_id!r}")
+
+    def mark(stage: Stage) -> str:
+        return f"{resolve(spark, stage.output_path)}/_finished-{run_id}"
+
     resuming = run_id is not None
     for stage in stages:
-        mark = f"{stage.output_path}/_finished-{run_id}"
-        resuming = resuming and storage.exists(spark, mark)
+        resuming = resuming and storage.exists(spark, mark(stage))
         if resuming:
             log.info("stage %s of run %s is already finished", stage.name, run_id)
             continue
         _run_with_retries(stage)
         if run_id is not None:
-            storage.write_text(spark, mark, stage.name)
+            storage.touch(spark, mark(stage))
 
 
 def train_from_raw(
@@ -63,9 +67,10 @@ def train_from_raw(
     """Preprocess, encode and train. Returns one row that describes the stored model."""
     train = partial(training_job, spark, features_path, output_path, params)
     stages = _preparation(spark, subscribers_path, calls_path, preprocessed_path, features_path)
-    run_stages(spark, [*stages, Stage("train", train, f"{output_path}/model")], run_id)
-    model = load_model(spark, f"{output_path}/model")
-    return spark.read.parquet(f"{output_path}/metrics").selectExpr(
+    run_stages(spark, [*stages, Stage("train", train, output_path)], run_id)
+    run = resolve(spark, output_path)
+    model = load_model(spark, f"{run}/model")
+    return spark.read.parquet(f"{run}/metrics").selectExpr(
         f"{model.trees[0].cover}L AS n_train",
         "n_rows AS n_validation",
         f"{len(model.features)} AS n_features",

@@ -22,7 +22,7 @@ from staycast.plans.training import (
 )
 from staycast.schema import DEFAULT_SEED
 from staycast.sources.files import write_csv, write_parquet
-from staycast.sources.models import save_model
+from staycast.sources.models import write_model
 from staycast.sources.scratch import materialize
 
 IS_TEST = "split = 'test'"
@@ -68,5 +68,5 @@ def run_experiment(
             lambda: write_explanations(test, model, output_path),
         ],
     )
-    save_model(spark, model, f"{output_path}/model")
+    write_model(spark, model, f"{output_path}/model")
     return TrainingResult(model, scored.selectExpr(*USER_AND_LABEL, "split", "prob"))

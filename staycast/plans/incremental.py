@@ -1,23 +1,29 @@
 """Keep stored usage and scores current by working only on the users whose calls changed."""
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.functions.encoding import N_CALLS
 from staycast.functions.sql import ddl
 from staycast.model import TreeModel
 from staycast.operators.features import active, attach_usage, clean, counted_usage, encode_features
 from staycast.operators.joins import lookup
 from staycast.operators.scoring import with_probability
+from staycast.plans.frozen import frozen_model
 from staycast.schema import TABLES, USAGE_COLUMNS, USAGE_INPUTS
-from staycast.sources.files import read_parquet
+from staycast.sources.files import read_parquet, write_parquet
 from staycast.sources.keyed import KeyedTable
-from staycast.sources.models import load_model
+from staycast.sources.scratch import scratch_folder
 
 _ACCOUNT = {name: kind for name, kind in TABLES["subscribers"].items() if name != "user_id"}
 _BEFORE_ANY_DELIVERY = date(1970, 1, 1)
 
+# Subscribers that are looked up again and again are stored in buckets of about this many.
+ROWS_PER_BUCKET = 250_000
+
 
 def usage_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each caller's minutes and calls per type, as stored under ``path``."""
@@ -45,11 +51,18 @@ class ScoreBook:
         self.usage = usage_table(subscribers.sparkSession, path)
         self.scores = score_table(subscribers.sparkSession, path)
         self._subscribers = active(subscribers).withColumn("account", F.struct(*_ACCOUNT))
-        self._model = model
+        self._model, self._n_buckets = model, 0
+
+    def bucket_subscribers(self) -> None:
+        """Store the subscribers by user, so that an update reads only the buckets it touches."""
+        self._n_buckets = max(math.ceil(self._subscribers.count() / ROWS_PER_BUCKET), 1)
+        bucketed = self._subscribers.withColumn("bucket", self._bucket()).repartition("bucket")
+        folder = scratch_folder(bucketed.sparkSession, "subscribers")
+        self._subscribers = write_parquet(bucketed, folder, partition_by=["bucket"])
 
     def open(self, usage: DataFrame, version: int) -> None:
         """Start a new book from ``usage``, or finish the last update of an existing one."""
-        if not self.usage.versions():
+        if self.usage.version() is None:
             self.usage.upsert(usage, version)
         self.rescore()
 
@@ -58,15 +71,16 @@ class ScoreBook:
 
         The first time, every active subscriber is scored, with or without calls.
         """
-        n_calls = " + ".join(name for name in USAGE_COLUMNS if name.endswith("_calls"))
-        done = max(self.scores.versions(), default=-1)
-        for version in self.usage.versions():
-            if version <= done:
-                continue
-            how = "left" if done < 0 else "inner"
-            joined = clean(attach_usage(self._subscribers, self.usage.changes(version), how))
-            scored = with_probability(encode_features(joined, ["user_id", "account"]), self._model)
-            self.scores.upsert(scored.selectExpr("*", f"{n_calls} AS n_calls"), version)
+        done = self.scores.version()
+        for version in self.usage.versions_after(done):
+            changed = self.usage.changes(version)
+            if done is None:
+                joined = attach_usage(self._subscribers, changed)
+            else:
+                joined = attach_usage(self._subscribers_near(changed), changed, "inner")
+            features = encode_features(clean(joined), ["user_id", "account"])
+            scored = with_probability(features, self._model)
+            self.scores.upsert(scored.selectExpr("*", f"{N_CALLS} AS n_calls"), version)
             done = version
 
     def merge_delivery(self, calls: DataFrame, day: date) -> None:
@@ -75,7 +89,7 @@ class ScoreBook:
         A day that was skipped is taken in with the next. One merged before changes nothing.
         """
         version = day.toordinal()
-        previous = max((v for v in self.usage.versions() if v < version), default=None)
+        previous = self.usage.version(as_of=version - 1)
         if previous is None:
             raise ValueError(f"the book holds no usage from before {day}")
         is_new = F.col("load_date").between(date.fromordinal(previous + 1), day)
@@ -97,6 +111,15 @@ class ScoreBook:
             "coalesce(rescored, prob) AS prob_after",
         )
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("user_id"), self._n_buckets).cast("int")
+
+    def _subscribers_near(self, users: DataFrame) -> DataFrame:
+        if self._n_buckets <= 1:
+            return self._subscribers
+        touched = [bucket for (bucket,) in users.select(self._bucket()).distinct().collect()]
+        return self._subscribers.where(F.col("bucket").isin(touched))
+
 
 def delivery_job(
     spark: SparkSession,
@@ -109,12 +132,13 @@ def delivery_job(
 ) -> DataFrame:
     """Merge one day's calls, by default the newest, into stored usage and rescore their callers.
 
-    The first run begins by storing usage and scores for all earlier deliveries. Returns the
-    delivery's effect on every active subscriber row.
+    The first run begins by storing usage and scores for all earlier deliveries, and later runs keep
+    to its model. Returns the delivery's effect on every active subscriber row.
     """
     subscribers = read_parquet(spark, subscribers_path, TABLES["subscribers"])
     calls = read_parquet(spark, calls_path, USAGE_INPUTS | {"load_date": "date"})
-    book = ScoreBook(output_path, subscribers, load_model(spark, model_path, model_name))
+    model = frozen_model(spark, output_path, model_path, model_name)
+    book = ScoreBook(output_path, subscribers, model)
     day = day or calls.agg(F.max("load_date")).first()[0] or _BEFORE_ANY_DELIVERY
     book.open(counted_usage(calls.where(F.col("load_date") < day)), day.toordinal() - 1)
     book.merge_delivery(calls, day)

@@ -22,7 +22,7 @@ def preprocess_job(
     subscribers = read_parquet(spark, subscribers_path, TABLES["subscribers"])
     calls = read_parquet(spark, calls_path, USAGE_INPUTS)
     rows = preprocess(subscribers, calls)
-    return write_parquet(rows, preprocessed_path, replace=True, compression="gzip")
+    return write_parquet(rows, preprocessed_path, "preprocessed", compression="gzip")
 
 
 def features_job(spark: SparkSession, preprocessed_path: str, features_path: str) -> DataFrame:
@@ -30,7 +30,7 @@ def features_job(spark: SparkSession, preprocessed_path: str, features_path: str
     require_apart(spark, features_path, preprocessed_path)
     require_complete(spark, preprocessed_path)
     preprocessed = read_parquet(spark, preprocessed_path, PREPROCESSED)
-    write_csv(feature_table(preprocessed), features_path, replace=True)
+    write_csv(feature_table(preprocessed), features_path, "features")
     return read_features(spark, features_path)
 
 

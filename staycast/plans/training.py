@@ -18,16 +18,18 @@ from staycast.operators.boosting import (
 from staycast.operators.curves import headline_metrics
 from staycast.operators.explain import explain, importance
 from staycast.operators.monitoring import SCORE, build_baseline
-from staycast.operators.sampling import holdout_split
+from staycast.operators.sampling import holdout
 from staycast.operators.scoring import with_probabilities, with_probability
-from staycast.plans.baseline import save_baseline
+from staycast.plans.baseline import write_baseline
 from staycast.plans.preparation import read_features
+from staycast.sources.editions import publishing
 from staycast.sources.files import require_apart, write_parquet
-from staycast.sources.models import load_model, save_model
+from staycast.sources.models import load_model, save_model, write_model
 from staycast.sources.scratch import materialize
 
 IS_TRAIN, IS_VALIDATION = "split = 'train'", "split = 'validation'"
 USER_AND_LABEL = ("User_id AS user_id", "Churn AS churn")
+TRAINING_RUN = "training-run"
 
 
 @dataclass(frozen=True)
@@ -38,10 +40,17 @@ class TrainingResult:
     scores: DataFrame
 
 
-def fit_on_holdout(features: DataFrame, params: BoostingParams) -> tuple[DataFrame, TreeModel]:
-    """The feature rows with their ``split``, and a model fitted on the training rows alone."""
-    rows = holdout_split(features, seed=params.seed)
-    return rows, fit(training_examples(rows.where(IS_TRAIN)), params)
+def fit_on_holdout(
+    features: DataFrame, params: BoostingParams, previous: TreeModel | None = None
+) -> tuple[DataFrame, TreeModel]:
+    """The feature rows with their ``split``, and a model fitted on the training rows alone.
+
+    With a ``previous`` model, the new trees are added to its own.
+    """
+    rows, sizes = holdout(features, seed=params.seed)
+    if previous:
+        return rows, extend(rows.where(IS_TRAIN), previous, params, sizes["train"])
+    return rows, fit(training_examples(rows.where(IS_TRAIN), n_rows=sizes["train"]), params)
 
 
 def training_job(
@@ -52,25 +61,35 @@ def training_job(
 ) -> TrainingResult:
     """Split the feature CSV, fit a model, then evaluate, explain, baseline and save it.
 
-    ``output_path`` gets the tables ``validation``, ``metrics``, ``contributions``, ``importance``
-    and ``baseline``. The ``model`` comes last, so a failed run leaves the earlier one in place.
+    The run has the ``model`` and the tables ``validation``, ``metrics``, ``contributions``,
+    ``importance`` and ``baseline``. They are published together as a new edition of
+    ``output_path``, so a run that fails leaves all of the earlier one in place.
     """
-    rows, model = fit_on_holdout(read_features(spark, features_path), params)
+    features = read_features(spark, features_path)
+    with publishing(spark, output_path, TRAINING_RUN) as folder:
+        return write_run(features, folder, params)
+
+
+def write_run(
+    features: DataFrame, folder: str, params: BoostingParams, previous: TreeModel | None = None
+) -> TrainingResult:
+    """Fit a model or extend ``previous``, and store it with all its reports in a new folder."""
+    spark = features.sparkSession
+    rows, model = fit_on_holdout(features, params, previous)
     scored = materialize(with_probability(rows, model))
     validation = scored.where(IS_VALIDATION)
 
     def evaluate() -> None:
-        predictions = write_parquet(labelled(validation), f"{output_path}/validation", replace=True)
-        metrics = headline_metrics(predictions, ["split"])
-        write_parquet(metrics, f"{output_path}/metrics", replace=True)
+        predictions = write_parquet(labelled(validation), f"{folder}/validation")
+        write_parquet(headline_metrics(predictions, ["split"]), f"{folder}/metrics")
 
     def record_baseline() -> None:
         baseline = build_baseline(scored.withColumnRenamed("prob", SCORE))
-        save_baseline(spark, baseline, f"{output_path}/baseline")
+        write_baseline(spark, baseline, f"{folder}/baseline")
 
-    explanations = partial(write_explanations, validation, model, output_path)
-    in_parallel(spark, [evaluate, record_baseline, explanations])
-    save_model(spark, model, f"{output_path}/model")
+    explanations = partial(write_explanations, validation, model, folder)
+    store_model = partial(write_model, spark, model, f"{folder}/model")
+    in_parallel(spark, [evaluate, record_baseline, explanations, store_model])
     return TrainingResult(model, scored.selectExpr(*USER_AND_LABEL, "split", "prob"))
 
 
@@ -88,8 +107,8 @@ def explain_rows(scored: DataFrame, model: TreeModel) -> DataFrame:
 def write_explanations(scored: DataFrame, model: TreeModel, output_path: str) -> None:
     """Store the ``contributions`` of the scored rows, and the ``importance`` that sums them up."""
     explained = explain_rows(scored, model)
-    stored = write_parquet(explained, f"{output_path}/contributions", replace=True)
-    write_parquet(importance(stored, model), f"{output_path}/importance", replace=True)
+    stored = write_parquet(explained, f"{output_path}/contributions")
+    write_parquet(importance(stored, model), f"{output_path}/importance")
 
 
 def warm_start(
@@ -109,8 +128,7 @@ def warm_start(
     if previous_path:
         require_apart(spark, model_path, previous_path)
         previous = load_model(spark, previous_path, previous_name)
-        rows = holdout_split(features, seed=params.seed)
-        model = extend(rows.where(IS_TRAIN), previous, replace(params, n_estimators=added_trees))
+        rows, model = fit_on_holdout(features, replace(params, n_estimators=added_trees), previous)
         scored = with_probabilities(rows, {"prob_before": previous, "prob_after": model})
     else:
         rows, model = fit_on_holdout(features, params)

@@ -1,9 +1,11 @@
 """Upserts on plain Parquet, at a cost that follows the size of the change and not of the table."""
 
 import uuid
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from functools import reduce
+from itertools import takewhile
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,77 +14,95 @@ from staycast.functions.sql import ddl
 from staycast.operators.joins import lookup
 from staycast.sources import storage
 from staycast.sources.files import small_table, write_parquet
+from staycast.sources.ledger import Ledger
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A stored table whose rows are replaced key by key, in numbered versions.
 
-    Each version is a new folder with the changed keys' rows, and counts only once it is
-    committed. Readers therefore never see half an update, and a replayed version changes nothing.
-    A full snapshot after every ``snapshot_every`` versions bounds what a read has to merge.
-    Folders older than the newest snapshot serve only ``as_of`` reads and may be left to expire.
+    A version is a new folder with the changed keys' rows, and a ledger record that names the
+    layers a read has to merge. Readers therefore never see half an update, a replayed version
+    changes nothing, and neither reads nor writes slow down as versions pile up.
+
+    Beyond ``max_layers``, the newest layers are merged. An older one joins in only once those
+    after it have grown as large, so small changes do not rewrite a large table. Folders that the
+    newest version does not name serve only ``as_of`` reads and may be left to expire.
     """
 
-    spark: SparkSession
-    path: str
-    columns: Mapping[str, str]
-    keys: Sequence[str]
-    snapshot_every: int = 20
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Mapping[str, str],
+        keys: Sequence[str],
+        max_layers: int = 12,
+    ) -> None:
+        self.spark, self.path, self.columns, self.keys = spark, path, columns, keys
+        self._max_layers, self._ledger = max_layers, Ledger(spark, path)
+
+    def version(self, as_of: int | None = None) -> int | None:
+        """The newest committed version, or the newest up to ``as_of``; None if there is none."""
+        return self._record(as_of).get("version")
 
-    def versions(self) -> list[int]:
-        """The committed versions, oldest first."""
-        return sorted(self._folders("changes"))
+    def versions_after(self, version: int | None) -> list[int]:
+        """The committed versions beyond ``version``, oldest first."""
+        newest_first = map(itemgetter("version"), reversed(self._ledger))
+        return sorted(takewhile(lambda own: version is None or own > version, newest_first))
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Replace all rows of the keys in ``rows``. False if ``version`` was stored before."""
-        versions = self.versions()
-        if version in versions:
-            return False
-        if versions and version < versions[-1]:
-            raise ValueError(f"{self.path} is at version {versions[-1]}, already past {version}")
-        self._write("changes", version, rows)
-        last_snapshot = max(self._folders("snapshot"), default=-1)
-        if sum(earlier > last_snapshot for earlier in versions) + 1 >= self.snapshot_every:
-            self._write("snapshot", version, self.read())
+        last = self._record()
+        if last and version <= last["version"]:
+            if self.version(as_of=version) == version:
+                return False
+            raise ValueError(f"{self.path} is at version {last['version']}, already past {version}")
+        changes = self._write("changes", version, rows)
+        layers = [*last.get("layers", []), changes]
+        if len(layers) > self._max_layers:
+            sizes = [layer["bytes"] for layer in layers]
+            first = next((at for at, n in enumerate(sizes[:-1]) if n <= sum(sizes[at + 1 :])), -2)
+            layers[first:] = [self._write("merged", version, self._merge(layers[first:]))]
+        self._ledger.append({"version": version, "changes": changes, "layers": layers})
         return True
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version wrote."""
-        return self._scan(self._folders("changes")[version])
+        record = self._record(version)
+        if record.get("version") != version:
+            raise LookupError(f"{self.path} has no version {version}")
+        return self._scan(record["changes"])
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table now, or as it was after version ``as_of``."""
-        snapshots = self._folders("snapshot", as_of)
-        start = max(snapshots, default=-1)
-        folders = self._folders("changes", as_of) | snapshots
-        layers = [
-            self._scan(folders[version]).withColumn("_version", F.lit(version))
-            for version in sorted(folders)
-            if version >= start
-        ]
+        return self._merge(self._record(as_of).get("layers", []))
+
+    def _record(self, as_of: int | None = None) -> dict:
+        last = next(reversed(self._ledger), {})
+        if not last or as_of is None or as_of >= last["version"]:
+            return last
+        n_earlier = bisect_right(self._ledger, as_of, key=itemgetter("version"))
+        return self._ledger[n_earlier - 1] if n_earlier else {}
+
+    def _merge(self, layers: list[dict]) -> DataFrame:
         if not layers:
             return small_table(self.spark, [], self.columns)
-        base, *updates = layers
+        base, *updates = (
+            self._scan(layer).withColumn("_layer", F.lit(at)) for at, layer in enumerate(layers)
+        )
         if not updates:
             return base.select(*self.columns)
         updated = reduce(DataFrame.union, updates)
-        newest = updated.groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
+        newest = updated.groupBy(*self.keys).agg(F.max("_layer").alias("_newest"))
         return (
             lookup(base.union(updated), newest, self.keys)
-            .where("_newest IS NULL OR _version = _newest")
+            .where("_newest IS NULL OR _layer = _newest")
             .select(*self.columns)
         )
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        attempt = uuid.uuid4().hex
-        write_parquet(rows.select(*self.columns), f"{self.path}/{kind}-{version:012d}-{attempt}")
-
-    def _scan(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.columns)).parquet(folder)
+    def _write(self, kind: str, version: int, rows: DataFrame) -> dict:
+        name = f"{kind}-{version:012d}-{uuid.uuid4().hex}"
+        write_parquet(rows.select(*self.columns), f"{self.path}/{name}")
+        return {"folder": name, "bytes": storage.size(self.spark, f"{self.path}/{name}")}
 
-    def _folders(self, kind: str, as_of: int | None = None) -> dict[int, str]:
-        markers = storage.glob(self.spark, f"{self.path}/{kind}-*/{storage.SUCCESS_MARKER}")
-        folders = (marker.rsplit("/", 1)[0] for marker in markers)
-        numbered = ((int(folder.rsplit("-", 2)[1]), folder) for folder in folders)
-        return {at: folder for at, folder in numbered if as_of is None or at <= as_of}
+    def _scan(self, layer: dict) -> DataFrame:
+        return self.spark.read.schema(ddl(self.columns)).parquet(f"{self.path}/{layer['folder']}")

@@ -10,20 +10,18 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.model import Leaf, Node, Split, TreeModel
+from staycast.model import MAX_NODES, Leaf, Node, Split, TreeModel
 from staycast.schema import TABLES
-from staycast.sources import storage
+from staycast.sources import editions, storage
 from staycast.sources.files import read_parquet, small_table, write_parquet
 
 MANIFEST = "_model.json"
 NODE_COLUMNS = TABLES["model_nodes"]
 
-# Models travel inside query plans to every task, so loading refuses anything larger.
-MAX_NODES = 250_000
-
 
 def load_model(spark: SparkSession, path: str, name: str | None = None) -> TreeModel:
     """The model that ``save_model`` stored at ``path``, or the one called ``name`` in a table."""
+    path = editions.resolve(spark, path)
     if name is not None:
         nodes = read_parquet(spark, path, NODE_COLUMNS).where(F.col("model_name") == name)
         models = models_from_nodes(nodes)
@@ -38,8 +36,14 @@ def load_model(spark: SparkSession, path: str, name: str | None = None) -> TreeM
 
 
 def save_model(spark: SparkSession, model: TreeModel, path: str, name: str = "model") -> None:
-    """Store ``model`` at ``path``, in place of any model saved there before."""
-    write_parquet(node_table(spark, model, name).coalesce(1), path, replace=True)
+    """Store ``model`` at ``path``. A model saved there before stays loadable until this one is."""
+    with editions.publishing(spark, path, "model") as folder:
+        write_model(spark, model, folder, name)
+
+
+def write_model(spark: SparkSession, model: TreeModel, path: str, name: str = "model") -> None:
+    """Store ``model`` in a new folder."""
+    write_parquet(node_table(spark, model, name).coalesce(1), path)
     manifest = {"features": list(model.features), "params": dict(model.params)}
     storage.write_text(spark, f"{path}/{MANIFEST}", json.dumps(manifest, indent=2))
 

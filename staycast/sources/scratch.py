@@ -21,6 +21,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="staycast-")
+        storage.remove_at_exit(spark, root)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -43,3 +44,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "table")
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but row by row and in the same partitions."""
+    checkpoint_root(rows.sparkSession)
+    stored = rows.checkpoint()
+    # Spark itself leaves checkpoint files behind when the application ends.
+    folder = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    storage.remove_at_exit(rows.sparkSession, folder)
+    return stored

@@ -1,5 +1,8 @@
 """File system calls that DataFrames lack. They go through Hadoop, so any URI Spark reads works."""
 
+import re
+import uuid
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -38,22 +41,41 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     return f"{full_uri(spark, path)}/".startswith(f"{full_uri(spark, folder)}/")
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The names inside a folder; none if it does not exist."""
+def count_children(spark: SparkSession, path: str, pattern: str = "*") -> int:
+    """How many paths inside a folder match a Hadoop glob. A file counts as its own one child."""
+    if is_file(spark, path):
+        return int(pattern == "*")
+    system, location = _locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", path) + f"/{pattern}")
+    return len(system.globStatus(location) or [])
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under ``path``."""
     system, location = _locate(spark, path)
-    entries = system.listStatus(location) if system.exists(location) else []
-    return [entry.getPath().getName() for entry in entries]
+    return system.getContentSummary(location).getLength()
+
 
+def move_parts(spark: SparkSession, source: str, target: str) -> None:
+    """Move the part files of one folder into another, under the same names."""
+    system, location = _locate(spark, source)
+    for entry in system.listStatus(location):
+        name = entry.getPath().getName()
+        if name.startswith("part-"):
+            if not system.rename(entry.getPath(), _locate(spark, f"{target}/{name}")[1]):
+                raise OSError(f"could not move {source}/{name} to {target}")
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob pattern, sorted."""
-    system, location = _locate(spark, pattern)
-    return sorted(found.getPath().toString() for found in system.globStatus(location) or [])
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file, which appears under its name only once it is whole."""
-    system, draft = _locate(spark, f"{path}.draft")
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists")
+    system, draft = _locate(spark, f"{path}.draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -78,4 +100,10 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     if system.exists(location) or not system.mkdirs(location):
         raise OSError(f"could not create a new folder at {path}")
+    remove_at_exit(spark, path)
+
+
+def remove_at_exit(spark: SparkSession, own_path: str) -> None:
+    """Have a folder that this application has just made removed when it ends."""
+    system, location = _locate(spark, own_path)
     system.deleteOnExit(location)

@@ -1,7 +1,7 @@
 """Watch the requests being served: their volume, their distributions and their drift.
 
 No job sets a watermark, so a request counts however late it comes. Each job's table can be read
-while it runs.
+while it runs. A restart keeps to the model and the baseline that the job began with.
 """
 
 from collections.abc import Iterator
@@ -18,10 +18,9 @@ from staycast.functions.sql import named
 from staycast.operators.monitoring import SCORE, drift, histograms
 from staycast.operators.requests import answer, valid_features
 from staycast.operators.scoring import with_probability
-from staycast.plans.baseline import load_baseline
+from staycast.plans.frozen import frozen_model, frozen_model_and_baseline
 from staycast.schema import NUMERIC_FEATURES
 from staycast.sources.keyed import KeyedTable
-from staycast.sources.models import load_model
 from staycast.streaming.runtime import (
     BEFORE_STREAM,
     CATCH_UP,
@@ -48,9 +47,11 @@ def start_distributions(
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Count the served feature values and scores in the bins of the training baseline."""
-    model, baseline = load_model(spark, model_path, model_name), load_baseline(spark, baseline_path)
+    model, baseline = frozen_model_and_baseline(
+        spark, output_path, model_path, model_name, baseline_path
+    )
     table = distributions_table(spark, output_path)
-    if not table.versions():
+    if table.version() is None:
         table.upsert(baseline.to_table(spark).selectExpr("*", "0L AS n_requests"), BEFORE_STREAM)
     features = valid_features(read_requests(spark, requests_path, pace), [])
     counts = histograms(with_probability(features, model, SCORE), baseline.edges, [])
@@ -73,7 +74,9 @@ def start_daily_drift(
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Track per UTC day how far the numeric features and the score are from the baseline."""
-    model, baseline = load_model(spark, model_path, model_name), load_baseline(spark, baseline_path)
+    model, baseline = frozen_model_and_baseline(
+        spark, output_path, model_path, model_name, baseline_path
+    )
     requests = read_requests(spark, requests_path, pace)
     dated = requests.withColumn("request_date", F.expr(utc_date("received_at")))
     scored = with_probability(valid_features(dated, ["request_date"]), model, SCORE)
@@ -106,7 +109,7 @@ def start_hourly_traffic(
 
     A redelivery may come at any time, so every request id stays in the state store, on disk.
     """
-    model = load_model(spark, model_path, model_name)
+    model = frozen_model(spark, output_path, model_path, model_name)
     answers = answer(read_requests(spark, requests_path, pace), model)
     figures = (
         _first_deliveries(answers.select("request_id", "endpoint_id", "received_at", "churn_prob"))

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from staycast.functions.sql import ddl
+from staycast.functions.sql import ddl, literal
 from staycast.operators.joins import spread
 from staycast.schema import TABLES
 from staycast.sources import storage
@@ -32,6 +33,15 @@ CATCH_UP = Pace()
 # The version of what a table holds before its stream starts. Batches follow from 1.
 BEFORE_STREAM = 0
 
+# Per type, a value that no real record holds. It stands in for a column that a file lacks.
+_ABSENT = {
+    "bigint": "-7046029254386353131L",
+    "double": "-7.046029254386353E-271D",
+    "string": "'absent-9e3779b97f4a7c15'",
+    "timestamp": "TIMESTAMP'1604-06-02 09:25:43.863531Z'",
+    "date": "DATE'1604-06-02'",
+}
+
 _ROCKSDB_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -57,14 +67,23 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def read_stream(spark: SparkSession, path: str, table: str, pace: Pace) -> DataFrame:
-    """The Parquet files at ``path`` as a stream, with the declared schema of ``table``."""
+    """The Parquet files at ``path`` as a stream, with the declared schema of ``table``.
+
+    A file that lacks a column which the job uses fails its batch, whenever it arrives. Spark would
+    read such a column as nulls, so it is given a telltale default value instead.
+    """
+    schema, checked = StructType.fromDDL(ddl(TABLES[table])), []
+    for name, kind in TABLES[table].items():
+        schema[name].metadata = {"EXISTS_DEFAULT": _ABSENT[kind]}
+        failure = f"raise_error({literal(f'a file in {path} lacks the column {name}')})"
+        checked.append(f"if({name} = {_ABSENT[kind]}, {failure}, {name}) AS {name}")
     if storage.is_file(spark, path):
         # A file stream needs a folder or a pattern, so make a pattern that matches just this file.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    reader = spark.readStream.schema(ddl(TABLES[table]))
+    reader = spark.readStream.schema(schema)
     # By default the source ignores files much older than the newest one it has seen.
     reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=pace.files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(path).selectExpr(*checked)
 
 
 def read_requests(spark: SparkSession, path: str, pace: Pace) -> DataFrame:

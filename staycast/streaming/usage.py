@@ -12,11 +12,11 @@ from staycast.functions.clock import utc_date
 from staycast.functions.encoding import IS_COUNTED_CALL
 from staycast.functions.sql import named
 from staycast.operators.features import usage_by_type
+from staycast.plans.frozen import frozen_model
 from staycast.plans.incremental import ScoreBook, usage_table
 from staycast.schema import TABLES
 from staycast.sources.files import read_parquet, small_table
 from staycast.sources.keyed import KeyedTable
-from staycast.sources.models import load_model
 from staycast.streaming.runtime import (
     BEFORE_STREAM,
     CATCH_UP,
@@ -48,9 +48,12 @@ def start_rescoring(
     """Keep the active subscribers' scores current, readable through ``score_table``.
 
     Everyone is scored on zero usage first; after that, only users whose usage a batch changed.
+    A restart keeps to the model that the job began with.
     """
     subscribers = read_parquet(spark, subscribers_path, TABLES["subscribers"])
-    book = ScoreBook(output_path, subscribers, load_model(spark, model_path, model_name))
+    model = frozen_model(spark, output_path, model_path, model_name)
+    book = ScoreBook(output_path, subscribers, model)
+    book.bucket_subscribers()
     book.open(small_table(spark, [], book.usage.columns), BEFORE_STREAM)
     totals = usage_by_type(read_stream(spark, calls_path, "calls", pace).where(IS_COUNTED_CALL))
     with state_on_disk(spark):

@@ -1,13 +1,18 @@
+import json
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
 from staycast.model import Leaf, Split, TreeModel
+from staycast.operators.monitoring import Baseline
+from staycast.plans.baseline import save_baseline
 from staycast.schema import USAGE_INPUTS
-from staycast.sources import files, models, scratch
+from staycast.sources import files, models, scratch, storage
+from staycast.sources.editions import append_once
 from staycast.sources.keyed import KeyedTable
-from tests.helpers import assert_rows, table
+from tests.helpers import assert_rows, outage, table
 
 PAIRS = {"key": "string", "amount": "double"}
 STUMP = TreeModel(
@@ -48,22 +53,58 @@ def test_csv_with_another_header_or_a_bad_value_fails(spark, tmp_path, text):
         files.read_csv(spark, f"{tmp_path}/bad.csv", PAIRS).collect()
 
 
-def test_a_write_replaces_an_earlier_table_only_when_asked(spark, tmp_path):
-    files.write_parquet(pairs(spark, ("old", 1.0)), str(tmp_path))
+def test_a_write_replaces_only_an_earlier_table_of_its_own_kind(spark, tmp_path):
+    path = f"{tmp_path}/odd {{name}}"
+    files.write_csv(pairs(spark, ("old", 1.0)), path, "pairs")
     newer = pairs(spark, ("new", 2.0))
-    with pytest.raises(FileExistsError, match="not empty"):
-        files.write_parquet(newer, str(tmp_path))
-    assert_rows(files.write_parquet(newer, str(tmp_path), replace=True), [("new", 2.0)])
+    for other_kind in (None, "pair", "pairs-too"):
+        with pytest.raises(FileExistsError):
+            files.write_csv(newer, path, other_kind)
+    files.write_csv(newer, path, "pairs")
+    assert [part.read_text() for part in Path(path).glob("part-*")] == ["key,amount\nnew,2.0\n"]
 
 
 def test_a_write_leaves_anything_else_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     for target in (tmp_path, tmp_path / "notes.txt"):
         with pytest.raises(FileExistsError):
-            files.write_parquet(pairs(spark, ("a", 1.0)), str(target), replace=True)
+            files.write_parquet(pairs(spark, ("a", 1.0)), str(target), "pairs")
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+@pytest.mark.parametrize("partition_by", [[], ["key"]])
+def test_a_foreign_table_is_refused_and_survives(spark, tmp_path, partition_by):
+    path, rows = str(tmp_path / "foreign"), pairs(spark, ("a", 1.0))
+    rows.write.partitionBy(*partition_by).parquet(path)
+    writes = [
+        lambda: files.write_parquet(rows, path, "pairs", partition_by=partition_by),
+        lambda: files.write_csv(rows, path, "pairs"),
+        lambda: models.save_model(spark, STUMP, path),
+        lambda: save_baseline(spark, Baseline({"a": []}, {"a": [1]}), path),
+    ]
+    for write in writes:
+        with pytest.raises(FileExistsError):
+            write()
+    assert_rows(spark.read.parquet(path).select(*PAIRS), rows)
+
+
+def test_a_failed_save_leaves_the_earlier_model_loadable(spark, small, tmp_path, monkeypatch):
+    models.save_model(spark, STUMP, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(storage, "write_text", outage)
+        models.save_model(spark, small.model(), str(tmp_path))
+    assert models.load_model(spark, str(tmp_path)) == STUMP
+
+
+def test_a_batch_is_appended_once_despite_a_crash(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(storage, "move_parts", outage)
+        append_once(pairs(spark, ("a", 1.0), ("a", 1.0)), str(tmp_path), "first")
+    for batch in ("first", "second", "first", "second"):
+        append_once(pairs(spark, (batch, 2.0)), str(tmp_path), batch)
+    assert_rows(spark.read.parquet(str(tmp_path)), [("a", 1.0), ("a", 1.0), ("second", 2.0)])
+
+
 def test_an_uncommitted_folder_is_refused(spark, tmp_path):
     (tmp_path / "part-0.csv").write_text("key,amount\n")
     with pytest.raises(FileNotFoundError):
@@ -100,8 +141,8 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every=3)
+def test_upserts_replace_whole_keys_across_merges(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_layers=3)
     assert_rows(stored.read(), [])
     updates = [
         [("a", 1.0), ("a", 1.0), ("b", 1.0), (None, 1.0)],
@@ -116,7 +157,7 @@ def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path):
         states.append([row for row in states[-1] if row[0] not in dict(rows)] + rows)
     for version, expected in enumerate(states[1:]):
         assert_rows(stored.read(as_of=version), expected)
-    assert len({Path(name).parent for name in stored.read().inputFiles()}) == 3
+    assert len({Path(name).parent for name in stored.read().inputFiles()}) <= 3
 
 
 def test_replayed_late_and_half_written_versions_change_nothing(spark, tmp_path):
@@ -131,3 +172,30 @@ def test_replayed_late_and_half_written_versions_change_nothing(spark, tmp_path)
     assert_rows(stored.read(), [("a", 1.0)])
     assert stored.upsert(pairs(spark, ("a", 6.0)), 6)
     assert_rows(stored.read(), [("a", 6.0)])
+
+
+def test_an_upsert_touches_no_more_paths_in_an_old_table(spark, tmp_path, monkeypatch):
+    def paths_touched(n_versions: int) -> int:
+        stored = KeyedTable(spark, f"{tmp_path}/{n_versions}", PAIRS, ["key"])
+        stored.upsert(pairs(spark, ("a", 1.0)), 0)
+        (first,) = Path(stored.path).glob("_ledger/*.json")
+        record = json.loads(first.read_text())
+        for version in range(1, n_versions):
+            first.with_stem(f"{version:012d}").write_text(json.dumps(record | {"version": version}))
+        assert (stored.version(), stored.version(as_of=77)) == (n_versions - 1, 77)
+        with monkeypatch.context() as patch:
+            patch.setattr(storage, "_locate", locate := Mock(wraps=storage._locate))
+            stored.upsert(pairs(spark, ("b", 2.0)), n_versions)
+            assert_rows(stored.read(), [("a", 1.0), ("b", 2.0)])
+        return locate.call_count
+
+    assert paths_touched(10_000) == paths_touched(100)
+
+
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_layers=3)
+    stored.upsert(spark.range(50_000).selectExpr("string(id) AS key", "1D AS amount"), 0)
+    for version in range(1, 8):
+        stored.upsert(pairs(spark, (str(version), 2.0)), version)
+    assert set(stored.changes(0).inputFiles()) < set(stored.read().inputFiles())
+    assert_rows(stored.read().groupBy("amount").count(), [(1.0, 49_993), (2.0, 7)])

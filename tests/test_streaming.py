@@ -3,12 +3,15 @@
 import os
 import random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from staycast.plans.baseline import baseline_job
 from staycast.plans.incremental import score_table, usage_table
 from staycast.queries.catalog import all_queries, sql_definition
 from staycast.queries.serving import json_records
+from staycast.sources.models import save_model
 from staycast.streaming import monitors, serving, usage
 from staycast.streaming.runtime import Pace
 from tests import awkward_data
@@ -133,3 +136,40 @@ def test_distributions_can_be_read_while_the_stream_runs(spark, awkward, baselin
         assert stream.isActive and 0 == totals[0] < totals[1] < totals[2]
     finally:
         stream.stop()
+
+
+@pytest.mark.parametrize("name", ["live_distributions", "stream_daily_drift", "stream_rescoring"])
+def test_a_restart_keeps_the_model_and_baseline_it_began_with(spark, awkward, tmp_path, name):
+    start, inputs, read = JOBS[name]
+    streamed = "calls" if "calls" in inputs else "score_requests"
+    places = {table: f"{tmp_path}/{table}" for table in (streamed, "model_nodes", "baseline")}
+    paths = [places.get(table) or awkward.path(table) for table in inputs.split()]
+    for model, n_rows, parts in [("current", 1_000, [0]), ("candidate", 3, [1, 2])]:
+        save_model(spark, awkward.model(model), places["model_nodes"])
+        baseline_job(awkward.features().limit(n_rows), awkward.model(model), places["baseline"])
+        for part in parts:
+            deliver(tmp_path / streamed, streamed, part)
+        start(spark, *paths, f"{tmp_path}/output").awaitTermination()
+    batch_result = sql_definition(all_queries()[name])
+    assert_matches_sql(read(spark, f"{tmp_path}/output"), batch_result, awkward.folder)
+
+
+def test_a_late_file_with_a_renamed_column_fails_the_stream(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", f"{tmp_path}/output"
+    deliver(inbox, "calls", 0)
+    usage.start_usage(spark, str(inbox), output).awaitTermination()
+    before = rows_of(usage_table(spark, output).read())
+    renamed = pq.read_table(inbox / "0.parquet").rename_columns({"duration": "minutes"})
+    pq.write_table(renamed, inbox / "1.parquet")
+    with pytest.raises(StreamingQueryException, match="lacks the column duration"):
+        usage.start_usage(spark, str(inbox), output).awaitTermination()
+    assert_rows(usage_table(spark, output).read(), before)
+
+
+def test_requests_beyond_the_fast_parsers_limits_are_answered(spark, awkward, tmp_path):
+    bodies = enumerate(awkward_data.BEYOND_PARSER_LIMITS)
+    requests = [(number, "web", awkward_data.START, body) for number, body in bodies]
+    awkward_data.write_file(tmp_path / "requests.parquet", "score_requests", requests)
+    paths = f"{tmp_path}/requests.parquet", awkward.path("model_nodes"), f"{tmp_path}/output"
+    serving.start_scoring(spark, *paths, "current").awaitTermination()
+    assert serving.read_replies(spark, paths[2]).dropna().count() == len(requests)

@@ -10,14 +10,16 @@ from staycast.concurrency import in_parallel
 from staycast.operators import boosting
 from staycast.operators.boosting import BoostingParams
 from staycast.plans import experiment, selection, training
+from staycast.plans.baseline import load_baseline
 from staycast.plans.preparation import read_features
 from staycast.queries import training as queries
 from staycast.queries.dataset import Dataset
 from staycast.schema import FEATURES
+from staycast.sources.editions import resolve
 from staycast.sources.files import write_csv
 from staycast.sources.models import load_model, models_from_nodes, save_model
 from tests import awkward_data, brute_force
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, outage, rows_of
 
 QUICK = BoostingParams(n_estimators=3)
 SIX_METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc", "average_precision"]
@@ -188,7 +190,7 @@ def test_the_training_job_stores_what_it_reports(spark, medium, tmp_path):
     validation = result.scores.where("split = 'validation'")
 
     def stored(name: str):
-        return spark.read.parquet(f"{tmp_path}/run/{name}")
+        return spark.read.parquet(resolve(spark, f"{tmp_path}/run/{name}"))
 
     assert load_model(spark, f"{tmp_path}/run/model") == result.model
     assert result.model.trees[0].cover == result.scores.count() - validation.count()
@@ -201,6 +203,32 @@ def test_the_training_job_stores_what_it_reports(spark, medium, tmp_path):
     assert rows_of(totals) == [(result.scores.count(),)] * 67
 
 
+def test_a_failed_retraining_leaves_the_whole_earlier_run(spark, awkward, tmp_path, monkeypatch):
+    def published() -> tuple:
+        metrics = rows_of(spark.read.parquet(resolve(spark, f"{run}/metrics")))
+        return load_model(spark, f"{run}/model"), load_baseline(spark, f"{run}/baseline"), metrics
+
+    run = f"{tmp_path}/run"
+    write_csv(awkward.features().limit(100), f"{tmp_path}/few")
+    write_csv(awkward.features(), f"{tmp_path}/all")
+    training.training_job(spark, f"{tmp_path}/few", run, QUICK)
+    first = published()
+    for step in ("write_explanations", "write_model"):
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(training, step, outage)
+            training.training_job(spark, f"{tmp_path}/all", run, QUICK)
+        assert published() == first
+    training.training_job(spark, f"{tmp_path}/all", run, QUICK)
+    assert all(now != before for now, before in zip(published(), first))
+
+
+def test_a_model_too_large_to_load_is_refused_before_the_fit(awkward):
+    with pytest.raises(ValueError, match="tree nodes"):
+        BoostingParams(num_leaves=1_024, n_estimators=200)
+    with pytest.raises(ValueError, match="tree nodes"):
+        boosting.extend(awkward.features(), awkward.model(), BoostingParams(n_estimators=8_064))
+
+
 def test_the_experiments_reports_agree_with_its_test_rows(spark, medium, tmp_path):
     result = experiment.run_experiment(medium.features(), str(tmp_path), QUICK)
     test = result.scores.where("split = 'test'").toPandas()
