@@ -1,19 +1,42 @@
 """Fit new models on today's subscribers."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staycast.operators import comparison
 from staycast.operators.boosting import DEFAULT_PARAMS, fit, training_examples
+from staycast.operators.history import release_gate, with_auc
+from staycast.operators.metrics import log_loss
 from staycast.operators.sampling import three_way_split
 from staycast.operators.scoring import with_probabilities, with_probability
-from staycast.plans import chains, selection, training
+from staycast.plans import chains, recorded_runs, selection, training
 from staycast.plans.batch_scoring import write_scores
 from staycast.plans.experiment import run_experiment
+from staycast.plans.preparation import read_features
 from staycast.queries.dataset import CURRENT, Dataset
-from staycast.sources.files import write_csv
+from staycast.sources.files import small_table, write_csv
+from staycast.sources.history import METRICS, PREDICTIONS, RUNS, RunHistory
 from staycast.sources.models import load_model, node_table, save_model
 from staycast.sources.scratch import materialize, scratch_folder
 
+# The recurring training whose latest success is the model in service.
+WORKFLOW = "retention-national"
+
+GENERATION_COLUMNS = {
+    "generation": "int",
+    "run_id": "string",
+    "artefact_id": "string",
+    "parent_run_id": "string",
+    "parent_artefact_id": "string",
+    "n_trees": "int",
+    "n_runs": "bigint",
+    "n_logged": "bigint",
+    "loss_before": "double",
+    "loss_after": "double",
+}
+
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit boosted trees on all subscribers, and return the model as a node table."""
@@ -89,3 +112,59 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscriber's probability under a model that was fitted without them."""
     features = Dataset(spark, data_dir).features()
     return selection.cross_validate(features, scratch_folder(spark, "fold-metrics"))
+
+
+def train_and_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a model into the run history, then gate each workflow's newest model from there.
+
+    Beside the verdict stand the workflow's number of runs, the run's AUC, and whether it is new.
+    """
+    features_path, history = _features_and_history(Dataset(spark, data_dir))
+    run_id = _new_run_id()
+    recorded_runs.train_and_record(spark, features_path, history.path, WORKFLOW, run_id)
+    runs, predictions = history.table(RUNS), history.table(PREDICTIONS)
+    verdicts = materialize(release_gate(runs, predictions))
+    return (
+        with_auc(verdicts, predictions)
+        .join(runs.groupBy("workflow_id").agg(F.count("*").alias("n_runs")), "workflow_id")
+        .select(*verdicts.columns, "n_runs", "roc_auc", (F.col("run_id") == run_id).alias("is_new"))
+    )
+
+
+def retrain_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twice, add 20 trees to the workflow's latest success and record that as a new run.
+
+    Each row is a generation with its parent, and both models' log loss over all subscribers.
+    """
+    data = Dataset(spark, data_dir)
+    features_path, history = _features_and_history(data)
+    nodes = data.path("model_nodes")
+    artefacts = [recorded_runs.adopt_model(spark, history.path, WORKFLOW, nodes, CURRENT)]
+    records = []
+    for run_id in (_new_run_id(), _new_run_id()):
+        job = spark, features_path, history.path, WORKFLOW, run_id
+        artefacts.append(recorded_runs.train_and_record(*job, continue_workflow=WORKFLOW))
+        is_own = F.col("run_id") == run_id
+        counts = history.runs_of(WORKFLOW).count(), history.table(PREDICTIONS).where(is_own).count()
+        records.append((history.table(METRICS).where(is_own).first(), counts))
+
+    models = {artefact_id: history.model(artefact_id) for artefact_id in artefacts}
+    measured = comparison.compare_models(read_features(spark, features_path), models, log_loss)
+    loss, rows = dict(measured.select("model_name", "log_loss").collect()), []
+    for generation, (run, counts) in enumerate(records, 1):
+        own, parent = artefacts[generation], run.parent_artefact_id
+        lineage = generation, run.run_id, own, run.parent_run_id, parent
+        rows.append((*lineage, len(models[own].trees), *counts, loss[parent], loss[own]))
+    return small_table(spark, rows, GENERATION_COLUMNS)
+
+
+def _features_and_history(data: Dataset) -> tuple[str, RunHistory]:
+    """The path of a fresh feature CSV, and a history that begins with the folder's own runs."""
+    work = scratch_folder(data.spark, "recorded-training")
+    write_csv(data.features(), f"{work}/features")
+    logged = data.path(RUNS), data.path(PREDICTIONS)
+    return f"{work}/features", recorded_runs.open_history(data.spark, *logged, f"{work}/history")
+
+
+def _new_run_id() -> str:
+    return f"run-{uuid.uuid4().hex}"
