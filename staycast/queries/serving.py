@@ -1,14 +1,21 @@
 """Scoring requests: what was sent, what was answered, and whether the answers can be trusted."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.operators import requests
 from staycast.operators.joins import spread
+from staycast.plans.service import open_service, release_model
 from staycast.queries import definitions as sql
 from staycast.queries.dataset import CANDIDATE, CURRENT, Dataset
 from staycast.schema import AREA_CODES, STATES
-from staycast.sources.scratch import scratch_folder
+from staycast.sources.scratch import materialize, scratch_folder
 from staycast.streaming import serving
+from staycast.streaming.service import read_service_replies, start_service
+
+# When the candidate model is due to take over.
+RELEASE_TIME = datetime(2025, 3, 17, tzinfo=UTC)
 
 
 def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +101,32 @@ PREDICTION_LOG_SQL = f"""
 WITH RECURSIVE {sql.SCORED_REQUESTS}
 SELECT request_id, received_at, body AS request_body, features, prob AS output
 FROM served_current"""
+
+
+def stream_model_release(
+    spark: SparkSession, data_dir: str, release_time: datetime = RELEASE_TIME
+) -> DataFrame:
+    """Gate the candidate model, then stream each request to the model in service at its time."""
+    data, work = Dataset(spark, data_dir), scratch_folder(spark, "service")
+    features, nodes = materialize(data.features()), data.path("model_nodes")
+    service, replies = f"{work}/service", f"{work}/replies"
+    open_service(features, service, nodes, CURRENT)
+    release_model(features, service, nodes, release_time, CANDIDATE)
+    start_service(spark, data.path("score_requests"), service, replies).awaitTermination()
+    return read_service_replies(spark, replies)
+
+
+STREAM_MODEL_RELEASE_SQL = f"""
+WITH RECURSIVE {sql.SCORED_SUBSCRIBERS}, {sql.SCORED_REQUESTS},
+gates AS (
+    SELECT model_name, {sql.PASSED} AS passed, list(prob ORDER BY prob) AS xs
+    FROM (SELECT model_name, churn AS label, prob FROM preprocessed_scores) GROUP BY model_name),
+score_edges AS MATERIALIZED (
+    SELECT model_name, list_distinct([xs[(k * len(xs) + 9) // 10] FOR k IN range(1, 10)]) AS edges
+    FROM gates)
+SELECT request_id, model_name, prob AS churn_prob,
+    coalesce(len([e FOR e IN edges IF e < prob]), 0)::INT AS score_bin
+FROM served_scores LEFT JOIN score_edges USING (model_name)
+WHERE model_name = if(
+    received_at >= TIMESTAMPTZ '{RELEASE_TIME}'
+        AND (SELECT passed FROM gates WHERE model_name = 'candidate'), 'candidate', 'current')"""
