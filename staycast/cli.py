@@ -5,25 +5,41 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from staycast.plans import (
+    backfill,
     batch_scoring,
     chains,
     experiment,
     incremental,
     preparation,
+    recorded_runs,
     release,
+    reports,
     selection,
+    service,
     training,
+    wide_tables,
 )
 from staycast.queries.catalog import all_queries
-from staycast.sources.files import write_parquet
+from staycast.schema import TABLES
+from staycast.sources.files import read_parquet, write_parquet
 from staycast.streaming import monitors, serving, usage
+from staycast.streaming.service import start_service
+
+# A job's parameter of one of these names is a table, which is given as ``--<name>-path``.
+TABLE_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "features": preparation.read_features,
+    "subscribers": partial(read_parquet, columns=TABLES["subscribers"]),
+    "calls": partial(read_parquet, columns=TABLES["calls"]),
+    "runs": partial(read_parquet, columns=TABLES["training_runs"]),
+}
 
 
 def run_query(
@@ -48,7 +64,18 @@ COMMANDS: dict[str, Callable] = {
     "warm-start": training.warm_start,
     "tune": selection.tune,
     "cross-validate": selection.cross_validate,
+    "open-history": recorded_runs.open_history,
+    "adopt-model": recorded_runs.adopt_model,
+    "train-and-record": recorded_runs.train_and_record,
+    "latest-models": reports.find_latest_models,
     "approve-release": release.approve_release,
+    "open-service": service.open_service,
+    "release-model": service.release_model,
+    "serve": start_service,
+    "account-for-calls": reports.account_for_calls,
+    "one-hot": wide_tables.one_hot_job,
+    "wide-usage": wide_tables.wide_usage_job,
+    "backfill-scores": backfill.backfill_job,
     "merge-delivery": incremental.delivery_job,
     "answer-requests": serving.start_scoring,
     "log-predictions": serving.start_prediction_log,
@@ -71,8 +98,8 @@ def build_parser() -> argparse.ArgumentParser:
         summary = text.splitlines()[0].replace("%", "%%")
         command = subparsers.add_parser(name, help=summary, description=text)
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.name == "features":
-                command.add_argument("--features-path", required=True)
+            if parameter.name in TABLE_READERS:
+                command.add_argument(f"--{parameter.name}-path", required=True)
             elif dataclasses.is_dataclass(parameter.default):
                 for field in dataclasses.fields(parameter.default):
                     default = getattr(parameter.default, field.name)
@@ -108,7 +135,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation, default
     required = default is inspect.Parameter.empty
     command.add_argument(
         "--" + name.replace("_", "-"),
-        type=date.fromisoformat if kind is date else kind,
+        type=kind.fromisoformat if kind in (date, datetime) else kind,
         nargs="+" if get_origin(annotation) is Sequence else None,
         required=required,
         default=default,
@@ -119,8 +146,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation, default
 def _argument(parameter: inspect.Parameter, spark: SparkSession, options: dict):
     if parameter.name == "spark":
         return spark
-    if parameter.name == "features":
-        return preparation.read_features(spark, options["features_path"])
+    if parameter.name in TABLE_READERS:
+        return TABLE_READERS[parameter.name](spark, options[f"{parameter.name}_path"])
     if dataclasses.is_dataclass(parameter.default):
         names = [field.name for field in dataclasses.fields(parameter.default)]
         return dataclasses.replace(parameter.default, **{name: options[name] for name in names})

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staycast.operators import campaign, comparison
 from staycast.operators.scoring import with_probability
 from staycast.plans import chains
+from staycast.plans.backfill import backfill_job
 from staycast.plans.batch_scoring import read_scores, scoring_job
 from staycast.plans.incremental import delivery_job
 from staycast.queries import definitions as sql
@@ -89,6 +90,26 @@ FROM earlier JOIN later
     ON earlier.user_id = later.user_id AND earlier.account IS NOT DISTINCT FROM later.account"""
 
 
+def score_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every active row's score as of each delivery day, and return that history."""
+    data, output = Dataset(spark, data_dir), scratch_folder(spark, "score-history")
+    inputs = data.path("subscribers"), data.path("calls"), data.path("model_nodes")
+    return backfill_job(spark, *inputs, output, CURRENT)
+
+
+# Each user on each day is scored as a user of its own, who has the calls delivered by then.
+SCORE_BACKFILL_SQL = f"""
+WITH days AS (SELECT DISTINCT load_date AS day FROM calls),
+daily_subscribers AS (
+    SELECT subscribers.* REPLACE ({{'id': user_id, 'day': day}} AS user_id) FROM subscribers, days),
+daily_calls AS (
+    SELECT calls.* REPLACE ({{'id': user_id, 'day': day}} AS user_id)
+    FROM calls JOIN days ON load_date <= day)
+SELECT user_id.day AS as_of_date, user_id.id AS user_id, n_calls, prob FROM (
+    WITH RECURSIVE subscribers AS (FROM daily_subscribers), calls AS (FROM daily_calls),
+    {_ACCOUNT_SCORES})"""
+
+
 def top_risk_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 active subscribers most likely to leave in each state."""
     return campaign.top_risk_by_state(_active_scores(Dataset(spark, data_dir)))

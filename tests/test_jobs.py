@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from staycast import cli
-from staycast.plans import batch_scoring, chains, incremental, release, reports
+from staycast.plans import backfill, batch_scoring, chains, incremental, release, reports
 from staycast.plans.chains import Stage, run_stages
 from staycast.plans.preparation import preprocess_job
 from staycast.queries.scoring import SCORE_ACTIVE_SQL
@@ -52,7 +52,8 @@ def test_a_named_run_resumes_where_it_stopped_and_another_starts_afresh(spark, t
 def test_the_scoring_chain_never_builds_on_half_written_output(spark, awkward, tmp_path):
     features, scores = tmp_path / "features", tmp_path / "scores"
     features.mkdir()
-    (features / "part-0.csv").write_text("Intl_Plan,VMail")  # Cut off on purpose for the test.
+    # The file is cut off on purpose for the test.
+    (features / "part-features-0.csv").write_text("Intl_Plan,VMail")
     last_stage = str(features), awkward.path("model_nodes"), str(scores), "current"
     with pytest.raises(FileNotFoundError):
         batch_scoring.scoring_job(spark, *last_stage)
@@ -175,3 +176,28 @@ def test_train_then_score_and_serve_from_the_command_line(spark, awkward, tmp_pa
 def test_a_query_can_be_stored_from_the_command_line(spark, awkward, tmp_path, run_command):
     run_command("query", name="row_count", data_dir=awkward.folder, output_path=tmp_path)
     assert_rows(spark.read.parquet(str(tmp_path)), [(168, 140)])
+
+
+def test_side_outputs_can_be_stored_from_the_command_line(spark, awkward, tmp_path, run_command):
+    calls, subscribers = ({f"{name}_path": awkward.path(name)} for name in ("calls", "subscribers"))
+    runs_path = awkward.path("training_runs")
+    run_command("account-for-calls", **calls, **subscribers, set_aside_path=tmp_path / "aside")
+    run_command("one-hot", **subscribers, output_path=tmp_path / "codes")
+    run_command("wide-usage", **calls, output_path=tmp_path / "usage")
+    run_command("latest-models", runs_path=runs_path, unsuccessful_path=tmp_path / "failing")
+    for name in ("aside", "codes/table", "usage/table", "failing"):
+        assert not spark.read.parquet(f"{tmp_path}/{name}").isEmpty()
+
+
+def test_a_backfill_replaces_its_own_dates_and_keeps_the_others(spark, awkward, tmp_path):
+    def build(model: str, *dates: date) -> list[tuple]:
+        paths = awkward.path("subscribers"), awkward.path("calls"), awkward.path("model_nodes")
+        return rows_of(backfill.backfill_job(spark, *paths, str(tmp_path), model, dates))
+
+    day = date(2025, 3, 8)
+    whole = build("current")
+    changed = {row[0] for row in set(build("candidate", day)) ^ set(whole)}
+    assert changed == {day}
+    assert_rows(build("current", day), whole)
+    alone = spark.read.parquet(f"{tmp_path}/as_of_date={day}")
+    assert_rows(alone, [row[1:] for row in whole if row[0] == day])
