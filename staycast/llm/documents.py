@@ -40,10 +40,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def row_key() -> Column:
     """A short key, never null, that orders documents and is shared only by repeated rows."""
-    return F.struct(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
-        F.xxhash64("doc_id", "text").alias("content"),
-    )
+    key = F.struct(F.coalesce("doc_id", F.lit(_LAST_ID)), F.xxhash64("doc_id", "text"))
+    # In the type it has after storage, a join on the key needs no cast, which would hide from the
+    # next step that the rows are already partitioned by it.
+    return key.cast("struct<id: bigint, content: bigint>")
 
 
 def pack(docs: DataFrame, **working: Column) -> DataFrame:
