@@ -54,7 +54,10 @@ def count_by_section(
 
     ``n_crossing`` counts the tokens that cross a border. By ``rule``, such a token goes to the
     section with its ``first`` character, its ``last`` one, or the ``majority`` of them, the
-    earlier section in a tie.
+    earlier section in a tie. A null or empty text has no tokens.
+
+    Each row is handled alone, whatever its id, and no rows give no rows. Other columns pass
+    through, unless an added one has their name.
     """
     return _count(docs, vocabulary, whole_text(), sections, rule)
 

@@ -102,6 +102,9 @@ def encode(
 
     With ``offsets``, the arrays ``starts`` and ``ends`` give each token's span in characters. With
     ``round_trip``, ``decoded`` is ``decode_bytes`` of the ids, without a second Python worker.
+
+    Each row is handled alone, whatever its id, and no rows give no rows. Other columns pass
+    through, unless an added one has their name.
     """
     fields = {"ids": "binary", "n_tokens": "long"}
     if offsets:

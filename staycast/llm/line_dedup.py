@@ -32,10 +32,11 @@ def remove_repeated_lines(docs: DataFrame, unit: str = WORD, min_units: int = 8)
 
     A line is the sequence of matches of the pattern ``unit`` between two line feeds. It goes if any
     earlier line, kept or not, is equal to it, or if both have ``min_units`` and are one edit apart.
-    Lines are ordered by document, then by position. Of repeated rows, one counts as the first.
+    Lines are ordered by id, nulls last, then by position. Of repeated rows, one counts as first.
 
     Lines without a unit stay and are not counted. No document is dropped, and a null text stays
     null. A column ``n_chars``, if there is one, is brought up to date.
+    No rows give no rows. Other columns pass through, unless an added one has their name.
     """
     decided = _decide(docs, unit, min_units)
     counts = {name: F.col(name) for name in ("n_lines_kept", "n_lines_removed")}

@@ -54,6 +54,7 @@ def mix(
     ``tokens`` is a document's size, by default its words; the result has it as ``n_tokens``.
     Documents without tokens are never drawn. A null source is a source like any other. Repeated
     rows are drawn together, and all count against the quota.
+    No rows give no rows. Other columns pass through, unless an added one has their name.
     """
     size = (F.regexp_count(whole_text(), F.lit(WORD)) if tokens is None else tokens).cast("long")
     rows = pack(docs, source=F.struct("source"), id=row_key(), size=F.greatest(size, F.lit(0)))

@@ -36,7 +36,11 @@ def fingerprint(text: Column) -> Column:
 
 
 def with_fingerprint(docs: DataFrame) -> DataFrame:
-    """Add the ``fingerprint`` of each document's text."""
+    """Add the ``fingerprint`` of each whole text, which is zero for a null or empty one.
+
+    Each row is handled alone, whatever its id, and no rows give no rows. Other columns pass
+    through, unless an added one has their name.
+    """
     return docs.withColumn("fingerprint", fingerprint(whole_text()))
 
 

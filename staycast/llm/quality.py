@@ -54,6 +54,9 @@ def with_verdict(docs: DataFrame, rules: list[Rule]) -> DataFrame:
 
     ``base_failed`` means fewer than 10 words, as in null and empty texts, or over 20% of them
     repeated. Of the other texts, ``rejected_by`` words the first of ``rules`` that applies.
+
+    Each row is handled alone, whatever its id, and no rows give no rows. Other columns pass
+    through, unless an added one has their name.
     """
     measured = _with_statistics(pack(docs, text=F.col("text"))).drop("text")
     rejected_by = F.when(~_base_failed(), first_match(rules, _features()))

@@ -27,6 +27,7 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFr
 
     The shards' row counts are at most one apart, the larger ones first. Texts play no part, so
     copies are spread like any other rows. Rows with a null or repeated id get places of their own.
+    No rows give no rows. Other columns pass through, unless an added one has their name.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

@@ -52,7 +52,8 @@ def near_duplicate_groups(
     """For each row, ``doc_id``, its ``fingerprint`` and ``component_id``, its group's smallest id.
 
     Null and empty texts have the fingerprint 0, and are linked like any other. A group whose ids
-    are all null has a null ``component_id``.
+    are all null has a null ``component_id``. Repeated rows are repeated in the result, no rows give
+    no rows, and other columns are ignored.
     """
     groups = _groups(docs, shingle_words, max_distance)
     return groups.select("doc_id", "fingerprint", "component_id")
@@ -61,7 +62,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """The earliest row of each group, unchanged."""
+    """The earliest row of each group, with all its columns. Of repeated rows, one stays."""
     firsts = _groups(docs, shingle_words, max_distance).where("key = first_key").select("key")
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     kept = pack(docs, key=row_key()).join(firsts, "key", "left_semi")

@@ -128,6 +128,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, significance: float = 0
     A passage has ``start`` and ``end`` in characters, its ``log_odds``, and the ``p_value`` of so
     high a segment in a clean text of this length, which is at most ``significance``. A text without
     telling words, null and empty ones included, has no passages and the model's lowest score.
+
+    Each row is handled alone, whatever its id, and no rows give no rows. Other columns pass
+    through, unless an added one has their name.
     """
 
     def judge(text: str, n_words: int, segments: list[Segment]) -> tuple:
