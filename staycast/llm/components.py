@@ -6,6 +6,7 @@ the steps each task also collapses what its own edges connect, which saves most
 step gathers a node's neighbours, and each pass is stored in the shared folder.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import batched
 
@@ -25,13 +26,15 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two long columns, in any direction; loops and repeats do not matter.
     """
-    edges = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    pointed = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    edges = materialize(pointed.where("node > root"))
+    # No step adds edges. The more of them a task sees, the more it can collapse.
+    n_tasks = max(math.ceil(edges.count() / EDGES_AT_ONCE), 1)
     while True:
-        simple = edges.where("node > root").distinct().hint("rebalance", "root")
-        edges = materialize(simple.mapInArrow(_collapse, "node long, root long"))
+        edges = materialize(edges.coalesce(n_tasks).mapInArrow(_collapse, "node long, root long"))
         if _are_stars(edges):
             return edges
-        edges = _small_star(materialize(_large_star(edges)))
+        edges = _small_star(materialize(_large_star(edges))).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
