@@ -80,16 +80,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
     sizes = dict(known.groupBy("label").count().collect())
-    negatives, positives = (
-        known.where(F.col("label") == label)
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(per_class)
-        .withColumn("weight", F.lit(max(1.0, sizes.get(label, 0) / per_class)))
-        for label in (0, 1)
-    )
+
+    def draw(label: int) -> DataFrame:
+        size = sizes.get(label, 1)
+        # Ids whose lot is far too high are dropped first, so one task can sort the rest.
+        lot = F.pmod(F.xxhash64("doc_id"), size)
+        likely = known.where((F.col("label") == label) & (lot < 2 * per_class + 50))
+        drawn = likely.orderBy(lot, "doc_id").limit(per_class)
+        return drawn.withColumn("weight", F.lit(max(1.0, size / per_class)))
+
     return (
         docs.select("doc_id", "text")
-        .join(F.broadcast(negatives.union(positives)), "doc_id")
+        .join(F.broadcast(draw(0).union(draw(1))), "doc_id")
         .groupBy("doc_id", "label", "weight")
         .agg(F.min(whole_text()).alias("text"))
     )
