@@ -5,7 +5,7 @@ task writes a stretch of it to a ``.planes`` file, in chunks of a fixed number o
 transposed so that the same bit or byte of all its ids lies together, and each such plane becomes a
 zstandard frame with a checksum. Planes above the chunk's largest id are left out.
 
-The Parquet table ``index`` has a row per chunk: its file, byte offset and plane sizes, and the
+The Parquet table ``index`` has a row per chunk: its file, offsets and plane sizes, and the
 documents that end in it. Every task attempt writes a file of its own, and a file counts only once
 Spark has committed its index rows. So lost and repeated tasks cannot damage the stream. Executors
 reach the files through PyArrow, which must know the folder's file system.
@@ -40,6 +40,7 @@ INDEX_SCHEMA = pa.schema(
         "part": pa.int32(),
         "file": pa.string(),
         "byte_offset": pa.int64(),
+        "id_offset": pa.int64(),
         "n_ids": pa.int32(),
         "plane_bits": pa.int32(),
         "plane_sizes": pa.list_(pa.int32()),
@@ -62,7 +63,7 @@ def write_token_files(
 
     ``plane_bits`` is 1 for bit planes or 8 for byte planes. A null or empty text is its end id
     alone. Null ids come last, and rows with the same id are all written, ordered by their text.
-    The texts are shuffled once, and the ids not at all.
+    No rows give an empty index, and other columns are ignored. Only the texts are shuffled, once.
     """
     if plane_bits not in (1, 8):
         raise ValueError("a plane is 1 or 8 bits deep")
@@ -93,14 +94,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     The ids include the end id. An unfinished folder is refused, and a damaged plane fails the job.
     """
-    require_complete(spark, f"{path}/index")
-    index = spark.read.schema(from_arrow_schema(INDEX_SCHEMA)).parquet(f"{path}/index")
-    files = index.groupBy("part").agg(F.sum("n_ids").alias("size"))
-    earlier_files = F.sum("size").over(Window.orderBy("part")) - F.col("size")
+    index = _placed_index(spark, path)
+    n_parts = (index.agg(F.max("part")).first()[0] or 0) + 1
     return (
-        index.join(files.select("part", earlier_files.alias("file_start")), "part")
-        .repartitionById(max(files.count(), 1), "part")
-        .sortWithinPartitions("part", "byte_offset")
+        index.repartitionById(n_parts, "part")
+        .sortWithinPartitions("start")
         .mapInArrow(
             partial(_read_files, folder=storage.full_uri(spark, path)),
             "doc_id long, start long, n_tokens long, ids binary",
@@ -108,6 +106,27 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_token_range(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
+    """The stream from position ``start`` up to ``end``, as runs of ``start`` and packed ``ids``.
+
+    Only the chunks in that range are fetched, so training can resume anywhere.
+    """
+    folder = storage.full_uri(spark, path)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = _locate(folder)
+        for chunk in (chunk for batch in batches for chunk in batch.to_pylist()):
+            with system.open_input_file(f"{root}/{chunk['file']}") as file:
+                ids = _read_chunk(file, chunk)
+            first = max(start, chunk["start"])
+            wanted = ids[first - chunk["start"] : end - chunk["start"]]
+            yield pa.record_batch({"start": [first], "ids": [wanted.tobytes()]})
+
+    chunks = _placed_index(spark, path).where(f"start < {end} AND start + n_ids > {start}")
+    spread = chunks.drop("doc_ids", "doc_sizes").repartition(spark.sparkContext.defaultParallelism)
+    return spread.mapInArrow(read, "start long, ids binary")
+
+
 def to_planes(ids: np.ndarray, plane_bits: int) -> list[bytes]:
     """The ids' bits or bytes gathered by significance, lowest first, up to the highest in use."""
     shifts = range(0, max(int(ids.max()).bit_length(), 1), plane_bits)
@@ -125,6 +144,16 @@ def from_planes(planes: Iterable[bytes], plane_bits: int, n_ids: int) -> np.ndar
     return ids
 
 
+def _placed_index(spark: SparkSession, path: str) -> DataFrame:
+    """The chunk index with each chunk's ``start`` in the whole stream."""
+    require_complete(spark, f"{path}/index")
+    index = spark.read.schema(from_arrow_schema(INDEX_SCHEMA)).parquet(f"{path}/index")
+    files = index.groupBy("part").agg(F.sum("n_ids").alias("size"))
+    earlier_files = F.sum("size").over(Window.orderBy("part")) - F.col("size")
+    placed = index.join(files.select("part", earlier_files.alias("start")), "part")
+    return placed.withColumn("start", F.col("start") + F.col("id_offset"))
+
+
 def _encoded(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int
 ) -> Iterator[tuple[int | None, np.ndarray]]:
@@ -165,14 +194,16 @@ def _write_file(
     name = f"part-{part:05d}-{uuid.uuid4().hex}.planes"
     system, root = _locate(folder)
     system.create_dir(root)
-    compressor, index = zstandard.ZstdCompressor(write_checksum=True), []
+    compressor, index, n_written = zstandard.ZstdCompressor(write_checksum=True), [], 0
     with system.open_output_stream(f"{root}/{name}") as file:
         for ids, doc_ids, doc_sizes in chunks:
             frames = [compressor.compress(plane) for plane in to_planes(ids, plane_bits)]
             sizes = [len(frame) for frame in frames]
-            entry = part, name, file.tell(), len(ids), plane_bits, sizes, doc_ids, doc_sizes
+            place = part, name, file.tell(), n_written
+            entry = *place, len(ids), plane_bits, sizes, doc_ids, doc_sizes
             index.append(dict(zip(INDEX_SCHEMA.names, entry, strict=True)))
             file.writelines(frames)
+            n_written += len(ids)
     return pa.RecordBatch.from_pylist(index, INDEX_SCHEMA)
 
 
@@ -180,10 +211,11 @@ def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
     """Follow index rows in the order written, holding one chunk and one open document at a time."""
     system, root = _locate(folder)
     index = (chunk for batch in batches for chunk in batch.to_pylist())
-    for (name, start), chunks in groupby(index, itemgetter("file", "file_start")):
+    for name, chunks in groupby(index, itemgetter("file")):
         ids = np.zeros(0, ID_TYPE)
         with system.open_input_file(f"{root}/{name}") as file:
             for chunk in chunks:
+                start = chunk["start"] - len(ids)
                 ids = np.concatenate([ids, _read_chunk(file, chunk)])
                 borders = ragged.borders_of(np.array(chunk["doc_sizes"], np.int64))
                 yield pa.record_batch(
@@ -194,7 +226,7 @@ def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
                         "ids": ragged.binaries(ids, borders).cast(pa.binary()),
                     }
                 )
-                start, ids = start + borders[-1], ids[borders[-1] :]
+                ids = ids[borders[-1] :]
 
 
 def _read_chunk(file: pa.NativeFile, chunk: dict) -> np.ndarray:

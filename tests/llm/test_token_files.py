@@ -7,7 +7,13 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from staycast.llm import queries
-from staycast.llm.token_files import from_planes, read_token_files, to_planes, write_token_files
+from staycast.llm.token_files import (
+    from_planes,
+    read_token_files,
+    read_token_range,
+    to_planes,
+    write_token_files,
+)
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 
@@ -36,6 +42,10 @@ def test_odd_rows_come_back_in_order(
         start += len(ids)
     assert read_token_files(spark, path).orderBy("start").collect() == expected
 
+    runs = sorted(read_token_range(spark, path, 100, 2_000).collect())
+    assert runs[0].start == 100
+    assert b"".join(run.ids for run in runs) == b"".join(doc[3] for doc in expected)[400:8_000]
+
 
 def test_no_documents_give_an_empty_stream(spark, no_docs, vocabulary, tmp_path):
     write_token_files(no_docs, vocabulary, str(tmp_path), 0)
