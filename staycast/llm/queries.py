@@ -12,6 +12,7 @@ from staycast.llm import (
     bpe,
     line_dedup,
     mixing,
+    multiset_hash,
     quality,
     sharding,
     simhash,
@@ -56,6 +57,12 @@ def sentence_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "source", "n_tokens", "n_crossing", "sections")
 
 
+def paragraph_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, shared by those with the same paragraphs in any order."""
+    prints = multiset_hash.with_fingerprint(read_documents(spark, data_dir))
+    return prints.select("doc_id", "fingerprint")
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot after a uniform shuffle, with its stored size and checksum.
 

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from staycast.llm import queries
+from staycast.llm.__main__ import main
 from staycast.sources.scratch import materialize
 from tests.llm.corpus import assert_passed_through
 
@@ -58,3 +59,9 @@ def test_empty_tables_give_an_empty_result(spark, small, no_docs, tmp_path):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.read.parquet(small.path("labels")).limit(0).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_query_can_be_stored_from_the_command_line(spark, small, tmp_path):
+    main(["paragraph_fingerprints", small.folder, str(tmp_path)])
+    n_texts = queries.read_documents(spark, small.folder).select("text").distinct().count()
+    assert spark.read.parquet(str(tmp_path)).select("fingerprint").distinct().count() == n_texts
