@@ -7,7 +7,7 @@ the match is verified on the units themselves, and the later line goes.
 
 Exact repeats are folded by an aggregate first. One edit leaves a line's first or second half
 untouched, so a line that shares neither with another line has no neighbour and need not emit its
-variants. Within a key each line meets only the earliest one that can match it, never all others.
+variants. Under a key each line meets just one earlier line that matches it, never all the others.
 """
 
 import numpy as np
@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from staycast.llm import ragged
 from staycast.llm.documents import WORD, let, pack, row_key, unpack, words
-from staycast.operators.joins import salted_join, with_group_aggregates
+from staycast.operators.joins import with_group_aggregates
 from staycast.sources.scratch import materialize
 
 # The unit for edits of single characters.
 CHARACTER = r"[^\r]"
 
+# The lines that share a variant are dealt to up to this many tasks.
+_SHARES_PER_VARIANT = 1024
+
 # Odd multipliers that spread a position, and then mix it into a unit's hash.
 _SPREAD, _MIXERS = 0x9E3779B97F4A7C15, (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
@@ -56,25 +59,12 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     """
     keys = _variant_keys(F.transform("units", lambda one: F.xxhash64(one)))
     variants = lines.select("place", F.posexplode(keys).alias("deleted", "variant"))
-    shared = materialize(_sharing(variants, "variant"))
-
-    # Position 0 is the line itself. It matches any deletion, and a deletion matches it or its like.
-    earliest = {
-        "first_whole": "min(IF(deleted = 0, place, NULL))",
-        "first_shortened": "min(IF(deleted > 0, place, NULL))",
-    }
-    resized = with_group_aggregates(
-        shared, ["variant"], "place", earliest, having="first_whole IS NOT NULL"
-    ).selectExpr("place", "IF(deleted = 0, first_shortened, first_whole) AS earlier")
-    replaced = with_group_aggregates(
-        shared, ["variant", "deleted"], "place", {"earlier": "min(place)"}
-    ).select("place", "earlier")
-    candidates = materialize(resized.union(replaced).where("earlier < place").distinct())
-
-    originals = lines.selectExpr("place AS earlier", "units AS earlier_units")
+    candidates = _with_earlier_match(variants).where("earlier < place")
     return (
-        salted_join(candidates, originals, ["earlier"], "place")
+        candidates.groupBy("place")
+        .agg(F.max("earlier").alias("earlier"))
         .join(lines, "place")
+        .join(lines.selectExpr("place AS earlier", "units AS earlier_units"), "earlier")
         .where(one_edit_apart(F.col("units"), F.col("earlier_units")))
         .select("place")
     )
@@ -91,6 +81,31 @@ def one_edit_apart(first: Column, second: Column) -> Column:
     return (F.abs(sizes[0] - sizes[1]) <= 1) & (untouched >= F.greatest(*sizes) - 1)
 
 
+def _with_earlier_match(variants: DataFrame) -> DataFrame:
+    """Add a place ``earlier`` that matches the row's ``variant``, and precedes it if any does.
+
+    Lines that deleted the same position all match, so each takes the one before it. That happens
+    first within salted shares of a variant, whose first rows alone then meet. The first of those
+    falls back on the line that is the variant itself (position 0), and that line on any other.
+    """
+    place, deleted, earlier = F.col("place"), F.col("deleted"), F.col("earlier")
+    salt = F.pmod(F.xxhash64(place), _SHARES_PER_VARIANT)
+    in_share = Window.partitionBy("variant", deleted, salt).orderBy(place)
+    matched = variants.withColumn("earlier", F.lag(place).over(in_share))
+
+    together = Window.partitionBy("variant", "apart").orderBy(deleted, place)
+    whole_variant = together.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.lag(F.struct(deleted, place)).over(together)
+    leader = F.first(F.struct(deleted, place)).over(whole_variant)
+    match = (
+        F.when(deleted == 0, F.min(place).over(whole_variant))
+        .when(before["deleted"] == deleted, before["place"])
+        .when(leader["deleted"] == 0, leader["place"])
+    )
+    rejoined = matched.withColumn("apart", F.when(earlier.isNotNull(), salt))
+    return rejoined.withColumn("earlier", F.coalesce(earlier, match))
+
+
 def _decide(docs: DataFrame, unit: str, min_units: int) -> DataFrame:
     """The packed documents with their new ``text`` and their numbers of lines."""
     if min_units < 2:
@@ -98,12 +113,16 @@ def _decide(docs: DataFrame, unit: str, min_units: int) -> DataFrame:
     rows = pack(docs, key=row_key(), text=F.col("text").cast("string"))
     firsts = materialize(_first_occurrences(rows, unit, min_units))
     suspects = materialize(_lines_sharing_a_half(rows, firsts, unit))
-    survivors = firsts.join(near_repeats(suspects), "place", "left_anti")
+    near = near_repeats(suspects).selectExpr("place", "true AS is_near")
+    survivors = F.expr(
+        "array_except(collect_list(place.number), collect_list(IF(is_near, place.number, NULL)))"
+    )
+    kept = _by_document(firsts.selectExpr("place", "false AS is_near").union(near), survivors)
 
     is_first_copy = F.row_number().over(Window.partitionBy("key").orderBy("key")) == 1
     return (
         rows.select("doc", "key")
-        .join(_by_document(survivors), "key", "left")
+        .join(kept, "key", "left")
         .withColumn("kept", F.coalesce(F.when(is_first_copy, F.col("numbers")), F.array()))
         .select("doc", F.inline(_rewritten(F.col("doc.text").cast("string"), F.col("kept"), unit)))
     )
@@ -141,6 +160,7 @@ def _first_occurrences(rows: DataFrame, unit: str, min_units: int) -> DataFrame:
 def _lines_sharing_a_half(rows: DataFrame, firsts: DataFrame, unit: str) -> DataFrame:
     """The ``place`` and ``units`` of the distinct lines that may have a neighbour."""
     halves = firsts.select("place", F.explode("halves").alias("half"))
+    shared = with_group_aggregates(halves, ["half"], "place", {"n": "count(*)"}, having="n > 1")
     chosen = let(
         F.split("text", "\n"),
         lambda lines: F.transform(
@@ -148,25 +168,20 @@ def _lines_sharing_a_half(rows: DataFrame, firsts: DataFrame, unit: str) -> Data
         ),
     )
     return (
-        rows.join(_by_document(_sharing(halves, "half")), "key")
+        rows.join(_by_document(shared, F.collect_set("place.number")), "key")
         .select("key", F.inline(chosen))
         .select(_place(), words(F.col("line"), unit).alias("units"))
     )
 
 
-def _sharing(lines: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs more than once."""
-    return with_group_aggregates(lines, [key], "place", {"n": "count(*)"}, "n > 1").drop("n")
-
-
 def _place() -> Column:
     return F.struct("key.id", "key.content", "number").alias("place")
 
 
-def _by_document(lines: DataFrame) -> DataFrame:
-    """Places as the line ``numbers`` of each document's ``key``."""
+def _by_document(lines: DataFrame, numbers: Column) -> DataFrame:
+    """Each document's ``key`` with the aggregate ``numbers`` over its lines."""
     key = F.struct("place.id", "place.content").alias("key")
-    return lines.groupBy(key).agg(F.collect_set("place.number").alias("numbers"))
+    return lines.groupBy(key).agg(numbers.alias("numbers"))
 
 
 def _rewritten(text: Column, kept: Column, unit: str) -> Column:

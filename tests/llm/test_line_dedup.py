@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from staycast.llm import line_dedup
 from staycast.llm.documents import WORD
 from staycast.llm.line_dedup import CHARACTER, keep_new_lines, remove_repeated_lines
 from tests.llm.corpus import ODD_ROWS, assert_passed_through, documents, prose
@@ -36,7 +37,8 @@ def by_brute_force(texts, split, min_units):
 @pytest.mark.parametrize(
     "unit, split, joiner, min_units", [(WORD, str.split, " ", 4), (CHARACTER, list, "", 2)]
 )
-def test_crowded_lines_agree_with_brute_force(spark, unit, split, joiner, min_units):
+def test_crowded_lines_agree_with_brute_force(spark, monkeypatch, unit, split, joiner, min_units):
+    monkeypatch.setattr(line_dedup, "_SHARES_PER_VARIANT", 3)
     chance = random.Random(min_units)
     lines = [joiner.join(chance.choices("aab😀", k=chance.randint(0, 9))) for _ in range(500)]
     texts = ["\n".join(lines[at : at + 5]) for at in range(0, len(lines), 5)]
