@@ -37,8 +37,8 @@ ODD_TEXTS = [
     "Two  words",
     "it's  they'll\t \n\n 12345 ...  ",
     "tabs\tand\r\nreturns\x0b\x0cfeeds\x1c\x00 end\n",
-    "no  break  　   \u0085 spaces \n x",
-    "İstanbul ÄÖÜ é è 漢字かな 👩‍👩‍👧 🜁 é",
+    "no\u00a0 break\u2003 \u3000 \u2028 \u0085 spaces\u00a0\n x",
+    "İstanbul ÄÖÜ é è 漢字かな 👩\u200d👩\u200d👧 🜁 e\u0301",
     "before <|endoftext|> after <|end",
     "same line\nsame line\n\nsame line\n \n ",
     "a b c d e a b c d e a b c d e f g #$% <b> | *",

@@ -44,7 +44,7 @@ def test_every_byte_has_its_own_visible_character():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(" \n\t'slea1.éè  　漢👧", max_size=30), min_size=1))
+@given(st.lists(st.text(" \n\t'slea1.éè\u00a0\u2003\u3000漢👧", max_size=30), min_size=1))
 def test_cutting_and_remembering_pieces_changes_no_id(encoder, by_ranks, texts):
     assert encode_all(encoder, texts) == by_ranks.encode_ordinary_batch(texts)
 
@@ -82,14 +82,14 @@ def test_a_character_cut_in_two_decodes_to_a_replacement(spark, vocabulary, plai
     rows = [(ids.tobytes(),), (ids[:-1].tobytes(),), (None,)]
     packed = small_table(spark, rows, {"ids": "binary"})
     texts = packed.select(bpe.decode_text(F.col("ids"), vocabulary)).collect()
-    assert [text for (text,) in texts] == ["a🜁", "a�", ""]
+    assert [text for (text,) in texts] == ["a🜁", "a\ufffd", ""]
 
 
 def test_broken_utf8_is_encoded_as_a_replacement(spark, vocabulary, plain_encoding):
     # The text is corrupted on purpose for the test.
     docs = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
     ids = bpe.encode(docs, vocabulary).first().ids
-    assert np.frombuffer(ids, "<u4").tolist() == plain_encoding("a�b").ids
+    assert np.frombuffer(ids, "<u4").tolist() == plain_encoding("a\ufffdb").ids
 
 
 def test_no_documents_give_no_ids(no_docs, vocabulary):
