@@ -32,7 +32,7 @@ def test_three_way_sizes_are_exact(spark, n, train, validation):
 def test_cuts_are_found_among_draws_that_differ_only_in_their_last_bits(spark):
     draws = [-(2**63), -2, -1, 0, 1, 2, 3, 2**63 - 1]
     frame = table(spark, "_draw bigint", [(draw,) for draw in draws])
-    bounds = sampling._bounds_at_ranks(frame, lambda n: list(range(n + 1)))
+    bounds = sampling._bounds_at_ranks(frame, range(frame.count() + 1))
     assert [sum(draw <= bound for draw in draws) for bound in bounds] == list(range(9))
 
 

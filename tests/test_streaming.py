@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from staycast.plans import incremental
 from staycast.plans.baseline import baseline_job
 from staycast.plans.incremental import score_table, usage_table
 from staycast.queries.catalog import all_queries, sql_definition
@@ -154,6 +155,18 @@ def test_a_restart_keeps_the_model_and_baseline_it_began_with(spark, awkward, tm
     assert_matches_sql(read(spark, f"{tmp_path}/output"), batch_result, awkward.folder)
 
 
+def test_rescoring_finds_everyone_among_bucketed_subscribers(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "ROWS_PER_BUCKET", 10)
+    calls = awkward_data.build_tables()["calls"]
+    for number, rows in enumerate([calls[2:], calls[:2]]):
+        awkward_data.write_file(tmp_path / "inbox" / f"{number}.parquet", "calls", rows)
+    paths = awkward.path("subscribers"), f"{tmp_path}/inbox", awkward.path("model_nodes")
+    output, pace = f"{tmp_path}/output", Pace(files_per_batch=1)
+    usage.start_rescoring(spark, *paths, output, "current", pace).awaitTermination()
+    scores = score_table(spark, output).read().drop("account")
+    assert_matches_sql(scores, sql_definition(all_queries()["stream_rescoring"]), awkward.folder)
+
+
 def test_a_late_file_with_a_renamed_column_fails_the_stream(spark, tmp_path):
     inbox, output = tmp_path / "inbox", f"{tmp_path}/output"
     deliver(inbox, "calls", 0)
