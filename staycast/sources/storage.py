@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -33,7 +34,8 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and authority, so that it means the same in every process."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString().rstrip("/")
+    uri = urlsplit(system.makeQualified(location).toUri().toASCIIString())
+    return f"{uri.scheme}://{uri.netloc}{uri.path.rstrip('/')}"
 
 
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
