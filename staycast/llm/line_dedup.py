@@ -10,6 +10,8 @@ untouched, so a line that shares neither with another line has no neighbour and
 variants. Under a key each line meets just one earlier line that matches it, never all the others.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -216,7 +218,6 @@ def _variant_keys(unit_hashes: Column) -> Column:
             mixed = (mixed ^ (mixed >> 30)) * np.uint64(mixer)
         return np.cumsum(np.insert(mixed ^ (mixed >> 31), 0, 0))
 
-    @F.arrow_udf("array<long>")
     def keys(lines: pa.Array) -> pa.Array:
         hashes, sizes = lines.flatten().to_numpy().view(np.uint64), lines.value_lengths().to_numpy()
         borders = ragged.borders_of(sizes)
@@ -227,4 +228,8 @@ def _variant_keys(unit_hashes: Column) -> Column:
         variants = np.insert(shortened, borders[:-1], np.diff(in_place[borders]))
         return ragged.lists(variants.view(np.int64), ragged.borders_of(sizes + 1))
 
-    return keys(unit_hashes)
+    @F.arrow_udf("array<long>")
+    def variant_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (keys(batch[rows]) for batch in batches for rows in ragged.slices(batch))
+
+    return variant_keys(unit_hashes)

@@ -44,7 +44,14 @@ def borders_of(sizes: np.ndarray) -> np.ndarray:
 
 
 def slices(values: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of strings or binaries of about ``SLICE_BYTES``, or one longer row."""
-    blocks = flatten(values)[1][:-1] // SLICE_BYTES
+    """Consecutive runs of strings, binaries or lists of numbers, of about ``SLICE_BYTES`` each.
+
+    A longer row is never cut.
+    """
+    if pa.types.is_list(values.type):
+        borders = values.offsets.to_numpy().astype(np.int64) * values.type.value_type.byte_width
+    else:
+        _, borders = flatten(values)
+    blocks = borders[:-1] // SLICE_BYTES
     firsts = np.flatnonzero(np.diff(blocks, prepend=-1)).tolist()
     return (slice(first, end) for first, end in pairwise([*firsts, len(values)]))
