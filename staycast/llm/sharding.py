@@ -142,8 +142,9 @@ def _turns(matrix: DataFrame) -> DataFrame:
     """The ``piece`` that each ``block`` sends its row number ``turn`` to."""
     cells = matrix.select("block", F.posexplode("counts").alias("piece", "n")).where("n > 0")
     sent = F.sum("n").over(Window.partitionBy("block").orderBy("piece"))
-    turns = F.explode(F.expr("sequence(sent - n, sent - 1)"))
-    return cells.withColumn("sent", sent).select("block", "piece", turns.alias("turn"))
+    turns = F.explode(F.expr("sequence(sent - n, sent - 1)")).alias("turn")
+    # Spark takes this table for as small as the one row it grew from, and would broadcast it.
+    return cells.withColumn("sent", sent).select("block", "piece", turns).hint("merge")
 
 
 def _random_rank(seed: int, group: str) -> Column:

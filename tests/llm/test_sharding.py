@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staycast.llm import queries, sharding
-from tests.llm.corpus import ODD_ROWS, assert_passed_through, assert_runs_no_python
+from tests.llm.corpus import ODD_ROWS, assert_passed_through, assert_runs_no_python, plan_of
 
 
 def draws(spark, n, *urn):
@@ -68,6 +68,11 @@ def test_the_shuffle_is_uniform_and_depends_on_the_seed_alone(spark):
     assert abs(np.corrcoef(first[:, 0], first[:, 2])[0, 1]) < 0.05
 
 
+def test_nothing_that_grows_with_the_rows_is_broadcast(spark):
+    sharded = sharding.shuffle_into_shards(spark.range(2_000_000).toDF("doc_id"), 40)
+    assert "Broadcast" not in plan_of(sharded)
+
+
 def test_shards_are_stored_in_slot_order(spark, tmp_path):
     sharded = sharding.shuffle_into_shards(spark.range(50).toDF("doc_id"), 2)
     assert_exact_places(sharding.write_shards(sharded, str(tmp_path), 20).collect(), 2)
