@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from staycast.llm import ragged
 from staycast.llm.documents import WORD, let, pack, row_key, unpack, words
 from staycast.operators.joins import with_group_aggregates
-from staycast.sources.scratch import materialize
+from staycast.sources.scratch import freeing_shuffles, materialize
 
 # The unit for edits of single characters.
 CHARACTER = r"[^\r]"
@@ -113,8 +113,9 @@ def _decide(docs: DataFrame, unit: str, min_units: int) -> DataFrame:
     if min_units < 2:
         raise ValueError("near repeats need lines of at least two units")
     rows = pack(docs, key=row_key(), text=F.col("text").cast("string"))
-    firsts = materialize(_first_occurrences(rows, unit, min_units))
-    suspects = materialize(_lines_sharing_a_half(rows, firsts, unit))
+    with freeing_shuffles(docs.sparkSession):
+        firsts = materialize(_first_occurrences(rows, unit, min_units))
+        suspects = materialize(_lines_sharing_a_half(rows, firsts, unit))
     near = near_repeats(suspects).selectExpr("place", "true AS is_near")
     survivors = F.expr(
         "array_except(collect_list(place.number), collect_list(IF(is_near, place.number, NULL)))"
