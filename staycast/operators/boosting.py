@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -16,7 +16,7 @@ from staycast.functions.sql import literal
 from staycast.functions.trees import sigmoid
 from staycast.model import MAX_NODES, Leaf, Node, Split, TreeModel
 from staycast.operators.scoring import with_margin
-from staycast.schema import DEFAULT_SEED, FEATURES
+from staycast.schema import DEFAULT_SEED, FEATURES, NUMERIC_FEATURES
 from staycast.sources.scratch import checkpoint, scratch_folder
 
 MIN_ROWS_PER_LEAF = 20
@@ -63,16 +63,20 @@ def training_examples(
     """Feature rows as MLlib's ``features`` and ``label``, checkpointed in tasks of a good size.
 
     A fit reads them hundreds of times. The checkpoint keeps the upstream plan out of all those
-    tasks, and a lost executor's share is read again instead of being computed again. The rows are
-    counted only without ``n_rows``, and shuffled only if they lie in too few partitions.
+    tasks, and a lost executor's share is read again instead of being computed again.
+
+    ``features`` should be stored, for they are not shuffled: a partition that is too large is read
+    by several tasks, which each keep a share of it. They are counted only without ``n_rows``.
     """
     n_rows = features.count() if n_rows is None else n_rows
     if n_rows == 0:
         raise ValueError("there are no training rows")
     most, fewest = (-(-n_rows // size) for size in _ROWS_PER_TASK)
     tasks = max(fewest, min(most, features.sparkSession.sparkContext.defaultParallelism))
-    has_enough = features.rdd.getNumPartitions() >= tasks
-    rows = features.coalesce(tasks) if has_enough else features.repartition(tasks)
+    n_shares = -(-tasks // features.rdd.getNumPartitions())
+    share = F.expr(f"pmod(xxhash64({feature_vector(NUMERIC_FEATURES)}), {n_shares})")
+    shares = (features.where(share == own) for own in range(n_shares))
+    rows = reduce(DataFrame.union, shares).coalesce(tasks)
     vector = array_to_vector(F.expr(feature_vector())).alias("features")
     return checkpoint(rows.select(vector, F.expr("double(churn) AS label"), *keep))
 

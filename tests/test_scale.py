@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from staycast.model import TreeModel
-from staycast.operators import audit, features, history, joins
+from staycast.operators import audit, boosting, categories, features, history, joins, sampling
 from staycast.operators.scoring import with_margin
 from staycast.queries import evaluation, explanation, preparation, scoring, serving
 from staycast.sources.scratch import materialize
 from tests.helpers import assert_rows, final_plan, shuffled_rows
 
 
-def test_a_hot_subscriber_is_split_across_tasks_in_the_usage_join(spark, configure):
+@pytest.fixture
+def skew_handling(configure):
+    """Adaptive execution with its thresholds scaled down to these tables."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -22,6 +24,9 @@ def test_a_hot_subscriber_is_split_across_tasks_in_the_usage_join(spark, configu
             "spark.sql.shuffle.partitions": 32,
         }
     )
+
+
+def test_a_hot_subscriber_is_split_across_tasks_in_the_usage_join(spark, skew_handling):
     subscribers = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) user_id", "hash(id) AS tag")
     calls = spark.range(60_000).selectExpr("id AS user_id", "'Day' AS call_type", "1D AS duration")
     joined = features.attach_usage(subscribers, features.counted_usage(calls))
@@ -77,6 +82,21 @@ def test_a_busy_user_is_folded_before_the_gate_finds_states(spark, shuffle_joins
     assert shuffled_rows(history.gate_by_state(predictions, subscribers)) < 3_000
 
 
+def test_split_rows_reach_the_fit_without_another_shuffle(medium, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROWS_PER_TASK", (100, 100))
+    monkeypatch.setattr(boosting, "checkpoint", lambda rows: rows)
+    rows, sizes = sampling.holdout(medium.features())
+    examples = boosting.training_examples(rows.where("split = 'train'"), n_rows=sizes["train"])
+    assert "Exchange" not in final_plan(examples)
+    assert examples.count() == sizes["train"] and largest_share(examples) < 0.15
+
+
+def test_a_hot_code_is_split_across_tasks_when_it_is_looked_up(spark, skew_handling):
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id % 40) AS code", "hash(id) AS tag")
+    values = materialize(categories.vocabulary(rows, ["code"]))
+    assert "skew=true" in final_plan(categories.one_hot_arrays(rows, values, {"code": 40}))
+
+
 def test_usage_takes_one_shuffle_after_a_partial_aggregate(small):
     plan = final_plan(preparation.usage_pivot(small.spark, small.folder))
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_sum")
