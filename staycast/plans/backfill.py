@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staycast.functions.encoding import N_CALLS
+from staycast.functions.sql import ddl
 from staycast.model import TreeModel
 from staycast.operators.features import active, attach_usage, clean, counted_usage, encode_features
 from staycast.operators.joins import spread
 from staycast.operators.scoring import with_probability
 from staycast.schema import TABLES, USAGE_COLUMNS, USAGE_INPUTS
+from staycast.sources import storage
+from staycast.sources.editions import newest, newest_first, publishing
 from staycast.sources.files import read_parquet, require_apart, write_parquet
 from staycast.sources.models import load_model
 
-COLUMNS = ("as_of_date", "user_id", "n_calls", "prob")
+COLUMNS = {"as_of_date": "date", "user_id": "bigint", "n_calls": "bigint", "prob": "double"}
 
 
 def backfill_job(
@@ -29,15 +32,31 @@ def backfill_job(
 ) -> DataFrame:
     """Store the scores as of each of ``dates``, by default every delivery day, and return them all.
 
-    Each date is a partition of its own. Building it again replaces it and leaves the others.
+    A build is one edition with a folder per date. It replaces all of its dates in one step, also
+    those that no longer have any rows, and leaves the others.
     """
     require_apart(spark, output_path, subscribers_path, calls_path, model_path)
     subscribers = read_parquet(spark, subscribers_path, TABLES["subscribers"])
     calls = read_parquet(spark, calls_path, USAGE_INPUTS | {"load_date": "date"})
     dates = dates or [day for (day,) in calls.select("load_date").dropna().distinct().collect()]
     scores = scores_as_of(subscribers, calls, load_model(spark, model_path, model_name), dates)
-    stored = write_parquet(scores, output_path, "score-history", partition_by=["as_of_date"])
-    return stored.select(*COLUMNS)
+    with publishing(spark, output_path, "score-history", days=list(map(str, dates))) as folder:
+        write_parquet(scores.withColumn("day", F.col("as_of_date")), folder, partition_by=["day"])
+    return read_score_history(spark, output_path)
+
+
+def read_score_history(spark: SparkSession, path: str, dates: Sequence[date] = ()) -> DataFrame:
+    """The stored scores of ``dates``, by default of all, each from the last build that had it."""
+    if newest(spark, path) is None:
+        raise FileNotFoundError(f"{path} holds no finished build of a score history")
+    wanted, folders = set(map(str, dates)), {}
+    for build in newest_first(spark, path):
+        for day in wanted.intersection(build["days"]) if wanted else build["days"]:
+            folders.setdefault(day, f"{build['folder']}/day={day}")
+        if wanted and wanted == folders.keys():
+            break
+    filled = [folder for folder in folders.values() if storage.exists(spark, folder)]
+    return spark.read.schema(ddl(COLUMNS)).parquet(*filled, recursiveFileLookup=True)
 
 
 def scores_as_of(

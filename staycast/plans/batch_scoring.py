@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from staycast.operators.scoring import with_probability
 from staycast.plans.preparation import read_features
 from staycast.schema import SCORE_FILE
-from staycast.sources.files import read_csv, require_apart, require_complete, write_csv
+from staycast.sources.editions import finished, publishing
+from staycast.sources.files import read_csv, require_apart, write_csv
 from staycast.sources.models import load_model
 
 log = logging.getLogger(__name__)
@@ -31,14 +32,14 @@ def scoring_job(
 
 
 def write_scores(scored: DataFrame, scores_path: str) -> int:
-    """Store ``user_id`` and ``prob`` as the score CSV. The rows are counted as they are written."""
+    """Publish ``user_id`` and ``prob`` as the score CSV, counting the rows as they are written."""
     written = Observation()
     scores = scored.selectExpr("user_id AS User_id", "prob AS Prob")
-    write_csv(scores.observe(written, F.count("*").alias("rows")), scores_path, "scores")
+    with publishing(scored.sparkSession, scores_path, "score-table") as folder:
+        write_csv(scores.observe(written, F.count("*").alias("rows")), folder)
     return written.get["rows"]
 
 
 def read_scores(spark: SparkSession, scores_path: str) -> DataFrame:
     """The score CSV, as ``user_id`` and ``prob``."""
-    require_complete(spark, scores_path)
-    return read_csv(spark, scores_path, SCORE_FILE).toDF("user_id", "prob")
+    return read_csv(spark, finished(spark, scores_path), SCORE_FILE).toDF("user_id", "prob")

@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from staycast.functions.sql import literal
 from staycast.operators.boosting import DEFAULT_PARAMS, BoostingParams
 from staycast.plans.batch_scoring import read_scores, scoring_job
-from staycast.plans.preparation import features_job, preprocess_job, read_features
+from staycast.plans.preparation import (
+    features_job,
+    preprocess_job,
+    read_features,
+    read_preprocessed,
+)
 from staycast.plans.training import training_job
 from staycast.sources import storage
 from staycast.sources.editions import resolve
@@ -35,7 +40,7 @@ def run_stages(spark: SparkSession, stages: Sequence[Stage], run_id: str | None
     """Run each stage once the one before has succeeded, retrying a failure ``RETRIES`` times.
 
     With a ``run_id``, a finished stage leaves a mark inside its output, and starting that run
-    again resumes at the first stage without one. Rewriting an output takes its mark along.
+    again resumes at the first stage without one. A new edition of an output has no marks.
     """
     if run_id is not None and not re.fullmatch(r"[\w.-]+", run_id):
         raise ValueError(f"a run id holds only letters, digits, dots and dashes: {run_id!r}")
@@ -95,7 +100,7 @@ def score_from_raw(
     stages = _preparation(spark, subscribers_path, calls_path, preprocessed_path, features_path)
     run_stages(spark, [*stages, Stage("score", score, scores_path)], run_id)
     summaries = [
-        _summary("preprocess", spark.read.parquet(preprocessed_path)),
+        _summary("preprocess", read_preprocessed(spark, preprocessed_path)),
         _summary("features", read_features(spark, features_path)),
         _summary("score", read_scores(spark, scores_path)),
     ]

@@ -1,17 +1,14 @@
-"""The two jobs that turn raw files into the feature file."""
+"""The two jobs that turn raw files into the feature file.
+
+Each replaces its earlier output by a new edition, so a rerun that fails leaves that output whole.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.operators.features import feature_table, preprocess
 from staycast.schema import FEATURE_FILE, PREPROCESSED, TABLES, USAGE_INPUTS
-from staycast.sources.files import (
-    read_csv,
-    read_parquet,
-    require_apart,
-    require_complete,
-    write_csv,
-    write_parquet,
-)
+from staycast.sources.editions import finished, publishing
+from staycast.sources.files import read_csv, read_parquet, require_apart, write_csv, write_parquet
 
 
 def preprocess_job(
@@ -22,19 +19,24 @@ def preprocess_job(
     subscribers = read_parquet(spark, subscribers_path, TABLES["subscribers"])
     calls = read_parquet(spark, calls_path, USAGE_INPUTS)
     rows = preprocess(subscribers, calls)
-    return write_parquet(rows, preprocessed_path, "preprocessed", compression="gzip")
+    with publishing(spark, preprocessed_path, "preprocessed-table") as folder:
+        return write_parquet(rows, folder, compression="gzip")
 
 
 def features_job(spark: SparkSession, preprocessed_path: str, features_path: str) -> DataFrame:
     """Encode the preprocessed table, store it as the feature CSV, and return that table."""
     require_apart(spark, features_path, preprocessed_path)
-    require_complete(spark, preprocessed_path)
-    preprocessed = read_parquet(spark, preprocessed_path, PREPROCESSED)
-    write_csv(feature_table(preprocessed), features_path, "features")
-    return read_features(spark, features_path)
+    preprocessed = read_preprocessed(spark, preprocessed_path)
+    with publishing(spark, features_path, "feature-table") as folder:
+        write_csv(feature_table(preprocessed), folder)
+    return read_features(spark, folder)
+
+
+def read_preprocessed(spark: SparkSession, preprocessed_path: str) -> DataFrame:
+    """The preprocessed table, checked for completeness, columns and types."""
+    return read_parquet(spark, finished(spark, preprocessed_path), PREPROCESSED)
 
 
 def read_features(spark: SparkSession, features_path: str) -> DataFrame:
     """The feature CSV, checked for completeness, header and types."""
-    require_complete(spark, features_path)
-    return read_csv(spark, features_path, FEATURE_FILE)
+    return read_csv(spark, finished(spark, features_path), FEATURE_FILE)

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.sources import storage
-from staycast.sources.files import write_parquet
+from staycast.sources.files import require_complete, write_parquet
 from staycast.sources.ledger import Ledger
 
 _PREFIX = "edition-"
@@ -25,7 +25,7 @@ def publishing(spark: SparkSession, path: str, kind: str, **details) -> Iterator
     """
     mark = f"{path}/_holds-{kind}"
     if not storage.exists(spark, mark):
-        if storage.count_children(spark, path):
+        if storage.is_occupied(spark, path):
             raise FileExistsError(f"{path} holds something other than a {kind}")
         storage.touch(spark, mark)
     edition = f"{_PREFIX}{uuid.uuid4().hex}"
@@ -33,10 +33,15 @@ def publishing(spark: SparkSession, path: str, kind: str, **details) -> Iterator
     Ledger(spark, path).append({"edition": edition} | details)
 
 
+def newest_first(spark: SparkSession, path: str) -> Iterator[dict]:
+    """The details of every edition published at ``path``, each with its ``folder``."""
+    for record in reversed(Ledger(spark, path)):
+        yield record | {"folder": f"{path}/{record['edition']}"}
+
+
 def newest(spark: SparkSession, path: str) -> dict | None:
     """The details of the edition at ``path``, and its ``folder``; None if none is published."""
-    record = next(reversed(Ledger(spark, path)), None)
-    return record and record | {"folder": f"{path}/{record['edition']}"}
+    return next(newest_first(spark, path), None)
 
 
 def resolve(spark: SparkSession, path: str) -> str:
@@ -50,6 +55,13 @@ def resolve(spark: SparkSession, path: str) -> str:
     return f"{outer['folder']}/{name}" if outer else path
 
 
+def finished(spark: SparkSession, path: str) -> str:
+    """Like ``resolve``, but refuses a table that is missing or was not written to the end."""
+    folder = resolve(spark, path)
+    require_complete(spark, folder)
+    return folder
+
+
 def written_once(spark: SparkSession, path: str, kind: str, write: Callable[[str], object]) -> str:
     """The folder of the edition at ``path``, which ``write`` fills only if there is none yet."""
     if published := newest(spark, path):

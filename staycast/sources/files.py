@@ -1,7 +1,7 @@
 """Parquet and CSV sources and sinks. Outputs are folders of parts that executors write.
 
-A sink needs a new or empty folder, unless its table has a ``kind``. The kind is written into the
-name of every part, and the table then replaces a folder that holds nothing but parts of that kind.
+A sink needs a new or empty folder and never removes anything. A table that is to replace an earlier
+one is published through ``editions``.
 """
 
 import uuid
@@ -23,9 +23,6 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# What finished and unfinished writes leave beside a table's parts.
-_BOOKKEEPING = "_SUCCESS,_temporary,_finished-*,.spark-staging-*"
-
 
 def read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """The given columns of a Parquet file or folder, as the given types.
@@ -61,23 +58,16 @@ def read_csv(
 
 
 def write_parquet(
-    rows: DataFrame,
-    path: str,
-    kind: str | None = None,
-    compression: str | None = None,
-    partition_by: Sequence[str] = (),
+    rows: DataFrame, path: str, compression: str | None = None, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store ``rows`` as the table at ``path`` and return the stored table.
-
-    Of an earlier partitioned table, only the partitions that occur in ``rows`` are replaced.
-    """
-    _writer(rows, path, kind, partition_by).parquet(path, compression=compression)
+    """Store ``rows`` as the table at ``path`` and return the stored table."""
+    _writer(rows, path).partitionBy(*partition_by).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_csv(rows: DataFrame, path: str, kind: str | None = None) -> None:
+def write_csv(rows: DataFrame, path: str) -> None:
     """Store ``rows`` as the table at ``path``, in CSV parts that each start with the header."""
-    _writer(rows, path, kind).options(**CSV_DIALECT).csv(path)
+    _writer(rows, path).options(**CSV_DIALECT).csv(path)
 
 
 def require_complete(spark: SparkSession, path: str) -> None:
@@ -102,25 +92,8 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def _writer(
-    rows: DataFrame, path: str, kind: str | None, partition_by: Sequence[str] = ()
-) -> DataFrameWriter:
-    spark = rows.sparkSession
-    writer = rows.write.partitionBy(*partition_by).options(
-        **{
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
-            "mapreduce.output.basename": f"part-{kind}" if kind else "part",
-            "partitionOverwriteMode": "dynamic",
-        }
-    )
-    if not storage.count_children(spark, path):
-        return writer.mode("append")
-    if kind is None:
+def _writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    if storage.is_occupied(rows.sparkSession, path):
         raise FileExistsError(f"{path} is not empty")
-    level = ""
-    for own in [*(f"{column}=*" for column in partition_by), f"part-{kind}-[0-9]*"]:
-        n_own = storage.count_children(spark, path, f"{level}{{{own},{_BOOKKEEPING}}}")
-        if n_own != storage.count_children(spark, path, f"{level}*"):
-            raise FileExistsError(f"{path} holds something other than the {kind} table")
-        level += f"{own}/"
-    return writer.mode("overwrite")
+    writer = rows.write.mode("append")
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

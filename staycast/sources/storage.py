@@ -51,6 +51,12 @@ def count_children(spark: SparkSession, path: str, pattern: str = "*") -> int:
     return len(system.globStatus(location) or [])
 
 
+def is_occupied(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with anything in it."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.listStatusIterator(location).hasNext()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of all files under ``path``."""
     system, location = _locate(spark, path)

@@ -1,19 +1,22 @@
 """Batch jobs: what they store, and how they behave when they fail, restart or run twice."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from staycast import cli
 from staycast.plans import backfill, batch_scoring, chains, incremental, release, reports
 from staycast.plans.chains import Stage, run_stages
-from staycast.plans.preparation import preprocess_job
+from staycast.plans.preparation import features_job, preprocess_job, read_features
 from staycast.queries.scoring import SCORE_ACTIVE_SQL
+from staycast.sources.editions import publishing
 from staycast.sources.files import write_parquet
 from staycast.sources.keyed import KeyedTable
+from staycast.sources.ledger import Ledger
 from staycast.sources.models import load_model
 from tests.awkward_data import START, write_file
-from tests.helpers import assert_matches_sql, assert_rows, rows_of
+from tests.helpers import assert_matches_sql, assert_rows, outage, rows_of
 
 
 class Flaky:
@@ -51,9 +54,11 @@ def test_a_named_run_resumes_where_it_stopped_and_another_starts_afresh(spark, t
 
 def test_the_scoring_chain_never_builds_on_half_written_output(spark, awkward, tmp_path):
     features, scores = tmp_path / "features", tmp_path / "scores"
-    features.mkdir()
-    # The file is cut off on purpose for the test.
-    (features / "part-features-0.csv").write_text("Intl_Plan,VMail")
+    with pytest.raises(OSError), publishing(spark, str(features), "feature-table") as folder:
+        Path(folder).mkdir()
+        # The file is cut off on purpose for the test.
+        Path(folder, "part-0.csv").write_text("Intl_Plan,VMail")
+        outage()
     last_stage = str(features), awkward.path("model_nodes"), str(scores), "current"
     with pytest.raises(FileNotFoundError):
         batch_scoring.scoring_job(spark, *last_stage)
@@ -64,8 +69,26 @@ def test_the_scoring_chain_never_builds_on_half_written_output(spark, awkward, t
     stored = batch_scoring.read_scores(spark, str(scores))
     assert_matches_sql(stored, SCORE_ACTIVE_SQL, awkward.folder)
     assert stored.count() == batch_scoring.scoring_job(spark, *last_stage)
-    assert {part.read_text().split()[0] for part in scores.glob("part-*")} == {"User_id,Prob"}
-    assert {part.suffixes[-2] for part in tmp_path.glob("preprocessed/part-*")} == {".gz"}
+    assert {part.read_text().split()[0] for part in scores.glob("*/part-*")} == {"User_id,Prob"}
+    assert {part.suffixes[-2] for part in tmp_path.glob("preprocessed/*/part-*")} == {".gz"}
+
+
+def test_a_rerun_takes_effect_whole_and_removes_nothing(spark, awkward, tmp_path, monkeypatch):
+    preprocessed, features, few = (f"{tmp_path}/{name}" for name in ("pre", "features", "few"))
+    write_parquet(awkward.table("subscribers").limit(5), few)
+    preprocess_job(spark, awkward.path("subscribers"), awkward.path("calls"), preprocessed)
+    opened_earlier = features_job(spark, preprocessed, features)
+    files_before = set(tmp_path.rglob("*"))
+
+    preprocess_job(spark, few, awkward.path("calls"), preprocessed)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Ledger, "append", outage)
+        features_job(spark, preprocessed, features)
+    assert read_features(spark, features).count() == 168
+
+    features_job(spark, preprocessed, features)
+    assert (read_features(spark, features).count(), opened_earlier.count()) == (5, 168)
+    assert files_before < set(tmp_path.rglob("*"))
 
 
 def test_a_job_refuses_to_write_over_its_input(spark, awkward, tmp_path):
@@ -199,5 +222,19 @@ def test_a_backfill_replaces_its_own_dates_and_keeps_the_others(spark, awkward,
     changed = {row[0] for row in set(build("candidate", day)) ^ set(whole)}
     assert changed == {day}
     assert_rows(build("current", day), whole)
-    alone = spark.read.parquet(f"{tmp_path}/as_of_date={day}")
-    assert_rows(alone, [row[1:] for row in whole if row[0] == day])
+    alone = backfill.read_score_history(spark, str(tmp_path), [day])
+    assert_rows(alone, [row for row in whole if row[0] == day])
+    assert {Path(name).parent.name for name in alone.inputFiles()} == {f"day={day}"}
+
+
+def test_a_rebuilt_date_without_subscribers_loses_its_old_scores(spark, awkward, tmp_path):
+    nobody, history, day = f"{tmp_path}/nobody.parquet", f"{tmp_path}/history", date(2025, 3, 8)
+    write_file(Path(nobody), "subscribers", [])
+    others = awkward.path("calls"), awkward.path("model_nodes"), history, "current"
+    with pytest.raises(FileNotFoundError):
+        backfill.read_score_history(spark, history)
+    whole = rows_of(backfill.backfill_job(spark, awkward.path("subscribers"), *others))
+    rest = [row for row in whole if row[0] != day]
+    assert len(rest) < len(whole)
+    assert_rows(backfill.backfill_job(spark, nobody, *others, [day]), rest)
+    assert_rows(backfill.read_score_history(spark, history, [day]), [])

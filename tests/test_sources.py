@@ -10,7 +10,7 @@ from staycast.operators.monitoring import Baseline
 from staycast.plans.baseline import save_baseline
 from staycast.schema import USAGE_INPUTS
 from staycast.sources import files, models, scratch, storage
-from staycast.sources.editions import append_once
+from staycast.sources.editions import append_once, finished, publishing
 from staycast.sources.keyed import KeyedTable
 from tests.helpers import assert_rows, outage, table
 
@@ -24,6 +24,11 @@ def pairs(spark, *rows):
     return files.small_table(spark, rows, PAIRS)
 
 
+def publish_csv(rows, path, kind):
+    with publishing(rows.sparkSession, path, kind) as folder:
+        files.write_csv(rows, folder)
+
+
 def test_parquet_columns_match_in_any_case_and_missing_ones_are_named(spark, tmp_path):
     files.write_parquet(table(spark, "User_id int, Extra int", [(1, 2)]), str(tmp_path))
     ids = files.read_parquet(spark, str(tmp_path), {"user_id": "bigint"})
@@ -53,22 +58,27 @@ def test_csv_with_another_header_or_a_bad_value_fails(spark, tmp_path, text):
         files.read_csv(spark, f"{tmp_path}/bad.csv", PAIRS).collect()
 
 
-def test_a_write_replaces_only_an_earlier_table_of_its_own_kind(spark, tmp_path):
+def test_an_edition_replaces_only_an_earlier_table_of_its_own_kind(spark, tmp_path):
     path = f"{tmp_path}/odd {{name}}"
-    files.write_csv(pairs(spark, ("old", 1.0)), path, "pairs")
+    publish_csv(pairs(spark, ("old", 1.0)), path, "pairs")
     newer = pairs(spark, ("new", 2.0))
-    for other_kind in (None, "pair", "pairs-too"):
+    with pytest.raises(FileExistsError):
+        files.write_csv(newer, path)
+    for other_kind in ("pair", "pairs-too"):
         with pytest.raises(FileExistsError):
-            files.write_csv(newer, path, other_kind)
-    files.write_csv(newer, path, "pairs")
-    assert [part.read_text() for part in Path(path).glob("part-*")] == ["key,amount\nnew,2.0\n"]
+            publish_csv(newer, path, other_kind)
+    publish_csv(newer, path, "pairs")
+    parts = Path(finished(spark, path)).glob("part-*")
+    assert [part.read_text() for part in parts] == ["key,amount\nnew,2.0\n"]
 
 
 def test_a_write_leaves_anything_else_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     for target in (tmp_path, tmp_path / "notes.txt"):
         with pytest.raises(FileExistsError):
-            files.write_parquet(pairs(spark, ("a", 1.0)), str(target), "pairs")
+            files.write_parquet(pairs(spark, ("a", 1.0)), str(target))
+        with pytest.raises(FileExistsError):
+            publish_csv(pairs(spark, ("a", 1.0)), str(target), "pairs")
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
@@ -77,8 +87,8 @@ def test_a_foreign_table_is_refused_and_survives(spark, tmp_path, partition_by):
     path, rows = str(tmp_path / "foreign"), pairs(spark, ("a", 1.0))
     rows.write.partitionBy(*partition_by).parquet(path)
     writes = [
-        lambda: files.write_parquet(rows, path, "pairs", partition_by=partition_by),
-        lambda: files.write_csv(rows, path, "pairs"),
+        lambda: files.write_parquet(rows, path, partition_by=partition_by),
+        lambda: publish_csv(rows, path, "pairs"),
         lambda: models.save_model(spark, STUMP, path),
         lambda: save_baseline(spark, Baseline({"a": []}, {"a": [1]}), path),
     ]
