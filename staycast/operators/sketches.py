@@ -1,10 +1,16 @@
-"""Single-pass estimates. Tasks shuffle fixed-size sketches instead of rows."""
+"""Single-pass estimates. Tasks shuffle fixed-size sketches instead of rows.
+
+A group's sketches are merged in two steps: within bundles of scan tasks, then across the bundles.
+So the scan keeps its full width, and no task merges a sketch from every other.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from staycast.functions.encoding import IS_COUNTED_CALL
@@ -14,21 +20,26 @@ from staycast.operators.metrics import usable
 # Theta sketches keep 2 ** 14 hashes: exact up to that many callers, then within 0.8% (one sigma).
 _THETA_LOG_SIZE = 14
 
-# One task merges a group's sketches, so a scan is given at most this many tasks that build them.
-MAX_SKETCHES = 10_000
+# With a million scan tasks, either step merges a thousand sketches per group.
+TASKS_PER_BUNDLE = 1_000
 
 
 def duration_quantiles(
-    calls: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 10_000
+    calls: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), sketch_size: int = 2**15
 ) -> DataFrame:
-    """Duration percentiles per listed type, off in rank by at most ``1 / accuracy``."""
+    """Duration percentiles per listed type, each of them a duration that occurs.
+
+    They come from randomised KLL sketches. In 99 cases of 100, a percentile is off in rank by less
+    than ``3 / sketch_size`` of the calls.
+    """
     shares = literals(percent / 100 for percent in percents)
-    estimates = f"percentile_approx(duration, array({shares}), {accuracy})"
+    merged = f"kll_merge_agg_double(sketch, {sketch_size})"
+    estimates = f"kll_sketch_get_quantile_double({merged}, array({shares}))"
     return (
-        calls.where(IS_COUNTED_CALL)
-        .coalesce(MAX_SKETCHES)
+        _by_bundle(calls.where(IS_COUNTED_CALL), "call_type")
+        .agg(*named(n="count(*)", sketch=f"kll_sketch_agg_double(duration, {sketch_size})"))
         .groupBy("call_type")
-        .agg(*named(n_calls="count(*)", estimates=estimates))
+        .agg(*named(n_calls="sum(n)", estimates=estimates))
         .selectExpr("call_type", "n_calls", "posexplode(estimates) AS (at, duration)")
         .selectExpr("call_type", f"array({literals(percents)})[at] percent", "n_calls", "duration")
     )
@@ -40,11 +51,12 @@ def distinct_callers(calls: DataFrame, window_days: int = 7) -> DataFrame:
     The calls are read once, and each day's sketch is merged into the windows that contain it. A
     theta sketch depends only on the set of callers, not on the order or repetition of rows.
     """
-    window_estimate = f"theta_sketch_estimate(theta_union_agg(callers, {_THETA_LOG_SIZE}))"
+    merged = f"theta_union_agg(callers, {_THETA_LOG_SIZE})"
     return (
-        calls.coalesce(MAX_SKETCHES)
+        _by_bundle(calls, "load_date")
+        .agg(*named(n="count(*)", callers=f"theta_sketch_agg(user_id, {_THETA_LOG_SIZE})"))
         .groupBy("load_date")
-        .agg(*named(n_calls="count(*)", callers=f"theta_sketch_agg(user_id, {_THETA_LOG_SIZE})"))
+        .agg(*named(n_calls="sum(n)", callers=merged))
         .selectExpr("*", f"explode(sequence(0, {window_days - 1})) AS age")
         .selectExpr("date_add(load_date, age) AS load_date", "age", "n_calls", "callers")
         .groupBy("load_date")
@@ -52,7 +64,7 @@ def distinct_callers(calls: DataFrame, window_days: int = 7) -> DataFrame:
             *named(
                 n_calls="max(n_calls) FILTER (WHERE age = 0)",
                 callers_day="max(theta_sketch_estimate(callers)) FILTER (WHERE age = 0)",
-                callers_week=window_estimate,
+                callers_week=f"theta_sketch_estimate({merged})",
             )
         )
         .where("n_calls IS NOT NULL")
@@ -65,11 +77,14 @@ def heavy_callers(calls: DataFrame, share: float = 0.002) -> DataFrame:
     A frequent-items sketch of m counters errs by at most 3.5 / m of the records. It is sized to
     err by less than a quarter of ``share``, and the line is drawn at three quarters.
     """
-    top = f"approx_top_k(user_id, {math.ceil(2 / share)}, {math.ceil(16 / share)})"
+    n_top, n_counters = math.ceil(2 / share), math.ceil(16 / share)
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_counters}), {n_top})"
     return (
-        calls.where("user_id IS NOT NULL")
-        .coalesce(MAX_SKETCHES)
-        .agg(*named(n_total="count(*)", top=top))
+        _by_bundle(calls.where("user_id IS NOT NULL"))
+        .agg(*named(n="count(*)", sketch=f"approx_top_k_accumulate(user_id, {n_counters})"))
+        # Under a constant key, no sketches give no row instead of an empty merge.
+        .groupBy(F.lit("all"))
+        .agg(*named(n_total="sum(n)", top=top))
         .selectExpr("inline(top) AS (user_id, n_calls)", "n_total")
         .where(f"n_calls > {literal(0.75 * share)} * n_total")
     )
@@ -80,30 +95,49 @@ def roc_auc_bounds(
 ) -> DataFrame:
     """The AUC between certain bounds at most ``tolerance`` apart, for groups with both classes.
 
-    Each class is replaced by k evenly spaced quantiles of its scores. However the scores crowd or
-    tie, that moves the class's distribution function, and with it the AUC, by no more than
-    ``1 / 2k`` plus the rank error of the quantile sketch.
+    In each bundle, a class is replaced by k evenly spaced quantiles that share its weight. However
+    the scores crowd or tie, that moves the class's distribution function, and with it the AUC, by
+    no more than ``1 / 2k`` plus the rank error of the quantile sketch.
     """
     k, accuracy = math.ceil(2.5 / tolerance), math.ceil(25 / tolerance)
     error = literal(2 * (1 / (2 * k) + 1 / accuracy))
     shares = f"array({literals((step + 0.5) / k for step in range(k))})"
 
-    def quantiles(label: int) -> str:
-        return f"percentile_approx(if(label = {label}, prob, NULL), {shares}, {accuracy})"
+    def summary(label: int) -> str:
+        scores = f"if(label = {label}, prob, NULL)"
+        points = f"percentile_approx({scores}, {shares}, {accuracy})"
+        return f"if(count({scores}) > 0, struct(count({scores}) AS n, {points} AS points), NULL)"
+
+    def weighted_points(groups: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        sizes, points = groups.flatten().flatten()
+        scores, weights = points.flatten().to_numpy(), np.repeat(sizes.to_numpy(), k).astype(float)
+        for first, end in pairwise(accumulate(groups.value_lengths().to_pylist(), initial=0)):
+            rising = first * k + scores[first * k : end * k].argsort()
+            yield scores[rising], weights[rising]
+
+    def share_of_wins(leavers: tuple, stayers: tuple) -> float:
+        (scores, weights), (rivals, rival_weights) = leavers, stayers
+        below = np.concatenate([[0], rival_weights.cumsum()])
+        half_wins = below[rivals.searchsorted(scores)] + below[rivals.searchsorted(scores, "right")]
+        return np.average(half_wins / (2 * below[-1]), weights=weights)
 
     @F.arrow_udf("double")
     def area(leavers: pa.Array, stayers: pa.Array) -> pa.Array:
-        groups = zip(*(side.flatten().to_numpy().reshape(-1, k) for side in (leavers, stayers)))
-        half_wins = (neg.searchsorted(pos) + neg.searchsorted(pos, "right") for pos, neg in groups)
-        return pa.array((wins.sum() / (2 * k * k) for wins in half_wins), pa.float64())
+        areas = map(share_of_wins, weighted_points(leavers), weighted_points(stayers))
+        return pa.array(areas, pa.float64())
 
     return (
-        usable(predictions)
-        .coalesce(MAX_SKETCHES)
+        _by_bundle(usable(predictions), *keys)
+        .agg(*named(n="count(*)", leavers=summary(1), stayers=summary(0)))
         .groupBy(*keys)
-        .agg(*named(n_rows="count(*)", leavers=quantiles(1), stayers=quantiles(0)))
-        .where("leavers IS NOT NULL AND stayers IS NOT NULL")
+        .agg(*named(n_rows="sum(n)", leavers="array_agg(leavers)", stayers="array_agg(stayers)"))
+        .where("size(leavers) > 0 AND size(stayers) > 0")
         .select(*keys, "n_rows", area("leavers", "stayers").alias("roc_auc"))
         .withColumn("auc_low", F.expr(f"greatest(roc_auc - {error}, 0D)"))
         .withColumn("auc_high", F.expr(f"least(roc_auc + {error}, 1D)"))
     )
+
+
+def _by_bundle(rows: DataFrame, *keys: str) -> GroupedData:
+    bundled = rows.selectExpr("*", f"spark_partition_id() DIV {TASKS_PER_BUNDLE} AS _bundle")
+    return bundled.groupBy(*keys, "_bundle")

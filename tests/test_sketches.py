@@ -6,18 +6,18 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from staycast.operators import sketches
+from staycast.operators import curves, sketches
 from staycast.queries import exploration
 from staycast.queries.dataset import Dataset
 from staycast.schema import CALL_TYPES
-from tests.helpers import assert_rows, rows_of, table
+from tests.helpers import assert_rows, final_plan, rows_of, table
 
 
 @pytest.fixture(scope="module")
 def crowded(spark, tmp_path_factory) -> Dataset:
     """Calls of more callers than any sketch can hold, a third of them from one account."""
     data = Dataset(spark, str(tmp_path_factory.mktemp("crowded")))
-    spark.range(240_000).selectExpr(
+    spark.range(240_000, numPartitions=8).selectExpr(
         """CASE WHEN id % 3 = 0 THEN -1 WHEN id % 307 = 0 THEN -2 WHEN id % 701 = 0 THEN -3
             WHEN id % 50 != 1 THEN id % 90001 END AS user_id""",
         "if(id % 5 = 0, 'Eve', 'Day') AS call_type",
@@ -28,9 +28,13 @@ def crowded(spark, tmp_path_factory) -> Dataset:
     return data
 
 
-@pytest.fixture(params=["awkward", "crowded"])
-def data(request) -> Dataset:
-    return request.getfixturevalue(request.param)
+@pytest.fixture(params=[("awkward", 1_000), ("crowded", 1_000), ("crowded", 3)], ids=str)
+def data(request, monkeypatch, configure) -> Dataset:
+    """Tables whose sketches meet in one bundle, or in several of unequal size."""
+    name, tasks_per_bundle = request.param
+    monkeypatch.setattr(sketches, "TASKS_PER_BUNDLE", tasks_per_bundle)
+    configure({"spark.sql.files.minPartitionNum": 8})
+    return request.getfixturevalue(name)
 
 
 def test_duration_quantiles(data):
@@ -71,6 +75,25 @@ def test_heavy_callers(data):
         assert abs(estimate - counts[user]) <= 0.001 * total
 
 
+def test_auc_bounds_hold_across_bundles_of_unlike_scores_and_sizes(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_BUNDLE", 3)
+    predictions = spark.range(70_000, numPartitions=7).selectExpr(
+        "id % 3 AS run_id",
+        "int(id > 30000 AND pmod(hash(id), 90000) < id) AS label",
+        "round(if(run_id = 0, 70000 - id, id) / 7e4, 2) AS prob",
+    )
+    exact = dict(curves.quality(predictions, ["run_id"]).select("run_id", "roc_auc").collect())
+    result = sketches.roc_auc_bounds(predictions, ["run_id"]).collect()
+    assert sum(run.n_rows for run in result) == 70_000 and len(result) == 3
+    for run in result:
+        assert run.auc_low <= exact[run.run_id] <= run.auc_high <= run.auc_low + 0.01
+
+
+def test_a_sketch_reads_only_its_columns_at_the_full_width_of_the_scan(crowded):
+    plan = final_plan(sketches.heavy_callers(crowded.table("calls")))
+    assert "ReadSchema: struct<user_id:bigint>" in plan and "Coalesce " not in plan
+
+
 def test_no_calls_give_no_estimates(spark):
     nothing = table(spark, "calls", [])
     for sketch in (sketches.duration_quantiles, sketches.distinct_callers, sketches.heavy_callers):
