@@ -1,18 +1,33 @@
 """Cut documents into ranges of ids without reading their texts, as a range shuffle would."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.sql import literals
 
+# With this many sampled ids to a range, the ranges' counts vary by about 6%.
+SAMPLED_PER_RANGE = 256
+
+# The low bits of a monotonically increasing id number the rows of a partition.
+_ROW_NUMBERS = 2**33
+
+
+def range_cuts(docs: DataFrame, n_ranges: int, n_rows: int | None = None) -> list[int]:
+    """Rising ids that cut the documents into about ``n_ranges`` ranges of about equal counts.
 
-def range_cuts(docs: DataFrame, n_ranges: int) -> list[int]:
-    """Rising numbers that cut the ids into at most ``n_ranges`` ranges of about equal counts."""
-    if n_ranges < 2:
+    A sample of the ids is sorted across the cluster, and each task reports evenly spaced ones of
+    its stretch. So no task sees more than a part of the sample, and only the cuts are collected.
+    The sample decides the sizes of the ranges and nothing else. ``n_rows`` saves a count.
+    """
+    n_rows = docs.count() if n_rows is None else n_rows
+    if n_ranges < 2 or not n_rows:
         return []
-    shares = F.expr(f"array({literals(n / n_ranges for n in range(1, n_ranges))})")
-    cuts = docs.agg(F.percentile_approx("doc_id", shares, 20 * n_ranges)).first()[0]
-    return sorted(set(cuts or []))
+    step = min(math.ceil(n_rows / n_ranges), SAMPLED_PER_RANGE)
+    sample = docs.select("doc_id").dropna().sample(min(step * n_ranges / n_rows, 1.0), seed=0)
+    is_cut = F.monotonically_increasing_id() % _ROW_NUMBERS % step == step - 1
+    return sorted({cut for (cut,) in sample.orderBy("doc_id").where(is_cut).collect()})
 
 
 def range_number(cuts: list[int]) -> Column:

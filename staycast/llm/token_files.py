@@ -68,7 +68,7 @@ def write_token_files(
     if plane_bits not in (1, 8):
         raise ValueError("a plane is 1 or 8 bits deep")
     spark = docs.sparkSession
-    if storage.count_children(spark, path):
+    if storage.is_occupied(spark, path):
         raise FileExistsError(f"{path} is not empty")
     folder = storage.full_uri(spark, path)
 
@@ -78,8 +78,9 @@ def write_token_files(
         if first is not None:
             yield _write_file(chain([first], chunks), folder, plane_bits)
 
-    n_files = max(math.ceil(docs.count() / docs_per_file), spark.sparkContext.defaultParallelism)
-    cuts = range_cuts(docs, n_files)
+    n_docs = docs.count()
+    n_files = max(math.ceil(n_docs / docs_per_file), spark.sparkContext.defaultParallelism)
+    cuts = range_cuts(docs, n_files, n_docs)
     index = (
         docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         .repartitionById(len(cuts) + 1, range_number(cuts))
