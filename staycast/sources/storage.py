@@ -1,6 +1,5 @@
 """File system calls that DataFrames lack. They go through Hadoop, so any URI Spark reads works."""
 
-import re
 import uuid
 from urllib.parse import urlsplit
 
@@ -43,14 +42,6 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     return f"{full_uri(spark, path)}/".startswith(f"{full_uri(spark, folder)}/")
 
 
-def count_children(spark: SparkSession, path: str, pattern: str = "*") -> int:
-    """How many paths inside a folder match a Hadoop glob. A file counts as its own one child."""
-    if is_file(spark, path):
-        return int(pattern == "*")
-    system, location = _locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", path) + f"/{pattern}")
-    return len(system.globStatus(location) or [])
-
-
 def is_occupied(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file, or a folder with anything in it."""
     system, location = _locate(spark, path)
