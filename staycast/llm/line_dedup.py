@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycast.llm import ragged
-from staycast.llm.documents import WORD, let, pack, row_key, unpack, words
+from staycast.llm.documents import WORD, let, unpack, words
+from staycast.llm.repeated_rows import pack_with_copies
 from staycast.operators.joins import with_group_aggregates
 from staycast.sources.scratch import freeing_shuffles, materialize
 
@@ -112,7 +113,9 @@ def _decide(docs: DataFrame, unit: str, min_units: int) -> DataFrame:
     """The packed documents with their new ``text`` and their numbers of lines."""
     if min_units < 2:
         raise ValueError("near repeats need lines of at least two units")
-    rows = pack(docs, key=row_key(), text=F.col("text").cast("string"))
+    packed, text = pack_with_copies(docs), F.col("doc.text").cast("string")
+    originals = packed.where("copy = 1")
+    rows = originals.select("key", text.alias("text"))
     with freeing_shuffles(docs.sparkSession):
         firsts = materialize(_first_occurrences(rows, unit, min_units))
         suspects = materialize(_lines_sharing_a_half(rows, firsts, unit))
@@ -122,12 +125,11 @@ def _decide(docs: DataFrame, unit: str, min_units: int) -> DataFrame:
     )
     kept = _by_document(firsts.selectExpr("place", "false AS is_near").union(near), survivors)
 
-    is_first_copy = F.row_number().over(Window.partitionBy("key").orderBy("key")) == 1
+    # A repeated row has no line of its own, so it need not meet the decisions.
     return (
-        rows.select("doc", "key")
-        .join(kept, "key", "left")
-        .withColumn("kept", F.coalesce(F.when(is_first_copy, F.col("numbers")), F.array()))
-        .select("doc", F.inline(_rewritten(F.col("doc.text").cast("string"), F.col("kept"), unit)))
+        originals.join(kept, "key", "left")
+        .unionByName(packed.where("copy > 1"), allowMissingColumns=True)
+        .select("doc", F.inline(_rewritten(text, F.coalesce("numbers", F.array()), unit)))
     )
 
 

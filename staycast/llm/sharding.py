@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.sql import literals
 from staycast.llm.documents import let, pack, unpack
+from staycast.llm.repeated_rows import ids_repeat, with_copy_number
 from staycast.sources.files import write_parquet
 
 
@@ -31,15 +32,14 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    rows = pack(docs, id=F.struct("doc_id"))
+    rows = _told_apart(docs)
     n_rows = docs.count()
     n_blocks = 2 ** math.ceil(n_rows.bit_length() / 3)
     n_pieces = n_shards * math.ceil(n_blocks / n_shards)
 
-    ids = rows.groupBy("id").agg(F.count("*").alias("n_copies"))
-    ids = ids.withColumn("block", F.pmod(_hash(seed, "block", "id"), n_blocks).cast("int"))
-    census = ids.groupBy("block").agg(F.sum("n_copies"), F.max("n_copies")).collect()
-    sizes = {block: size for block, size, _ in census}
+    own_block = F.pmod(_hash(seed, "block", "id", "copy"), n_blocks).cast("int")
+    ids = rows.select("id", "copy", own_block.alias("block"))
+    sizes = dict(ids.groupBy("block").count().collect())
     matrix = communication_matrix(
         docs.sparkSession,
         [sizes.get(block, 0) for block in range(n_blocks)],
@@ -49,18 +49,13 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFr
 
     # Piece p takes the tickets p, p + n_pieces, ... and ticket t is a place in shard t % n_shards.
     tickets = (
-        ids.select("id", "block", F.explode(F.sequence(F.lit(1), "n_copies")).alias("copy"))
-        .withColumn("turn", _random_rank(seed, "block"))
+        ids.withColumn("turn", _random_rank(seed, "block"))
         .join(_turns(matrix), ["block", "turn"])
         .withColumn("ticket", _random_rank(seed, "piece") * n_pieces + F.col("piece"))
         .select("id", "copy", "ticket")
     )
-    # Numbering the copies of an id moves the documents a second time, so unique ids skip it.
-    ids_repeat = any(most > 1 for _, _, most in census)
-    numbering = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64(F.to_json("doc"))))
-    placed = rows.withColumn("copy", numbering if ids_repeat else F.lit(1))
     return unpack(
-        placed.join(tickets, ["id", "copy"]),
+        rows.join(tickets, ["id", "copy"]),
         shard=(F.col("ticket") % n_shards).cast("int"),
         slot=F.expr(f"ticket DIV {n_shards}"),
     )
@@ -123,6 +118,13 @@ def hypergeometric(total: Column, marked: Column, draws: Column, chance: Column)
     return F.aggregate(F.sequence(lowest, highest), start, visit)["pick"]
 
 
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """The packed rows, no two with the same ``id`` and ``copy``. Unique ids suffice for that."""
+    if not ids_repeat(docs):
+        return pack(docs, id=F.struct("doc_id"), copy=F.lit(1))
+    return with_copy_number(pack(docs).withColumn("id", F.xxhash64(F.to_json("doc"))), "id")
+
+
 def _draw_from_urn(colours: Column, total: Column, draws: Column, chance: Column) -> Column:
     """How many balls of each colour are among ``draws`` taken without replacement."""
 

@@ -10,12 +10,13 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.llm import pigeonhole
 from staycast.llm.components import component_roots
-from staycast.llm.documents import pack, row_key, unpack, whole_text
+from staycast.llm.documents import row_key, unpack, whole_text
+from staycast.llm.repeated_rows import pack_with_copies
 from staycast.operators.joins import salted_join, with_group_aggregates
 from staycast.sources.scratch import materialize
 
@@ -63,10 +64,9 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """The earliest row of each group, with all its columns. Of repeated rows, one stays."""
-    firsts = _groups(docs, shingle_words, max_distance).where("key = first_key").select("key")
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    kept = pack(docs, key=row_key()).join(firsts, "key", "left_semi")
-    return unpack(kept.withColumn("copy", copy).where("copy = 1"))
+    originals = pack_with_copies(docs).where("copy = 1")
+    groups = _groups(unpack(originals), shingle_words, max_distance)
+    return unpack(originals.join(groups.where("key = first_key"), "key", "left_semi"))
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
