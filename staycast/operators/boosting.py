@@ -1,4 +1,4 @@
-"""Fit boosted trees with MLlib and convert them to the model that the other jobs use."""
+"""Fit boosted trees, as the model that the other jobs use."""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -15,11 +15,13 @@ from staycast.functions.encoding import feature_vector
 from staycast.functions.sql import literal
 from staycast.functions.trees import sigmoid
 from staycast.model import MAX_NODES, Leaf, Node, Split, TreeModel
+from staycast.operators.histogram_trees import MIN_ROWS_PER_LEAF, grow
 from staycast.operators.scoring import with_margin
 from staycast.schema import DEFAULT_SEED, FEATURES, NUMERIC_FEATURES
 from staycast.sources.scratch import checkpoint, scratch_folder
 
-MIN_ROWS_PER_LEAF = 20
+# MLlib's tasks start faster than those that sum histograms, but cost several times more per row.
+_MOST_ROWS_FOR_MLLIB = 100_000
 
 # Every tree level is a Spark job. Tasks below the first size cost more to launch than to run;
 # tasks above the second strain an executor's cache.
@@ -82,7 +84,18 @@ def training_examples(
 
 
 def fit(examples: DataFrame, params: BoostingParams) -> TreeModel:
-    """Fit gradient-boosted trees to ``training_examples``."""
+    """Fit gradient-boosted trees to ``training_examples``, by the rules of ``GBTClassifier``.
+
+    MLlib itself fits a small table. For a large one, the same trees are grown from histograms.
+    """
+    n_rows = examples.count()
+    if n_rows > _MOST_ROWS_FOR_MLLIB:
+        # MLlib's margin is half the log-odds. Its first tree fits twice the gradient at full
+        # weight, and the others four times the gradient at the learning rate.
+        rates = [4.0] + [8 * params.lr] * (params.n_estimators - 1)
+        start = examples.withColumn("margin", F.lit(0.0))
+        trees = grow(start, n_rows, rates, params.max_depth, params.seed)
+        return TreeModel(dict(enumerate(trees)), FEATURES, asdict(params))
     spark = examples.sparkSession
     fitted = GBTClassifier(
         maxIter=params.n_estimators,
