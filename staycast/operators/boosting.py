@@ -12,20 +12,20 @@ from pyspark.sql import functions as F
 
 from staycast.concurrency import in_parallel
 from staycast.functions.encoding import feature_vector
-from staycast.functions.sql import literal
+from staycast.functions.sql import literal, quote
 from staycast.functions.trees import sigmoid
 from staycast.model import MAX_NODES, Leaf, Node, Split, TreeModel
 from staycast.operators.histogram_trees import MIN_ROWS_PER_LEAF, grow
 from staycast.operators.scoring import with_margin
-from staycast.schema import DEFAULT_SEED, FEATURES, NUMERIC_FEATURES
+from staycast.schema import DEFAULT_SEED, FEATURES, INDICATORS
 from staycast.sources.scratch import checkpoint, scratch_folder
 
 # MLlib's tasks start faster than those that sum histograms, but cost several times more per row.
 _MOST_ROWS_FOR_MLLIB = 100_000
 
 # Every tree level is a Spark job. Tasks below the first size cost more to launch than to run;
-# tasks above the second strain an executor's cache.
-_ROWS_PER_TASK = (5_000, 1_000_000)
+# tasks above the second read too much, for an example takes more than 500 bytes.
+_ROWS_PER_TASK = (5_000, 250_000)
 
 # While a model is extended, the running margins are checkpointed after this many trees.
 _TREES_PER_CHECKPOINT = 5
@@ -68,15 +68,20 @@ def training_examples(
     tasks, and a lost executor's share is read again instead of being computed again.
 
     ``features`` should be stored, for they are not shuffled: a partition that is too large is read
-    by several tasks, which each keep a share of it. They are counted only without ``n_rows``.
+    by several tasks, which each keep a share of it. The fullest partition decides how many, and
+    partitions are merged only as far as that many of the fullest would fit a task.
     """
     n_rows = features.count() if n_rows is None else n_rows
     if n_rows == 0:
         raise ValueError("there are no training rows")
-    most, fewest = (-(-n_rows // size) for size in _ROWS_PER_TASK)
-    tasks = max(fewest, min(most, features.sparkSession.sparkContext.defaultParallelism))
-    n_shares = -(-tasks // features.rdd.getNumPartitions())
-    share = F.expr(f"pmod(xxhash64({feature_vector(NUMERIC_FEATURES)}), {n_shares})")
+    least, most = _ROWS_PER_TASK
+    size = min(most, max(least, n_rows / features.sparkSession.sparkContext.defaultParallelism))
+    (fullest,) = features.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()
+    n_shares, n_merged = max(1, round(fullest / size)), max(1, int(size / fullest))
+    tasks = 1 if n_rows <= size else -(-features.rdd.getNumPartitions() * n_shares // n_merged)
+    # Ids are hashed too: many subscribers can have the same features.
+    hashed = (quote(name) for name in features.columns if name not in (*INDICATORS, *keep))
+    share = F.expr(f"pmod(xxhash64({', '.join(hashed)}), {n_shares})")
     shares = (features.where(share == own) for own in range(n_shares))
     rows = reduce(DataFrame.union, shares).coalesce(tasks)
     vector = array_to_vector(F.expr(feature_vector())).alias("features")
