@@ -2,18 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from staycast.concurrency import in_parallel
 from staycast.functions.encoding import feature_vector
-from staycast.functions.sql import literal, quote
-from staycast.functions.trees import sigmoid
+from staycast.functions.sql import quote
 from staycast.model import MAX_NODES, Leaf, Node, Split, TreeModel
 from staycast.operators.histogram_trees import MIN_ROWS_PER_LEAF, grow
 from staycast.operators.scoring import with_margin
@@ -27,9 +24,6 @@ _MOST_ROWS_FOR_MLLIB = 100_000
 # tasks above the second read too much, for an example takes more than 500 bytes.
 _ROWS_PER_TASK = (5_000, 250_000)
 
-# While a model is extended, the running margins are checkpointed after this many trees.
-_TREES_PER_CHECKPOINT = 5
-
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -131,37 +125,11 @@ def extend(
     curvature, weighted by the curvature. The floor on the curvature keeps a step from overshooting.
     """
     params.require_room(previous.n_nodes)
-    spark = features.sparkSession
-    learner = DecisionTreeRegressor(
-        labelCol="target",
-        weightCol="curvature",
-        maxDepth=params.max_depth,
-        minInstancesPerNode=MIN_ROWS_PER_LEAF,
-        seed=params.seed,
-    )
-    prob = f"({sigmoid('margin')})"
-    curvature = f"greatest({prob} * (1 - {prob}), {literal(params.lr / 4)})"
-    step = [f"(label - {prob}) / {curvature} AS target", f"{curvature} AS curvature"]
-    next_margin = f"margin + {literal(float(params.lr))} * prediction AS margin"
-
+    n_rows = features.count() if n_rows is None else n_rows
     examples = training_examples(with_margin(features, previous), ["margin"], n_rows)
-    fitted = []
-    for count in range(params.n_estimators):
-        if count and count % _TREES_PER_CHECKPOINT == 0:
-            examples = checkpoint(examples)
-        fitted.append(learner.fit(examples.selectExpr("features", *step)))
-        examples = fitted[-1].transform(examples).selectExpr("features", "label", next_margin)
-
-    first = max(previous.trees) + 1
-    folder = scratch_folder(spark, "fit")
-    paths = {index: f"{folder}/{index}" for index in range(first, first + len(fitted))}
-
-    def export(tree, path: str) -> Node:
-        tree.save(path)
-        return _convert(spark.read.parquet(f"{path}/data").collect(), params.lr)
-
-    added = in_parallel(spark, (partial(export, *job) for job in zip(fitted, paths.values())))
-    trees = {**previous.trees, **dict(zip(paths, added))}
+    rates = [params.lr] * params.n_estimators
+    added = grow(examples, n_rows, rates, params.max_depth, params.seed, params.lr / 4)
+    trees = {**previous.trees, **dict(enumerate(added, max(previous.trees) + 1))}
     return TreeModel(trees, FEATURES, asdict(params) | {"n_estimators": len(trees)})
 
 
