@@ -11,6 +11,7 @@ from tests.helpers import outage
 # Of n subscribers, the rows that all of a job's fits take together.
 TRAINING_ROWS = {
     "train_and_record": lambda n: n * 4 // 5,
+    "explain_fitted_model": lambda n: n * 4 // 5,
 }
 
 
