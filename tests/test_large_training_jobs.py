@@ -12,6 +12,7 @@ from tests.helpers import outage
 TRAINING_ROWS = {
     "train_and_record": lambda n: n * 4 // 5,
     "explain_fitted_model": lambda n: n * 4 // 5,
+    "model_roundtrip": lambda n: n * 4 // 5,
 }
 
 
