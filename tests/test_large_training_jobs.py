@@ -13,6 +13,7 @@ TRAINING_ROWS = {
     "train_and_record": lambda n: n * 4 // 5,
     "explain_fitted_model": lambda n: n * 4 // 5,
     "model_roundtrip": lambda n: n * 4 // 5,
+    "training_job": lambda n: n * 4 // 5,
 }
 
 
