@@ -14,6 +14,7 @@ TRAINING_ROWS = {
     "explain_fitted_model": lambda n: n * 4 // 5,
     "model_roundtrip": lambda n: n * 4 // 5,
     "training_job": lambda n: n * 4 // 5,
+    "train_from_raw": lambda n: n * 4 // 5,
 }
 
 
