@@ -15,6 +15,7 @@ TRAINING_ROWS = {
     "model_roundtrip": lambda n: n * 4 // 5,
     "training_job": lambda n: n * 4 // 5,
     "train_from_raw": lambda n: n * 4 // 5,
+    "learning_curve": lambda n: int(0.7 * n),
 }
 
 
