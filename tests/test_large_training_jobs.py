@@ -16,6 +16,7 @@ TRAINING_ROWS = {
     "training_job": lambda n: n * 4 // 5,
     "train_from_raw": lambda n: n * 4 // 5,
     "learning_curve": lambda n: int(0.7 * n),
+    "prototype_experiment": lambda n: int(0.7 * n),
 }
 
 
