@@ -17,6 +17,7 @@ TRAINING_ROWS = {
     "train_from_raw": lambda n: n * 4 // 5,
     "learning_curve": lambda n: int(0.7 * n),
     "prototype_experiment": lambda n: int(0.7 * n),
+    "cross_validate": lambda n: 2 * n,
 }
 
 
