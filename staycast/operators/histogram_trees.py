@@ -5,6 +5,7 @@ per example and visits all its features at every level. Here an example is some
 below the root only the smaller child of each split is summed: its sibling is what remains.
 """
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import batched
@@ -12,9 +13,9 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from staycast.functions import blocks
@@ -30,6 +31,9 @@ _MAX_BINS = 32
 _ROWS_PER_TASK = 1_000_000
 _BATCHES_PER_BLOCK = 8
 
+# A task's share is dealt in at least this many pieces, so that one piece more hardly matters.
+_PIECES_PER_TASK = 16
+
 # A histogram covers at most this many nodes, and beyond this many tasks executors add them up.
 _NODES_PER_PASS = 16
 _TASKS_PER_SUM = 64
@@ -53,10 +57,10 @@ def grow(
     """
     numbers = F.concat(vector_to_array("features"), F.array("label", "margin"))
     drawn = examples.sample(min(1.0, _SAMPLE_SIZE / n_rows), seed)
-    sample = blocks.joined(_as_blocks(drawn.select(numbers)).collect())
+    sample = blocks.joined(_as_blocks(drawn.select(numbers), n_rows).collect())
     cores = examples.sparkSession.sparkContext.defaultParallelism
     tasks = cores * -(-n_rows // (cores * _ROWS_PER_TASK))
-    stored = _as_blocks(examples.select(numbers).coalesce(tasks))
+    stored = _as_blocks(examples.select(numbers), n_rows, tasks)
     stored.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     trees, grown, thresholds = [], [], None
     try:
@@ -74,20 +78,34 @@ def grow(
     return grown
 
 
-def _as_blocks(arrays: DataFrame) -> RDD:
-    """Blocks from a table with one array of features, label and margin per example."""
-    width = len(FEATURES) + 2
-
-    def as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch[0].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-            yield pa.record_batch({"columns": [rows.T.tobytes()]})
+def _as_blocks(arrays: DataFrame, n_rows: int, most_tasks: int | None = None) -> RDD:
+    """Blocks from a table with one array of features, label and margin per example.
 
-    def gather(rows: Iterator[tuple]) -> Iterator[tuple]:
-        small = (blocks.from_matrix(np.frombuffer(row[0]).reshape(width, -1).T) for row in rows)
+    Each partition is packed where it lies. If there are more than ``most_tasks``, they are dealt
+    out in small pieces, because merging whole partitions can give a task twice its share.
+    """
+    width, n_partitions = len(FEATURES) + 2, arrays.rdd.getNumPartitions()
+    tasks = min(n_partitions, most_tasks or n_partitions)
+    size = -(-n_rows // (tasks * _PIECES_PER_TASK)) if tasks < n_partitions else n_rows
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        origin = TaskContext.get().partitionId()
+        pieces = (batch.slice(at, size) for batch in batches for at in range(0, len(batch), size))
+        for turn, piece in enumerate(pieces, origin * tasks // n_partitions):
+            rows = piece[0].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            block = pickle.dumps(blocks.from_matrix(np.asfortranarray(rows)))
+            yield pa.record_batch({"origin": [origin], "turn": [turn], "block": [block]})
+
+    def gather(rows: Iterator[Row]) -> Iterator[tuple]:
+        small = (pickle.loads(row.block) for row in rows)
         return map(blocks.joined, batched(small, _BATCHES_PER_BLOCK))
 
-    return arrays.mapInArrow(as_bytes, "columns binary").rdd.mapPartitions(gather)
+    packed = arrays.mapInArrow(pack, "origin long, turn long, block binary")
+    if tasks < n_partitions:
+        dealt = packed.repartitionById(tasks, F.expr(f"int(turn % {tasks})"))
+        # In a fixed order, sums round alike on every run and retry.
+        packed = dealt.sortWithinPartitions("origin", "turn")
+    return packed.rdd.mapPartitions(gather)
 
 
 def _thresholds(column: np.ndarray, weight: np.ndarray | None) -> list[float]:
