@@ -88,11 +88,14 @@ def _as_blocks(arrays: DataFrame, n_rows: int, most_tasks: int | None = None) ->
     tasks = min(n_partitions, most_tasks or n_partitions)
     size = -(-n_rows // (tasks * _PIECES_PER_TASK)) if tasks < n_partitions else n_rows
 
+    def equal_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in filter(len, batches):
+            rows = batch[0].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            yield from np.array_split(rows, -(-len(rows) // size))
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         origin = TaskContext.get().partitionId()
-        pieces = (batch.slice(at, size) for batch in batches for at in range(0, len(batch), size))
-        for turn, piece in enumerate(pieces, origin * tasks // n_partitions):
-            rows = piece[0].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+        for turn, rows in enumerate(equal_pieces(batches), origin * tasks // n_partitions):
             block = pickle.dumps(blocks.from_matrix(np.asfortranarray(rows)))
             yield pa.record_batch({"origin": [origin], "turn": [turn], "block": [block]})
 
